@@ -8,7 +8,9 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.feeds import AIR, WEATHER
 from hazelake.session import run_together
+from hazelake.sources.capitals import indian_capitals
 from hazelake.sources.fetch import Run, Service, fetch
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import INGEST_RUNS, LOCATIONS, RESPONSES
@@ -17,9 +19,22 @@ from hazelake.sources.schemas import INGEST_RUNS, LOCATIONS, RESPONSES
 RUNS_PER_JOB = 1000
 
 
-def add_locations(lake: Lake, places: DataFrame) -> None:
-    """Put places on the list of locations to fetch, unless their state is listed already."""
-    lake.table(LOCATIONS).insert_missing(places.dropDuplicates(list(LOCATIONS.key)))
+def add_locations(lake: Lake, csv: str | None = None) -> None:
+    """Put places on the list of locations to fetch, unless their state is listed already.
+
+    They come from a CSV file with the header ``state,capital,latitude,longitude``, or else are
+    the capitals of India.
+    """
+    if csv is None:
+        places = indian_capitals(lake.spark)
+    else:
+        reader = lake.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
+        places = reader.csv(csv, LOCATIONS.schema)
+    on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    sound = places.dropna().where(on_globe).dropDuplicates(list(LOCATIONS.key))
+    if sound.count() != places.count():
+        raise ValueError("each place needs a state of its own, a capital and coordinates in degrees")
+    lake.table(LOCATIONS).insert_missing(places)
 
 
 def open_run(lake: Lake, first: date | None = None, last: date | None = None) -> Run:
@@ -49,3 +64,12 @@ def land_responses(lake: Lake, services: Sequence[Service], runs: Iterable[Run])
 
     while portion := list(islice(runs, RUNS_PER_JOB)):
         run_together(lake.spark, [partial(land, service, portion) for service in services])
+
+
+def fetch_feeds(
+    lake: Lake, air_url: str, weather_url: str, first: date | None = None, last: date | None = None
+) -> Run:
+    """Land both feeds for every listed location and a range of days, by default today."""
+    run = open_run(lake, first, last)
+    land_responses(lake, [Service(AIR, air_url), Service(WEATHER, weather_url)], [run])
+    return run
