@@ -4,22 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import get_args
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from hazelake.plans import bronze, landing, locations, maintenance, medallion, star
 from hazelake.quality import content
 from hazelake.queries import named_queries
 from hazelake.session import build_session
-from hazelake.sources.fetch import Run
 from hazelake.sources.lake import Lake
 from hazelake.streaming import alerts, intake, windows
 
 JOBS = (
     landing.add_locations,
     landing.fetch_feeds,
+    landing.fetch_missing,
     bronze.ingest,
     medallion.process,
     medallion.update,
@@ -45,11 +46,20 @@ JOBS = (
     windows.run_months,
 )
 
+
+def duration(text: str) -> timedelta:
+    """A span of time with its unit, such as ``10 minutes`` or ``2 days``."""
+    if not text.strip()[-1:].isalpha():
+        raise ValueError(f"{text} has no unit")
+    return pd.Timedelta(text).to_pytimedelta()
+
+
 # How a parameter of each type is given as an option. Parameters of other types keep their default.
 _OPTION_STYLES = {
     str: {"type": str},
     int: {"type": int},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    timedelta: {"type": duration, "metavar": "'N UNITS'"},
     bool: {"action": argparse.BooleanOptionalAction},
 }
 
@@ -59,7 +69,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazelake", description=__doc__)
     kinds = parser.add_subparsers(dest="kind", required=True)
 
-    jobs = kinds.add_parser("job", help="change a lake").add_subparsers(required=True, metavar="JOB")
+    kind = kinds.add_parser("job", help="change a lake")
+    jobs = kind.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = _describe(jobs.add_parser, job, leading=1)
         command.add_argument("--source", help="read the input tables here instead of in the lake")
@@ -113,5 +124,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.write.parquet(arguments.output)
     elif isinstance(result, DataFrame):
         result.show(arguments.show)
-    elif isinstance(result, Run):
+    elif isinstance(result, landing.Run):
         print(result.run_id)

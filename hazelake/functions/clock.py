@@ -18,23 +18,29 @@ SECONDS_PER_DAY = 86400
 DAY_SHAPE = r"^\d\d\d\d-\d\d-\d\d\z"
 MINUTE_SHAPE = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d\z"
 
+# Spark would accept the year zero, which the calendar does not have, and signed years.
+_FIRST_YEAR = "0001"
+_FULL_HOURS = ", ".join(f"'T{hour:02}:00'" for hour in range(24))
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00'"
 
-def _has_shape(text: Column, shape: str) -> Column:
-    # Spark would accept the year zero, which the calendar does not have.
-    return text.rlike(shape) & ~text.startswith("0000")
 
-
-def parse_day(text: ColumnOrName) -> Column:
+def parse_day(column: str) -> Column:
     """The day that ``yyyy-MM-dd`` names; null for any other text or an impossible day."""
-    text = as_column(text)
-    return F.when(_has_shape(text, DAY_SHAPE), text.try_cast("date"))
+    text = F.col(column)
+    return F.when(text.rlike(DAY_SHAPE) & (text >= _FIRST_YEAR), text.try_cast("date"))
+
 
+def parse_minute(column: str) -> Column:
+    """The UTC time that ``yyyy-MM-ddTHH:mm`` names; null for any other text or impossible time.
 
-def parse_minute(text: ColumnOrName) -> Column:
-    """The UTC time that ``yyyy-MM-ddTHH:mm`` names; null for any other text or impossible time."""
-    text = as_column(text)
-    with_zone = F.concat(text, F.lit(":00Z"))
-    return F.when(_has_shape(text, MINUTE_SHAPE), with_zone.try_cast("timestamp"))
+    Nearly all readings fall on a full hour, and these are spared the costly pattern: with the
+    first dash and the time in their places, the cast accepts no other shape.
+    """
+    text = f"`{column}`"
+    is_full_hour = f"substr({text}, 5, 1) = '-' AND substr({text}, 11, 7) IN ({_FULL_HOURS})"
+    has_shape = f"({is_full_hour} OR {text} RLIKE r'{MINUTE_SHAPE}') AND {text} >= '{_FIRST_YEAR}'"
+    wall_clock = f"CASE WHEN {has_shape} THEN try_cast({text} AS timestamp_ntz) END"
+    return F.expr(f"timestamp_seconds(cast({wall_clock} - {_EPOCH} AS bigint))")
 
 
 def day_of(timestamp: ColumnOrName) -> Column:
@@ -93,5 +99,4 @@ def calendar_fields(day: ColumnOrName) -> dict[str, Column]:
 
 def clock_text(timestamp: ColumnOrName) -> Column:
     """A timestamp of whole seconds as ``yyyy-MM-dd HH:mm:ss`` in UTC."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("SECOND", F.unix_seconds(timestamp), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(timestamp), F.expr(_EPOCH)).cast("string")

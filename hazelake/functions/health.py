@@ -52,8 +52,9 @@ GEO_RISK_ZONE = Bands(
     steps=((50, "Safe"), (100, "Yellow"), (200, "Orange")), above="Red", missing="Red"
 )
 
-# The map colour for tables that tell a missing reading from a dangerous one.
-ZONE_OR_UNKNOWN = GEO_RISK_ZONE.with_missing("Unknown")
+# For tables that tell a missing reading from a dangerous one.
+UNKNOWN = "Unknown"
+ZONE_OR_UNKNOWN = GEO_RISK_ZONE.with_missing(UNKNOWN)
 
 # Health effects of each danger level.
 DISEASES = Bands(

@@ -9,7 +9,7 @@ from hazelake.functions.vectors import array_mean, vector_literal
 from hazelake.models.solver import conjugate_gradient
 from hazelake.operators.series import daily_means
 from hazelake.sources.bronze import read_indexed
-from hazelake.sources.storage import materialize
+from hazelake.sources.storage import cached, materialize
 
 LEVEL_WEIGHT = 0.25
 TREND_WEIGHT = 0.1
@@ -33,46 +33,37 @@ def fit_baselines(indexed: DataFrame) -> DataFrame:
     The fit is by least squares, with the smallest effects among equally good fits. Given the
     effects, a baseline is the location's mean less the mean effect of its days. Putting that in
     leaves a linear system in the effects alone. Each step towards its solution is one pass over
-    the locations, and only vectors of one number per calendar day go out and come back.
+    the locations, and only vectors of one number per day with readings go out and come back.
     """
-    histories = materialize(
-        _histories(indexed).select(
-            *LOCATION,
-            F.transform("days.date", F.unix_date).alias("days"),
-            F.col("days.aqi").alias("values"),
-            array_mean("days.aqi").alias("raw_mean"),
-        )
-    )
-    per_day = (
-        histories.select("raw_mean", F.inline(F.arrays_zip("days", "values")))
-        .groupBy("days")
-        .agg(F.count("*"), F.sum(F.col("values") - F.col("raw_mean")), F.sum(F.abs("values")))
+    histories = materialize(_histories(indexed).withColumn("raw_mean", array_mean("days.aqi")))
+    per_day = sorted(
+        histories.select("raw_mean", F.inline("days"))
+        .groupBy(F.unix_date("date"))
+        .agg(F.count("*"), F.sum(F.col("aqi") - F.col("raw_mean")), F.sum(F.abs("aqi")))
         .collect()
     )
-    first = min((row.days for row in per_day), default=0)
-    span = max((row.days for row in per_day), default=0) - first + 1
-
-    def by_day(rows: list, column: int) -> np.ndarray:
-        vector = np.zeros(span)
-        vector[[row[0] - first for row in rows]] = [row[column] for row in rows]
-        return vector
+    days, locations, excess, size = np.array(per_day, dtype=float).reshape(-1, 4).T
+    calendar = vector_literal(days).cast("array<int>")
+    slots = F.transform("days.date", lambda day: F.array_position(calendar, F.unix_date(day)) - 1)
+    histories = histories.withColumn("slots", slots)
 
     def mean_effect(effects: np.ndarray) -> Column:
         literal = vector_literal(effects)
-        return array_mean(F.transform("days", lambda day: literal[day - first]))
+        return array_mean(F.transform("slots", lambda slot: literal[slot]))
 
-    locations, excess, size = (by_day(per_day, column) for column in (1, 2, 3))
+    with cached(histories.select("slots")) as coverage:
 
-    def explained_excess(effects: np.ndarray) -> np.ndarray:
-        absorbed = (
-            histories.select("days", mean_effect(effects).alias("effect"))
-            .select(F.explode("days").alias("day"), "effect")
-            .groupBy("day")
-            .sum("effect")
-        )
-        return locations * effects - by_day(absorbed.collect(), 1)
+        def explained_excess(effects: np.ndarray) -> np.ndarray:
+            absorbed = (
+                coverage.withColumn("effect", mean_effect(effects))
+                .select(F.explode("slots").alias("slot"), "effect")
+                .groupBy("slot")
+                .sum("effect")
+            )
+            return locations * effects - [total for _, total in sorted(absorbed.collect())]
+
+        effects = conjugate_gradient(explained_excess, excess, _PRECISION * np.linalg.norm(size))
 
-    effects = conjugate_gradient(explained_excess, excess, _PRECISION * np.linalg.norm(size))
     return histories.select(
         *LOCATION,
         F.size("days").alias("day_count"),
@@ -103,7 +94,8 @@ def smooth_daily_index(
             ),
         )
 
-    start = F.array().cast("array<struct<date: date, avg_aqi: double, level: double, trend: double>>")
+    step = "struct<date: date, avg_aqi: double, level: double, trend: double>"
+    start = F.array().cast(f"array<{step}>")
     return _histories(indexed).select(*LOCATION, F.inline(F.aggregate("days", start, extend)))
 
 

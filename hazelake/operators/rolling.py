@@ -1,23 +1,19 @@
-"""Rolling statistics over spans of time, in which missing days or hours do not stretch the frame."""
+"""Rolling statistics over spans of time, which missing days or hours do not stretch."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazelake.functions.aggregates import named
-
-_PARTIALS = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
-
 
 def daily_partials(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per key and ``date``, what ``rolling_days`` needs to know about each measure."""
-    partials = {
-        f"_{part}_{measure}": aggregate(measure)
+    partials = [
+        F.expr(f"{part}({measure}) AS _{part}_{measure}")
         for measure in measures
-        for part, aggregate in _PARTIALS.items()
-    }
-    return rows.groupBy(*keys, "date").agg(*named(partials))
+        for part in ("sum", "count", "max", "min")
+    ]
+    return rows.groupBy(*keys, "date").agg(*partials)
 
 
 def rolling_days(
@@ -28,18 +24,17 @@ def rolling_days(
     The window runs over ``daily_partials`` and so holds a row per day, however busy the key is.
     The partials of several tables may be stacked: rows of one day see each other.
     """
-    frame = Window.partitionBy(*keys).orderBy("_day").rangeBetween(1 - days, 0)
-    statistics = {}
-    for measure in measures:
-        count = F.sum(f"_count_{measure}").over(frame)
-        statistics |= {
-            f"count_{measure}": count,
-            f"avg_{measure}": F.try_divide(F.sum(f"_sum_{measure}").over(frame), count),
-            f"max_{measure}": F.max(f"_max_{measure}").over(frame),
-            f"min_{measure}": F.min(f"_min_{measure}").over(frame),
-        }
+    frame = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY date RANGE {days - 1} PRECEDING)"
+    statistics = []
+    for name in measures:
+        statistics += [
+            f"sum(_count_{name}) {frame} AS count_{name}",
+            f"try_divide(sum(_sum_{name}) {frame}, sum(_count_{name}) {frame}) AS avg_{name}",
+            f"max(_max_{name}) {frame} AS max_{name}",
+            f"min(_min_{name}) {frame} AS min_{name}",
+        ]
     kept = [name for name in partials.columns if not name.startswith("_")]
-    return partials.withColumn("_day", F.unix_date("date")).select(*kept, *named(statistics))
+    return partials.selectExpr(*kept, *statistics)
 
 
 def preceding_moments(

@@ -1,36 +1,49 @@
 """Joining hourly readings to daily weather."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR, AIR_COLUMNS, LOCATION, POSITION, WEATHER, WEATHER_COLUMNS
 from hazelake.functions import clock
+from hazelake.operators.skew import salted
 from hazelake.operators.versions import latest_versions
 
 
-def pair_with_weather(readings: DataFrame, weather: DataFrame, closed: bool = True) -> DataFrame:
+def pair_with_weather(
+    readings: DataFrame,
+    weather: DataFrame,
+    closed: bool = True,
+    busy: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Pair each reading with every weather row of its location that began up to a day before it.
 
     With ``closed`` the end of that day counts too, so a reading at midnight also pairs with the day
     before. Repeats on either side multiply. An unpaired reading appears once, with null weather and
     calendar columns. Rows without a time are ignored.
 
-    Both sides are typed feeds: two batches, or two streams with a watermark on ``timestamp``.
+    Both sides are typed feeds. If both are streams, each needs a watermark on ``timestamp``.
     Each weather row is offered under the days it can serve, which makes the day part of the join
-    key. A reading then meets only the weather of two days instead of its location's whole history,
-    and a busy location is spread over as many partitions as it has days.
+    key. A reading then meets only the weather of two days instead of its location's whole history.
+    ``busy`` names the ``heavy_groups`` among the locations, whose days are split further.
     """
     day = clock.day_of("timestamp")
     days_served = F.array(day, F.date_add(day, 1)) if closed else F.array(day)
     timed = F.isnotnull("timestamp")
-    left = readings.where(timed).withColumn("join_day", day).alias("reading")
-    right = weather.where(timed).withColumn("join_day", F.explode(days_served)).alias("weather")
+    left = readings.where(timed).withColumn("join_day", day)
+    right = weather.where(timed).withColumn("join_day", F.explode(days_served))
+    keys = [*LOCATION, "join_day"]
+    if busy:
+        left, right = salted(left, right, LOCATION, busy)
+        keys.append("lane")
 
-    taken, began = F.col("reading.timestamp"), F.col("weather.timestamp")
+    left, right = left.alias("reading"), right.alias("weather")
+    taken, began = (F.col(f"{side}.timestamp").cast("long") for side in ("reading", "weather"))
     conditions = [
-        *(F.col(f"reading.{key}") == F.col(f"weather.{key}") for key in (*LOCATION, "join_day")),
+        *(F.col(f"reading.{key}") == F.col(f"weather.{key}") for key in keys),
         # A streaming join derives from this range when it can forget a row.
-        taken.between(began, began + F.make_interval(hours=F.lit(24))),
+        taken.between(began, began + clock.SECONDS_PER_DAY),
     ]
     return left.join(right, conditions, "left").select(
         "reading.capital",

@@ -1,23 +1,37 @@
 """Landing: asking the remote services for every listed location and storing what they answer."""
 
+import json
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.feeds import AIR, WEATHER
+from hazelake.feeds import AIR, LOCATION, WEATHER
+from hazelake.quality.coverage import refetch_plan
 from hazelake.session import run_together
 from hazelake.sources.capitals import indian_capitals
-from hazelake.sources.fetch import Run, Service, fetch
+from hazelake.sources.fetch import Service, fetch
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import INGEST_RUNS, LOCATIONS, RESPONSES
+from hazelake.sources.storage import cached
 
-# The runs of one Spark job travel with its tasks, so a longer list is worked off in portions.
+# The runs of one Spark job are part of its plan, so a longer list is worked off in portions.
 RUNS_PER_JOB = 1000
 
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
+
+
+class Run(NamedTuple):
+    """One run of the fetch job and the days that it asks for, both included."""
+
+    run_id: int
+    start_date: date
+    end_date: date
+
 
 def add_locations(lake: Lake, csv: str | None = None) -> None:
     """Put places on the list of locations to fetch, unless their state is listed already.
@@ -28,12 +42,11 @@ def add_locations(lake: Lake, csv: str | None = None) -> None:
     if csv is None:
         places = indian_capitals(lake.spark)
     else:
-        reader = lake.spark.read.options(header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-        places = reader.csv(csv, LOCATIONS.schema)
+        places = lake.spark.read.csv(csv, LOCATIONS.schema, **_STRICT_CSV)
     on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     sound = places.dropna().where(on_globe).dropDuplicates(list(LOCATIONS.key))
     if sound.count() != places.count():
-        raise ValueError("each place needs a state of its own, a capital and coordinates in degrees")
+        raise ValueError("each place needs its own state, a capital and coordinates in degrees")
     lake.table(LOCATIONS).insert_missing(places)
 
 
@@ -55,15 +68,35 @@ def recorded_runs(lake: Lake) -> Iterable[Run]:
     return (Run(*row) for row in rows.toLocalIterator())
 
 
+def _land(lake: Lake, service: Service, requests: DataFrame) -> None:
+    lake.table(RESPONSES[service.feed]).append(fetch(service, requests))
+
+
 def land_responses(lake: Lake, services: Sequence[Service], runs: Iterable[Run]) -> None:
     """Append each service's response for every listed location and run to its feed's table."""
     locations, runs = lake.input(LOCATIONS).read(), iter(runs)
-
-    def land(service: Service, portion: list[Run]) -> None:
-        lake.table(RESPONSES[service.feed]).append(fetch(service, locations, portion))
-
-    while portion := list(islice(runs, RUNS_PER_JOB)):
-        run_together(lake.spark, [partial(land, service, portion) for service in services])
+    run_list = f"array<struct<{INGEST_RUNS.only(Run._fields).schema}>>"
+    while portion := [run._asdict() for run in islice(runs, RUNS_PER_JOB)]:
+        asked = F.from_json(F.lit(json.dumps(portion, default=str)), run_list)
+        requests = locations.select("*", F.inline(asked))
+        run_together(lake.spark, [partial(_land, lake, service, requests) for service in services])
+
+
+def land_missing(lake: Lake, services: Sequence[Service]) -> Run | None:
+    """Ask again, in a new run, for just the days that bronze has nothing usable for, if any."""
+    locations = lake.input(LOCATIONS).read()
+    with cached(refetch_plan(lake.spark, lake.source).join(locations, list(LOCATION))) as plan:
+        first, last = plan.agg(F.min("start_date"), F.max("end_date")).first()
+        if first is None:
+            return None
+        run = open_run(lake, first, last)
+        requests = plan.withColumn("run_id", F.lit(run.run_id).cast("long"))
+        jobs = [
+            partial(_land, lake, service, requests.where(F.col("feed") == service.feed.name))
+            for service in services
+        ]
+        run_together(lake.spark, jobs)
+    return run
 
 
 def fetch_feeds(
@@ -73,3 +106,8 @@ def fetch_feeds(
     run = open_run(lake, first, last)
     land_responses(lake, [Service(AIR, air_url), Service(WEATHER, weather_url)], [run])
     return run
+
+
+def fetch_missing(lake: Lake, air_url: str, weather_url: str) -> Run | None:
+    """Land both feeds for the days that each listed location still lacks."""
+    return land_missing(lake, [Service(AIR, air_url), Service(WEATHER, weather_url)])

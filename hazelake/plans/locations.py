@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazelake.feeds import AIR, LOCATION, POSITION
 from hazelake.functions.keys import location_key
 from hazelake.operators.versions import greatest_per_key
+from hazelake.sources.bronze import read_bronze, read_readings
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, LOCATIONS, PLACE
 from hazelake.sources.tables import TableSpec
@@ -71,6 +72,33 @@ def position_versions(bronze: DataFrame) -> DataFrame:
     )
 
 
+def summarize_versions(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """The index of each stay at a position, over the readings that were loaded during it.
+
+    This is an as-of join without pairs: the starts of a location's versions are sorted in among
+    the totals of its loads, and each load takes the last version before it.
+    """
+    loads = readings.groupBy(*LOCATION, F.col("ingested_at").alias("valid_from")).agg(
+        F.count("*").alias("readings"),
+        F.count("aqi").alias("indexed"),
+        F.sum("aqi").alias("sum_aqi"),
+        F.max("aqi").alias("max_aqi"),
+    )
+    starts = history.select(*LOCATION, "valid_from", F.struct("version", *POSITION).alias("stay"))
+    timeline = Window.partitionBy(*LOCATION).orderBy("valid_from")
+    return (
+        loads.unionByName(starts, allowMissingColumns=True)
+        .withColumn("stay", F.max("stay").over(timeline))
+        .where(F.isnotnull("readings"))
+        .groupBy(*LOCATION, *(f"stay.{name}" for name in ("version", *POSITION)))
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.try_divide(F.sum("sum_aqi"), F.sum("indexed")).alias("avg_aqi"),
+            F.max("max_aqi").alias("max_aqi"),
+        )
+    )
+
+
 def merge_location_list(lake: Lake) -> None:
     """Merge today's list into the stored dimension, which a new lake first derives from bronze."""
     dimension = lake.editions(CURRENT_LOCATIONS)
@@ -97,3 +125,9 @@ def location_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.trial(spark, data_dir)
     build_location_history(lake)
     return lake.editions(LOCATION_HISTORY).read()
+
+
+def location_version_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's index by version of its coordinates, to tell a move from a change of air."""
+    history = position_versions(read_bronze(spark, data_dir, AIR))
+    return summarize_versions(read_readings(spark, data_dir), history)

@@ -1,39 +1,41 @@
 """Silver: both feeds typed, then joined and enriched into the environment table."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazelake.feeds import AIR, FEEDS, WEATHER, Feed
+from hazelake.feeds import AIR, FEEDS, LOCATION, WEATHER, Feed
 from hazelake.operators.enrichment import enrich
 from hazelake.operators.parsing import typed, valid
 from hazelake.operators.weather_join import pair_with_weather
 from hazelake.session import run_together
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, SILVER, SILVER_ENVIRONMENT
+from hazelake.streaming.join import append_paired
 from hazelake.streaming.runner import LATENESS, append_stream
 
 
+def typed_stream(lake: Lake, feed: Feed) -> DataFrame:
+    """A feed's bronze rows as a ``typed`` stream."""
+    bronze = lake.input(BRONZE[feed])
+    return typed(feed, bronze.spread(bronze.stream(in_portions=True), LOCATION))
+
+
 def type_feed(lake: Lake, feed: Feed) -> StreamingQuery:
     """Append a feed's new bronze rows to its silver table. Invalid times become nulls."""
-    return append_stream(lake, typed(feed, lake.input(BRONZE[feed]).stream()), SILVER[feed])
-
+    return append_stream(lake, typed_stream(lake, feed), SILVER[feed])
 
-def join_environment(lake: Lake, lateness: str = LATENESS, closed: bool = True) -> StreamingQuery:
-    """Pair new silver readings with silver weather, enrich them and append them.
 
-    The watermark trails the slower feed by ``lateness``. Rows that arrive behind it are dropped,
-    and a reading without weather is held until the watermark has passed it. Both the watermark and
-    the waiting rows survive a restart. ``closed`` is as in ``pair_with_weather``.
-    """
-    tables = [lake.table(SILVER[AIR]), lake.table(SILVER[WEATHER])]
-    readings, weather = (table.stream().withWatermark("timestamp", lateness) for table in tables)
-    environment = enrich(pair_with_weather(readings, weather, closed))
-    return append_stream(lake, environment, SILVER_ENVIRONMENT, state_inputs=tables)
+def join_environment(
+    lake: Lake, lateness: timedelta = LATENESS, closed: bool = True
+) -> StreamingQuery:
+    """Pair new silver readings with silver weather, enrich them and append them."""
+    return append_paired(lake, SILVER_ENVIRONMENT, enrich, lateness, closed)
 
 
-def build_silver(lake: Lake, lateness: str = LATENESS, closed: bool = True) -> None:
+def build_silver(lake: Lake, lateness: timedelta = LATENESS, closed: bool = True) -> None:
     """Bring all three silver tables up to date with bronze."""
     run_together(lake.spark, [partial(type_feed, lake, feed) for feed in FEEDS])
     join_environment(lake, lateness, closed)
@@ -41,8 +43,9 @@ def build_silver(lake: Lake, lateness: str = LATENESS, closed: bool = True) -> N
 
 def paired_history(lake: Lake) -> DataFrame:
     """All of bronze paired in one batch, with the rows that the stream drops or still holds."""
-    readings, weather = (valid(feed, lake.input(BRONZE[feed]).read()) for feed in (AIR, WEATHER))
-    return pair_with_weather(readings, weather)
+    air, weather = lake.input(BRONZE[AIR]), lake.input(BRONZE[WEATHER])
+    readings = valid(AIR, air.spread(air.read(), LOCATION))
+    return pair_with_weather(readings, valid(WEATHER, weather.read()))
 
 
 def _typed_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

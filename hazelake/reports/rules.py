@@ -1,6 +1,8 @@
 """Classification by threshold rules that users keep in a table."""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import json
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR
@@ -54,16 +56,22 @@ def count_by_rules(
 
 
 def _count_side_by_side(readings: DataFrame, bands: list[Row]) -> DataFrame:
-    def counter(band: Row) -> Column:
-        value = F.col(band.measure)
-        above = value > band.low.value if band.low.included else value >= band.low.value
-        below = value <= band.high.value if band.high.included else value < band.high.value
-        holds = (above & below) | value.isNull() if band.takes_nulls else above & below
-        texts = (F.lit(band[name]).cast("string").alias(name) for name in _BAND)
-        return F.struct(*texts, F.count_if(holds).alias("count"))
-
-    counters = F.array(*map(counter, bands)).alias("counters")
-    return readings.groupBy("capital").agg(counters).select("capital", F.inline("counters"))
+    """One counter per band. Only known measure names and numbers go into the SQL text."""
+
+    def counter(band: Row) -> str:
+        above = f"{band.measure} {'>' if band.low.included else '>='} double('{band.low.value}')"
+        below = f"{band.measure} {'<=' if band.high.included else '<'} double('{band.high.value}')"
+        return f"count_if(coalesce({above} AND {below}, {band.takes_nulls}))"
+
+    counters = F.expr(f"array({', '.join(map(counter, bands))})").alias("counters")
+    described = json.dumps([[band[name] for name in _BAND] for band in bands])
+    texts = F.from_json(F.lit(described), "array<array<string>>")
+    return (
+        readings.groupBy("capital")
+        .agg(counters)
+        .select("capital", F.posexplode("counters").alias("band", "count"))
+        .withColumns({name: texts[F.col("band")][part] for part, name in enumerate(_BAND)})
+    )
 
 
 def _count_by_join(readings: DataFrame, bands: DataFrame) -> DataFrame:
@@ -77,4 +85,5 @@ def _count_by_join(readings: DataFrame, bands: DataFrame) -> DataFrame:
 
 def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each capital's readings in every band that the rule table defines."""
-    return count_by_rules(read_bronze(spark, data_dir, AIR), read_input(spark, data_dir, BAND_RULES))
+    rules = read_input(spark, data_dir, BAND_RULES)
+    return count_by_rules(read_bronze(spark, data_dir, AIR), rules)

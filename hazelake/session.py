@@ -1,5 +1,6 @@
 """Starting a Spark session for the lake, and running independent jobs on it side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,30 +10,51 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The default INT96 encoding has no statistics, so time filters could not skip row groups.
+TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # These only tune. Results are the same in any session, whatever its time zone or ANSI mode.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The default INT96 encoding has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **TIMESTAMP_ENCODING,
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Each stream gets a session of its own. These let them share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each expression was written costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine: collect garbage for throughput, make the processes that Hadoop starts for every
+# local file cheap, and list folders directly instead of through a job.
+LOCAL_JAVA_OPTIONS = (
+    "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": LOCAL_JAVA_OPTIONS if sys.platform == "linux" else "",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session tuned for the lake. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("hazelake")
+    builder = SparkSession.builder.appName("hazelake").config(map=SESSION_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application lives in one process on one machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
 
 
 def task_slots(spark: SparkSession) -> int:

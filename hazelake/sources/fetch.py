@@ -6,23 +6,20 @@ variables as query parameters. Whatever it answers is kept verbatim and judged l
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import islice
-from typing import NamedTuple
 from urllib.error import HTTPError
-from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.feeds import LOCATION, POSITION, Feed
-from hazelake.sources.schemas import PLACE, RESPONSES
+from hazelake.feeds import LOCATION, Feed
+from hazelake.sources.schemas import RESPONSES
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +32,6 @@ _FIRST_SERVER_ERROR = 500
 # A task holds at most this many bodies at a time.
 _RESPONSES_PER_BATCH = 512
 
-_FETCHED = (
-    f"{PLACE}, run_id bigint, start_date date, end_date date, fetched_at timestamp, body string"
-)
-
-
-class Run(NamedTuple):
-    """One run of the fetch job and the days that it asks for, both included."""
-
-    run_id: int
-    start_date: date
-    end_date: date
-
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The status and the text that a GET request is answered with."""
@@ -74,15 +59,18 @@ class Service:
     connections_per_task: int = 4
     transport: Transport = http_get
 
-    def request_url(self, latitude: float, longitude: float, run: Run) -> str:
+    def request_url(self) -> Column:
+        """The URL that asks for a row's coordinates and range of days."""
         parameters = {
-            "latitude": latitude,
-            "longitude": longitude,
-            self.feed.section: ",".join(self.feed.variables),
-            "start_date": run.start_date,
-            "end_date": run.end_date,
+            "latitude": F.col("latitude"),
+            "longitude": F.col("longitude"),
+            self.feed.section: F.lit(",".join(self.feed.variables)),
+            "start_date": F.col("start_date"),
+            "end_date": F.col("end_date"),
         }
-        return f"{self.url}{'&' if '?' in self.url else '?'}{urlencode(parameters, safe=',')}"
+        pairs = (F.concat_ws("=", F.lit(name), value) for name, value in parameters.items())
+        base = self.url + ("&" if "?" in self.url else "?")
+        return F.concat(F.lit(base), F.concat_ws("&", *pairs))
 
     def get(self, url: str) -> str | None:
         """The last body that the service sent for a URL, or None if it never answered.
@@ -97,48 +85,41 @@ class Service:
             try:
                 status, body = self.transport(url, self.timeout_seconds)
             except (OSError, HTTPException) as failure:
-                log.info("attempt %d at the %s feed failed: %r", attempt + 1, self.feed.name, failure)
+                log.info("%s feed, attempt %d: %r", self.feed.name, attempt + 1, failure)
                 continue
             if status != _TOO_MANY_REQUESTS and status < _FIRST_SERVER_ERROR:
                 break
         return body
 
 
-def fetch(service: Service, locations: DataFrame, runs: Sequence[Run]) -> DataFrame:
-    """One response per location and run; its body is null if the service could not be reached.
+def fetch(service: Service, requests: DataFrame) -> DataFrame:
+    """One response per request; its body is null if the service could not be reached.
 
-    ``fetch_id`` depends on the run and the location alone, so a task that is run again after the
-    loss of an executor gives its responses the same names.
+    A request is a place, a ``run_id``, a ``start_date`` and an ``end_date``. ``fetch_id`` depends
+    on the request alone, so a task that is run again after the loss of an executor gives its
+    responses the same names.
     """
+    spec = RESPONSES[service.feed]
+
+    def answer(url: str) -> tuple[str | None, datetime]:
+        return service.get(url), datetime.now(UTC)
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(service.connections_per_task) as pool:
-            for places in batches:
-                requests = ((row, run) for row in range(places.num_rows) for run in runs)
-                while chunk := list(islice(requests, _RESPONSES_PER_BATCH)):
-                    rows, asked = zip(*chunk)
-                    yield _answered(service, pool, places.take(list(rows)), asked)
-
+            for batch in batches:
+                for offset in range(0, batch.num_rows, _RESPONSES_PER_BATCH):
+                    asked = batch.slice(offset, _RESPONSES_PER_BATCH)
+                    bodies, times = zip(*pool.map(answer, asked["url"].to_pylist()))
+                    yield (
+                        asked.drop_columns("url")
+                        .append_column("fetched_at", pa.array(times, pa.timestamp("us", "UTC")))
+                        .append_column("body", pa.array(bodies, pa.string()))
+                    )
+
+    request_columns = [name for name in spec.columns if name not in ("fetched_at", "body")]
     return (
-        locations.select(*LOCATION, *POSITION)
-        .repartition(service.tasks, *LOCATION)
-        .mapInArrow(fetch_partition, _FETCHED)
-        .withColumn("fetch_id", F.xxhash64("run_id", *LOCATION))
-        .select(RESPONSES[service.feed].columns)
-    )
-
-
-def _answered(
-    service: Service, pool: ThreadPoolExecutor, places: pa.RecordBatch, runs: Sequence[Run]
-) -> pa.RecordBatch:
-    """Each place with the run at the same position, and the service's response to the two."""
-    urls = map(service.request_url, *(places[name].to_pylist() for name in POSITION), runs)
-    bodies, times = zip(*pool.map(lambda url: (service.get(url), datetime.now(UTC)), urls))
-    return pa.record_batch(
-        {
-            **dict(zip(places.schema.names, places.columns)),
-            **dict(zip(Run._fields, map(pa.array, zip(*runs)))),
-            "fetched_at": pa.array(times, pa.timestamp("us", "UTC")),
-            "body": pa.array(bodies, pa.string()),
-        }
+        requests.withColumn("fetch_id", F.xxhash64("run_id", *LOCATION, "start_date"))
+        .repartition(service.tasks, "fetch_id")
+        .select(*request_columns, service.request_url().alias("url"))
+        .mapInArrow(fetch_partition, spec.schema)
     )

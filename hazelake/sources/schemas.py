@@ -92,6 +92,7 @@ FACT_ENVIRONMENT = TableSpec(
     "fact_environment",
     f"{doubles(WEATHER_COLUMNS + AIR_COLUMNS)}, danger_level string, diseases string, "
     "fact_id string",
+    key=("fact_id", *ALL_MEASURES),
 )
 
 MONTHLY_REPORT = TableSpec(

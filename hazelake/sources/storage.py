@@ -3,7 +3,7 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -15,8 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -43,6 +44,20 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, hadoop_path = _locate(spark, path)
+    with closing(file_system.create(hadoop_path)) as file:
+        file.write(text.encode())
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches this path and no other."""
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)

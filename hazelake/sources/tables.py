@@ -1,7 +1,7 @@
 """Reading and writing stored tables with fixed schemas."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
@@ -15,6 +15,14 @@ from hazelake.sources import storage
 
 BATCH_ID = "batch_id"
 
+# A stream that works in portions takes this much per micro-batch, and a failure repeats no more.
+PORTION_BYTES = 1 << 40
+
+# Spark gives a task at least 4 MB of files, so a table below the first size leaves cores idle.
+# Spreading it gives each task at least the second.
+SMALL_TABLE_BYTES = 16 << 20
+MIN_SPREAD_BYTES = 256 << 10
+
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "dynamic",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -43,6 +51,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(",")]
 
+    def only(self, columns: Collection[str]) -> Self:
+        """The same table with just some of its columns."""
+        fields = zip(self.columns, self.schema.split(","))
+        return replace(self, schema=",".join(field for name, field in fields if name in columns))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -67,15 +80,30 @@ class Table:
         reader = self.spark.read.format(self.file_format).schema(self.spec.schema)
         return reader.load(self.path).select(self.spec.columns)
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream: all that are there, then whatever is appended."""
+    def stream(self, in_portions: bool = False) -> DataFrame:
+        """The rows as a stream: all that are there, then whatever is appended.
+
+        Files come in no order of event time, so a stream with a watermark must not take them
+        ``in_portions``: one portion would make the next late.
+        """
         path = self.path
         if storage.is_file(self.spark, path):
             # The file source takes a folder or a pattern, but not a single file.
             path = f"{storage.escape_glob(path[:-1])}[{path[-1]}]"
         reader = self.spark.readStream.format(self.file_format).schema(self.spec.schema)
+        if in_portions:
+            reader = reader.option("maxBytesPerTrigger", PORTION_BYTES)
         return reader.load(path).select(self.spec.columns)
 
+    def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal out rows read from this table, if it is too small for Spark to split among cores.
+
+        This pays before costly work on each row. The rows of a larger table are not shuffled.
+        """
+        size = storage.size_in_bytes(self.spark, self.path)
+        tasks = min(size // MIN_SPREAD_BYTES, self.spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks, *keys) if tasks > 2 and size < SMALL_TABLE_BYTES else rows
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
         self._save(self._clustered(rows), "append")

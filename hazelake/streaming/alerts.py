@@ -23,10 +23,10 @@ from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import LOCATIONS, NAMES, PLACE
 from hazelake.sources.storage import cached
 from hazelake.sources.tables import BATCH_ID, TableSpec
-from hazelake.streaming.runner import LATENESS, append_stream, for_each_batch
+from hazelake.streaming.runner import LATENESS, append_stream, for_each_batch, tolerating
 
 NOTICE_PAUSE = timedelta(hours=6)
-SILENCE = "3 hours"
+SILENCE = timedelta(hours=3)
 
 LIVE_ALERTS = TableSpec(
     "live_alerts",
@@ -64,13 +64,12 @@ def raise_alerts(lake: Lake) -> StreamingQuery:
 
 
 def raise_silence_alarms(
-    lake: Lake, silence: str = SILENCE, lateness: str = LATENESS
+    lake: Lake, silence: timedelta = SILENCE, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Append a location's spell of readings once the watermark shows that silence followed it."""
     spells = (
-        stream_readings(lake)
-        .withWatermark("timestamp", lateness)
-        .groupBy(*LOCATION, F.session_window("timestamp", silence))
+        tolerating(stream_readings(lake), lateness)
+        .groupBy(*LOCATION, F.session_window("timestamp", f"{silence.total_seconds()} seconds"))
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),

@@ -4,15 +4,17 @@ Each stream keeps its progress in the lake under the name of the table that it f
 again, after a stop or a failure, picks up where it left off and neither loses nor repeats rows.
 """
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from hazelake.session import is_local
+from hazelake.session import TIMESTAMP_ENCODING, is_local
 from hazelake.sources import storage
 from hazelake.sources.lake import Lake
 from hazelake.sources.tables import Table, TableSpec
@@ -20,8 +22,8 @@ from hazelake.sources.tables import Table, TableSpec
 log = logging.getLogger(__name__)
 
 # How far a row may trail the newest one: in a live feed, and in a catch-up of the last two weeks.
-LATENESS = "10 minutes"
-CATCH_UP_LATENESS = "15 days"
+LATENESS = timedelta(minutes=10)
+CATCH_UP_LATENESS = timedelta(days=15)
 
 # State on executor disks, with only its changes uploaded after each batch.
 ROCKSDB_STATE = {
@@ -32,12 +34,27 @@ ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A local disk renames atomically and Hadoop keeps checksums on it already. Spark's default way of
+# ensuring both starts several processes for every file of the progress folder.
+LOCAL_DISK_PROGRESS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 # Heap to allow per byte of compressed input whose rows all pass through the state.
 HEAP_PER_INPUT_BYTE = 150
 
 _starting = threading.Lock()
 
 
+def tolerating(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """A stream with a watermark that trails its newest ``timestamp`` by ``lateness``."""
+    return rows.withWatermark("timestamp", f"{lateness // timedelta(seconds=1)} seconds")
+
+
 def append_stream(
     lake: Lake, rows: DataFrame, spec: TableSpec, state_inputs: Sequence[Table] = ()
 ) -> StreamingQuery:
@@ -75,6 +92,27 @@ def late_rows(query: StreamingQuery) -> int:
     return sum(step.numRowsDroppedByWatermark for step in steps)
 
 
+def has_started(lake: Lake, spec: TableSpec) -> bool:
+    """Whether the stream that feeds a table has ever begun a micro-batch."""
+    return _newest_entry(lake, spec, "offsets") is not None
+
+
+def saved_watermark(lake: Lake, spec: TableSpec) -> int | None:
+    """The watermark with which a table's stream will resume, in seconds since the epoch."""
+    commit = _newest_entry(lake, spec, "commits")
+    if commit is None:
+        return None
+    _version, content = storage.read_text(lake.spark, commit).splitlines()
+    return json.loads(content)["nextBatchWatermarkMs"] // 1000 or None
+
+
+def _newest_entry(lake: Lake, spec: TableSpec, journal: str) -> str | None:
+    """The file of the last micro-batch in one of the journals of a progress folder."""
+    pattern = f"{storage.escape_glob(lake.progress_folder(spec))}/{journal}/[0-9]*"
+    entries = storage.matching(lake.spark, pattern)
+    return max(entries, key=lambda path: int(path.rpartition("/")[2]), default=None)
+
+
 def state_settings(spark: SparkSession, state_inputs: Sequence[Table]) -> dict[str, str]:
     """Where state goes: to RocksDB, unless a single machine can hold it on its faster heap."""
     if not is_local(spark):
@@ -89,7 +127,10 @@ def _run(
     lake: Lake, writer: DataStreamWriter, spec: TableSpec, state_inputs: Sequence[Table]
 ) -> StreamingQuery:
     writer.option("checkpointLocation", lake.progress_folder(spec)).trigger(availableNow=True)
-    with _starting, _unless_configured(lake.spark, state_settings(lake.spark, state_inputs)):
+    settings = TIMESTAMP_ENCODING | state_settings(lake.spark, state_inputs)
+    if lake.root.startswith("file:"):
+        settings |= LOCAL_DISK_PROGRESS
+    with _starting, _unless_configured(lake.spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

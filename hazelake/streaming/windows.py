@@ -4,6 +4,8 @@ All of them are aggregated within each task first, so a busy location or capital
 store a row per window and not a row per reading.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +18,13 @@ from hazelake.sources.bronze import stream_readings
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import NAMES
 from hazelake.sources.tables import TableSpec
-from hazelake.streaming.runner import CATCH_UP_LATENESS, LATENESS, append_stream, for_each_batch
+from hazelake.streaming.runner import (
+    CATCH_UP_LATENESS,
+    LATENESS,
+    append_stream,
+    for_each_batch,
+    tolerating,
+)
 
 CLOSED_DAYS = TableSpec(
     "closed_days",
@@ -45,11 +53,10 @@ def _upsert_changes(lake: Lake, aggregated: DataFrame, spec: TableSpec) -> Strea
     return for_each_batch(lake, aggregated, spec, lambda batch, _: table.upsert(batch))
 
 
-def close_days(lake: Lake, lateness: str = LATENESS) -> StreamingQuery:
+def close_days(lake: Lake, lateness: timedelta = LATENESS) -> StreamingQuery:
     """Append each location's statistics of a day, once the watermark has passed its end."""
     days = (
-        stream_readings(lake)
-        .withWatermark("timestamp", lateness)
+        tolerating(stream_readings(lake), lateness)
         .groupBy(*LOCATION, F.window("timestamp", "1 day"))
         .agg(*index_summary("avg_aqi"), F.avg("pm25").alias("avg_pm25"))
         .withColumn("date", clock.day_of("window.start"))
@@ -57,11 +64,10 @@ def close_days(lake: Lake, lateness: str = LATENESS) -> StreamingQuery:
     return append_stream(lake, days, CLOSED_DAYS)
 
 
-def slide_weeks(lake: Lake, lateness: str = CATCH_UP_LATENESS) -> StreamingQuery:
+def slide_weeks(lake: Lake, lateness: timedelta = CATCH_UP_LATENESS) -> StreamingQuery:
     """Keep each capital's statistics for the seven days from every midnight."""
     weeks = (
-        stream_readings(lake)
-        .withWatermark("timestamp", lateness)
+        tolerating(stream_readings(lake), lateness)
         .groupBy("capital", F.window("timestamp", "7 days", "1 day"))
         .agg(*index_summary("average_rolling_aqi"))
         .withColumns(

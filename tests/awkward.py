@@ -37,6 +37,8 @@ BAD_TIMES = {
         *("2024-01-30 05:00", "2024-01-30t05:00", " 2024-01-30T05:00", "2024-01-30T05:00\n"),
         *("2024-1-30T05:00", "+2024-01-30T05:00", "٢٠٢٤-01-30T05:00", "2024-02-30T00:00"),
         *("2023-02-29T00:00", "2024-13-01T00:00", "2024-01-30T24:00", "2024-01-30T05:60"),
+        *("02024-1-30T05:00", "2024-1-30 T05:00", " 2024-1-30T05:00", "-024-01-30T05:00"),
+        *("2024-001-3T05:00", "2024-1-3T5T05:00", "T024-01-30T05:00"),
     ],
     WEATHER: [
         *(None, "", "20240130", "30/01/2024", "2024-1-30", "2024-01-30 ", "2024-01-30\n"),
@@ -84,6 +86,7 @@ def write_awkward_tables(inputs: Inputs) -> Inputs:
         *(reading(time, stuck, aqi=400.0) for time in hours_from("2024-02-28T20:00", 15)),
         *(reading(time, PLACES[0], **_load(DAYS[2])) for time in BAD_TIMES[AIR]),
         reading("never", place("Timeless", "Timeless")),
+        reading("2024-01-29T05:00", place("CYPRESS ", " caf\u00e9"), **_load(DAYS[5])),
     )
     inputs.weather(
         *(weather(day, PLACES[0], **_load(DAYS[2])) for day in BAD_TIMES[WEATHER]),

@@ -48,7 +48,7 @@ def _sorted(table: pa.Table) -> pa.Table:
     # Doubles sort last and coarsely, on a grid that no short decimal lies on the edge of.
     exact = [column for column in table.columns if not pa.types.is_floating(column.type)]
     coarse = [
-        pc.round(pc.add(column, np.pi * 1e-7), 5)
+        pc.round(pc.multiply(pc.add(column, np.pi * 1e-7), 1e5))
         for column in table.columns
         if pa.types.is_floating(column.type)
     ]

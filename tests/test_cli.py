@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,10 +21,15 @@ def test_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
     arguments = parse(["job", "process", "lake", "--lateness", "2 days", "--no-closed"])
     assert arguments.function is medallion.process
-    assert (arguments.lateness, arguments.closed) == ("2 days", False)
-    assert parse(["query", "aqi_imputation", "lake", "--holdout", "2025-05-01"]).holdout == date(2025, 5, 1)
+    assert (arguments.lateness, arguments.closed) == (timedelta(days=2), False)
+    arguments = parse(["query", "aqi_imputation", "lake", "--holdout", "2025-05-01"])
+    assert arguments.holdout == date(2025, 5, 1)
+
+
+@pytest.mark.parametrize("words", ["reload_days lake --first 2024-01-01", "process lake --lateness 5"])
+def test_a_missing_option_or_unit_is_refused(words):
     with pytest.raises(SystemExit):
-        parse(["job", "reload_days", "lake", "--first", "2024-01-01"])
+        cli.build_parser().parse_args(["job", *words.split()])
 
 
 def test_a_job_writes_to_the_lake(inputs, lake):

@@ -1,7 +1,7 @@
 """The reports that SQL cannot state: sketches, the sample and smog events."""
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -62,9 +62,9 @@ def test_sample_stands_for_each_zone(spark, data_dir):
     sample = to_table(dashboard_sample(spark, data_dir)).to_pandas()
 
     def copies(rows):
-        return rows[columns].astype(str).value_counts()
+        return Counter(rows[columns].fillna({"pm25": math.inf}).itertuples(index=False))
 
-    assert copies(population).sub(copies(sample), fill_value=0).min() >= 0
+    assert copies(sample) <= copies(population)
     for zone, rows in population.groupby("geo_risk_zone"):
         drawn = sample[sample.geo_risk_zone == zone]
         assert len(drawn) == min(len(rows), 1000)
@@ -83,7 +83,9 @@ def test_smog_events_equal_a_flood_fill(spark, data_dir):
     def neighbours(cell):
         day, row, col = cell
         for step in (-1, 1):
-            yield from [(day + timedelta(step), row, col), (day, row + step, col), (day, row, col + step)]
+            yield day + timedelta(step), row, col
+            yield day, row + step, col
+            yield day, row, col + step
 
     events = defaultdict(list)
     for cell, first in smallest_reachable(set(map(tuple, polluted.values)), neighbours).items():

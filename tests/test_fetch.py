@@ -11,12 +11,12 @@ import pytest
 from hazelake.feeds import AIR, FEEDS, WEATHER
 from hazelake.plans import bronze, landing
 from hazelake.sources import fetch
-from hazelake.sources.fetch import Run, Service
+from hazelake.sources.fetch import Service
 from hazelake.sources.schemas import BRONZE, LOCATIONS, QUARANTINE, RESPONSES
-from tests.building import AWAY, HOME, body, reading, response
+from tests.building import AWAY, HOME, body, reading, response, weather
 from tests.comparing import tuples
 
-RUN = Run(1, date(2024, 3, 1), date(2024, 3, 2))
+RUN = landing.Run(1, date(2024, 3, 1), date(2024, 3, 2))
 
 
 def scripted(*outcomes):
@@ -46,8 +46,10 @@ def northern_service(feed):
     return Service(feed, "https://feed.invalid/", backoff_seconds=0, tasks=2, transport=transport)
 
 
-def test_request_names_place_days_and_variables():
-    url = Service(WEATHER, "https://weather.invalid/v1?tier=free").request_url(1.5, -2.25, RUN)
+def test_request_names_place_days_and_variables(spark):
+    request = spark.createDataFrame([{"latitude": 1.5, "longitude": -2.25, **RUN._asdict()}])
+    service = Service(WEATHER, "https://weather.invalid/v1?tier=free")
+    (url,) = request.select(service.request_url()).first()
     assert url == (
         "https://weather.invalid/v1?tier=free&latitude=1.5&longitude=-2.25"
         f"&daily={','.join(WEATHER.variables)}&start_date=2024-03-01&end_date=2024-03-02"
@@ -96,6 +98,23 @@ def test_every_location_and_run_lands_although_some_time_out(inputs, lake):
     assert tuples(loaded, "timestamp", "aqi", "run_id") == [("2024-03-05T00:00", 10.0, 2)]
 
 
+def test_only_the_missing_days_are_fetched_again(inputs, lake):
+    services = list(map(northern_service, FEEDS))
+    days = [f"2024-01-0{day}" for day in range(1, 6)]
+    inputs.add(LOCATIONS, [HOME]).readings(*(reading(f"{day}T05:00") for day in days[::2]))
+    inputs.weather(*map(weather, days[1:]))
+    landing.open_run(lake)
+
+    run = landing.land_missing(lake, services)
+    assert run == (2, date(2024, 1, 1), date(2024, 1, 4))
+    for feed, missing in ((AIR, (2, 4)), (WEATHER, (1,))):
+        asked = tuples(lake.table(RESPONSES[feed]).read(), "start_date", "end_date")
+        assert asked == [(date(2024, 1, day),) * 2 for day in missing]
+
+    bronze.ingest(lake, run.run_id)
+    assert landing.land_missing(lake, services) is None
+
+
 def test_ingestion_ends_normally_when_every_response_is_bad(inputs, lake):
     inputs.add(LOCATIONS, [HOME]).readings(reading("2024-01-01T00:00"))
     inputs.responses(AIR, response(1, None), response(2, "{"), response(3, body(AIR, ["t"]), AWAY))
