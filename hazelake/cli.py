@@ -91,6 +91,7 @@ def _describe(
     text = inspect.getdoc(function)
     command = add_parser(function.__name__, help=text.splitlines()[0], description=text)
     command.add_argument("folder", help="the lake's folder")
+    command.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     command.add_argument("--show", type=int, default=20, help="how many result rows to print")
     names = []
     for parameter in list(inspect.signature(function).parameters.values())[leading:]:
@@ -112,7 +113,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     options = {name: getattr(arguments, name) for name in arguments.parameters}
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = build_session()
+    spark = build_session(arguments.master)
 
     if arguments.kind == "job":
         lake = Lake(spark, arguments.folder, arguments.source, arguments.database)

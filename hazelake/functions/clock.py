@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hazelake.functions import ColumnOrName, as_column
 
+HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86400
 
@@ -20,7 +21,7 @@ MINUTE_SHAPE = r"^\d\d\d\d-\d\d-\d\dT\d\d:\d\d\z"
 
 # Spark would accept the year zero, which the calendar does not have, and signed years.
 _FIRST_YEAR = "0001"
-_FULL_HOURS = ", ".join(f"'T{hour:02}:00'" for hour in range(24))
+_FULL_HOURS = ", ".join(f"'T{hour:02}:00'" for hour in range(HOURS_PER_DAY))
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00'"
 
 
@@ -70,7 +71,7 @@ def hour_start(number: ColumnOrName) -> Column:
 
 def hour_of_day(timestamp: ColumnOrName) -> Column:
     """The UTC hour, 0 to 23."""
-    return F.pmod(hour_number(timestamp), F.lit(24)).cast("int")
+    return F.pmod(hour_number(timestamp), F.lit(HOURS_PER_DAY)).cast("int")
 
 
 def minute_of_hour(timestamp: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazelake.functions import ColumnOrName
+from hazelake.functions.aggregates import named
 
 
 def vector_literal(values: Iterable[float]) -> Column:
@@ -24,6 +25,19 @@ def array_mean(values: ColumnOrName) -> Column:
     return array_sum(values) / F.size(values)
 
 
+def array_moments(values: ColumnOrName) -> Column:
+    """An array's ``count``, ``mean``, sum of ``squares`` around that, and whether it ``varies``."""
+    count = F.size(values)
+
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) ** 2)
+        varies = F.array_min(values) < F.array_max(values)
+        return F.struct(named({"count": count, "mean": mean, "squares": squares, "varies": varies}))
+
+    # As the argument of a function, the mean is computed once and not for each element.
+    return F.transform(F.array(F.try_divide(array_sum(values), count)), around)[0]
+
+
 def squared_distance(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The squared Euclidean distance of two arrays of equal length."""
     return array_sum(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)))

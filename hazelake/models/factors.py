@@ -102,9 +102,9 @@ def principal_components(
         deviation = np.sqrt(np.diag(covariance))
         values, vectors = np.linalg.eigh(covariance / np.outer(deviation, deviation))
         for component in range(1, leading + 1):
-            vector, share = vectors[:, -component], values[-component] / len(measures)
+            vector, share = vectors[:, -component], float(values[-component]) / len(measures)
             vector = vector * np.sign(vector[np.abs(vector).argmax()])
-            loadings += [(component, *entry, float(share)) for entry in zip(measures, vector.tolist())]
+            loadings += [(component, *entry, share) for entry in zip(measures, vector.tolist())]
     return rows.sparkSession.createDataFrame(
         loadings, "component int, measure string, loading double, explained_share double"
     )

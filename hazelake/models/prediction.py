@@ -164,6 +164,8 @@ def next_day_alert_risk(
     return forecast_alerts(_days(spark, data_dir), holdout)
 
 
-def aqi_imputation(spark: SparkSession, data_dir: str, holdout: date = DEFAULT_HOLDOUT) -> DataFrame:
+def aqi_imputation(
+    spark: SparkSession, data_dir: str, holdout: date = DEFAULT_HOLDOUT
+) -> DataFrame:
     """The index as learned from the pollutants, so that readings without one can be classified."""
     return impute_index(read_readings(spark, data_dir), holdout)

@@ -12,7 +12,7 @@ from hazelake.sources.bronze import read_readings
 from hazelake.sources.storage import materialize
 
 CLUSTERS = 4
-HOURS = 24
+HOURS = clock.HOURS_PER_DAY
 
 # Centres count as settled once none moves further than this.
 SETTLED = 1e-3
@@ -35,7 +35,8 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
         .agg(means.alias("means"))
         .where(F.size("means") == HOURS)
         .withColumn("level", array_mean("means"))
-        .select(*LOCATION, F.transform("means", lambda mean: mean / F.col("level")).alias("profile"))
+        .withColumn("profile", F.transform("means", lambda mean: mean / F.col("level")))
+        .select(*LOCATION, "profile")
     )
 
 
@@ -47,11 +48,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int =
     on all profiles, a pass at a time, until it settles.
     """
     profiles = materialize(profiles)
-    centres = _starting_centres(profiles, clusters, seed)
+    centres, mean = _starting_centres(profiles, clusters, seed), _of_each_hour("avg").alias("mean")
     while True:
         assigned = profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
         farthest = F.max(F.struct("squared", "profile")).alias("farthest")
-        groups = sorted(assigned.groupBy("cluster").agg(_mean_profile(), farthest).collect())
+        groups = sorted(assigned.groupBy("cluster").agg(mean, farthest).collect())
         means = np.array([group.mean for group in groups]).reshape(-1, HOURS)
         outlier = max((group.farthest for group in groups), default=None)
         if outlier and len(groups) < clusters and outlier.squared > 1e-20:
@@ -71,13 +72,14 @@ def _moved(before: np.ndarray, after: np.ndarray) -> float:
     return np.linalg.norm(after - before, axis=1).max()
 
 
-def _mean_profile() -> Column:
-    return F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS))).alias("mean")
+def _of_each_hour(statistic: str) -> Column:
+    return F.array(*(F.expr(f"{statistic}(profile[{hour}])") for hour in range(HOURS)))
 
 
 def _nearest(centres: np.ndarray) -> Column:
     def ranked(centre: Column, index: Column) -> Column:
-        return F.struct(squared_distance("profile", centre).alias("squared"), index.alias("cluster"))
+        squared = squared_distance("profile", centre)
+        return F.struct(squared.alias("squared"), index.alias("cluster"))
 
     return F.array_min(F.transform(_literal(centres), ranked))
 
@@ -88,13 +90,14 @@ def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarr
     Half of a profile's chance to be drawn goes by its distance from the overall mean, so that rare
     but extreme rhythms are not missed. A drawn profile weighs the reciprocal of its chance.
     """
-    variance = F.array(*(F.var_pop(F.col("profile")[hour]) for hour in range(HOURS)))
-    count, mean, variances = profiles.agg(F.count("*"), _mean_profile(), variance).first()
+    overall = profiles.agg(F.count("*"), _of_each_hour("avg"), _of_each_hour("var_pop"))
+    count, mean, variances = overall.first()
     if not count or not sum(variances):
         return np.ones((1, HOURS))
     unusual = squared_distance("profile", vector_literal(mean)) / sum(variances)
+    chance = F.least((1 + unusual) * (SEED_SAMPLE / 2 / count), F.lit(1.0))
     sample = (
-        profiles.withColumn("chance", F.least((1 + unusual) * (SEED_SAMPLE / 2 / count), F.lit(1.0)))
+        profiles.withColumn("chance", chance)
         .withColumn("draw", hash_uniform(F.lit(seed), *LOCATION) / F.col("chance"))
         .where(F.col("draw") < 1)
         .orderBy("draw")

@@ -14,9 +14,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for each node that is no root.
 
     ``edges`` has two columns of nodes. This alternates the large-star and small-star steps of
-    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
-    with the logarithm of a component's size rather than with its length, the edges never multiply,
-    and no task gathers the neighbours of a node.
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
+    grows with the logarithm of a component's size rather than with its length, the edges never
+    multiply, and no task gathers the neighbours of a node.
     """
     links = materialize(_links(edges, *edges.columns))
     while not _are_stars(links):

@@ -39,7 +39,7 @@ def nearest_sites(
     reach = radius_m + 1.0
     side = 2 * reach
     sites = _in_space(sites.groupBy(*point).agg(F.min(F.struct(*names)).alias("site")), "site_at")
-    sites = materialize(sites.select(*keys, "site", "site_at", _cube("site_at", side).alias("cube")))
+    sites = materialize(sites.drop(*POSITION).withColumn("cube", _cube("site_at", side)))
     visits = _cubes_in_reach(_in_space(points.select(*point).distinct(), "at"), reach, side)
 
     offers = []
@@ -93,7 +93,9 @@ def _offer(site: Column, site_at: Column) -> Column:
     return _ranked([F.col("at")[axis] - site_at[axis] for axis in _AXES], site)
 
 
-def _promising(visits: DataFrame, sites: DataFrame, keys: Sequence[str], radius_m: int) -> DataFrame:
+def _promising(
+    visits: DataFrame, sites: DataFrame, keys: Sequence[str], radius_m: int
+) -> DataFrame:
     """The cubes inside each visited ``parent`` that may hold the point's nearest site.
 
     A cube's ``bound`` is the distance to the box around its sites, paired with their first name.

@@ -2,9 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.feeds import LOCATION
+from hazelake.functions.clock import HOURS_PER_DAY
+from hazelake.functions.vectors import array_moments
+from hazelake.operators.parsing import with_costly_column
+from hazelake.operators.series import along, by_hour
+
 
 def daily_partials(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Per key and ``date``, what ``rolling_days`` needs to know about each measure."""
@@ -37,54 +43,59 @@ def rolling_days(
     return partials.selectExpr(*kept, *statistics)
 
 
-def preceding_moments(
-    rows: DataFrame, keys: Sequence[str], position: str, value: str, span: int
-) -> DataFrame:
-    """Describe the values in the ``span`` positions before each row of a key, itself excluded.
+def high_outliers(vectors: DataFrame, days: int, z_score: float) -> DataFrame:
+    """The hours of ``day_vectors`` that lie over ``z_score`` deviations above their baseline.
 
-    Adds ``past_count``, ``past_mean``, ``past_stddev`` (of the sample) and whether ``past_varies``.
+    The baseline is the location's values in the ``days`` times 24 hours before, if they are not all
+    equal. Returns the ``hour``, its ``value`` and ``z_score``, and the baseline's ``count``,
+    ``mean`` and sample ``stddev``.
 
-    Spark would add up a sliding frame anew for every row. Cut into blocks of ``span`` positions,
-    that frame is the end of the block before and the start of the row's own. Each of the two only
-    grows along its order and costs one step per row. They are merged without any subtraction, so
-    an outlier that has left the frame leaves no error behind.
+    A sliding frame would add up a baseline for every hour. Here the part that all baselines of a
+    day share rules out most of its hours at once, and only the others get a baseline of their own.
     """
-    carried, own = F.col("_carried"), ~F.col("_carried")
-    twice = rows.withColumn("_carried", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_block": F.floor(F.col(position) / span) + carried.cast("int"),
-            "_offset": F.pmod(position, F.lit(span)),
-        }
-    )
-    block = Window.partitionBy(*keys, "_block")
-    start = block.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    end = block.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-    parts = twice.withColumns(
-        {
-            "_start": _moments(F.when(own, F.col(value)), start),
-            "_end": _moments(F.when(carried, F.col(value)), end),
-        }
+    length = days * HOURS_PER_DAY
+    shared = F.slice("span", HOURS_PER_DAY, length - HOURS_PER_DAY + 1)
+    bounded = _with_moments(_with_span(vectors, days), shared).withColumn(
+        "bound", _lowest_outlier(length, z_score)
     )
+    candidates = by_hour(bounded, "value").where(F.col("value") >= F.col("bound"))
 
-    a, b = F.col("_start"), F.col("_end")
-    count = a.n + b.n
-    apart = F.coalesce(F.try_divide(a.total, a.n) - F.try_divide(b.total, b.n), F.lit(0.0))
-    squares = a.squares + b.squares + F.try_divide(apart * apart * a.n * b.n, count)
-    return parts.where(own).select(
-        *rows.columns,
-        count.alias("past_count"),
-        F.try_divide(a.total + b.total, count).alias("past_mean"),
-        F.sqrt(F.try_divide(squares, count - 1)).alias("past_stddev"),
-        (F.least(a.low, b.low) < F.greatest(a.high, b.high)).alias("past_varies"),
+    baseline = F.col("moments")
+    stddev = F.sqrt(F.try_divide(baseline.squares, baseline["count"] - 1))
+    return (
+        _with_moments(candidates, F.slice("span", F.col("hour_of_day") + 1, length))
+        .where(baseline.varies)
+        .select(*LOCATION, "hour", "value", "moments.count", "moments.mean", stddev.alias("stddev"))
+        .withColumn("z_score", F.try_divide(F.col("value") - F.col("mean"), "stddev"))
+        .where(F.col("z_score") > z_score)
     )
 
 
-def _moments(value: Column, frame: WindowSpec) -> Column:
-    count = F.count(value).over(frame)
-    return F.struct(
-        count.alias("n"),
-        F.coalesce(F.sum(value).over(frame), F.lit(0.0)).alias("total"),
-        F.coalesce(F.var_pop(value).over(frame) * count, F.lit(0.0)).alias("squares"),
-        F.min(value).over(frame).alias("low"),
-        F.max(value).over(frame).alias("high"),
+def _with_span(vectors: DataFrame, days: int) -> DataFrame:
+    """Add ``span``: the hours of the ``days`` days before and then the day's own, in one array."""
+    frame = along(F.unix_date("date")).rangeBetween(-days, 0)
+    recent = F.map_from_entries(F.collect_list(F.struct("date", "hours")).over(frame))
+    blank = F.array_repeat(F.lit(None).cast("double"), HOURS_PER_DAY)
+    parts = (
+        F.coalesce(F.col("span")[F.date_sub("date", back)], blank) for back in range(days, -1, -1)
     )
+    return vectors.withColumn("span", recent).withColumn("span", F.concat(*parts))
+
+
+def _with_moments(rows: DataFrame, values: Column) -> DataFrame:
+    known = with_costly_column(rows, "moments", F.array_compact(values))
+    return with_costly_column(known, "moments", array_moments("moments"))
+
+
+def _lowest_outlier(length: int, z_score: float) -> Column:
+    """A value that any outlier reaches, given the ``moments`` of a part of its baseline.
+
+    If the rest pulls the mean down by ``d``, the sum of squares grows by at least ``count * d²``.
+    This is the least that the mean plus ``z_score`` deviations can be for any ``d``, less a margin
+    for the error of doubles. Too small a part rules out nothing.
+    """
+    part = F.col("moments")
+    room = z_score * abs(z_score) / (length - 1) - F.try_divide(F.lit(1), part["count"])
+    reach = F.sqrt(part.squares * room)
+    margin = 1e-9 * (F.abs(part.mean) + reach)
+    return F.when(room > 0, part.mean + reach - margin).otherwise(float("-inf"))

@@ -16,7 +16,38 @@ from hazelake.functions import clock
 
 def hourly(readings: DataFrame, *aggregates: Column) -> DataFrame:
     """Aggregates per location and ``hour``, which is numbered as by ``clock.hour_number``."""
-    return readings.groupBy(*LOCATION, clock.hour_number("timestamp").alias("hour")).agg(*aggregates)
+    hour = clock.hour_number("timestamp").alias("hour")
+    return readings.groupBy(*LOCATION, hour).agg(*aggregates)
+
+
+def day_vectors(readings: DataFrame, aggregate: str, *keys: Column | str) -> DataFrame:
+    """Per location, further keys and ``date``: ``hours``, an SQL aggregate of each of its 24 hours.
+
+    Hardly two readings share an hour, so ``hourly`` shuffles nearly all of them, each with its
+    names. In this form a day travels as one row. An hour without a value is null.
+    """
+    cells = (f"{aggregate} FILTER (WHERE _hour = {hour})" for hour in range(clock.HOURS_PER_DAY))
+    return (
+        readings.withColumn("_hour", clock.hour_of_day("timestamp"))
+        .groupBy(*LOCATION, *keys, clock.day_of("timestamp").alias("date"))
+        .agg(F.expr(f"array({', '.join(cells)})").alias("hours"))
+    )
+
+
+def by_hour(vectors: DataFrame, name: str) -> DataFrame:
+    """A row for each value of the ``day_vectors``, with its ``hour_of_day`` and ``hour``."""
+    first_hour = F.unix_date("date").cast("long") * clock.HOURS_PER_DAY
+    return (
+        vectors.select("*", F.posexplode("hours").alias("hour_of_day", name))
+        .where(F.isnotnull(name))
+        .withColumn("hour", first_hour + F.col("hour_of_day"))
+    )
+
+
+def index_series(readings: DataFrame, statistic: str, *keys: Column) -> DataFrame:
+    """A statistic of the index ``by_hour``, partitioned so that ``along`` shuffles no more."""
+    vectors = day_vectors(readings, f"{statistic}(aqi)", *keys)
+    return by_hour(vectors.repartition(*LOCATION), "aqi").drop("hours")
 
 
 def daily_means(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from hazelake.functions import clock
 from hazelake.functions.aggregates import named
 from hazelake.functions.health import ZONE_OR_UNKNOWN
 from hazelake.operators.nearest import nearest_sites
-from hazelake.operators.series import along, hourly
+from hazelake.operators.series import along, index_series
 from hazelake.operators.versions import greatest_per_key
 from hazelake.operators.weather_join import hourly_environment
 from hazelake.sources.bronze import read_indexed, read_readings, read_weather
@@ -19,8 +19,9 @@ DONOR_RADIUS_M = 50_000
 
 
 def current_readings(readings: DataFrame) -> DataFrame:
-    """The latest version of each reading, with its numbers of ``copies`` and distinct ``versions``."""
+    """The latest version of each reading, and how many ``copies`` and ``versions`` it has."""
     key = [*LOCATION, "timestamp"]
+    winning = [f"latest.{name}" for name in (*AIR.measures, "ingested_at")]
     return (
         readings.groupBy(*key, *AIR.measures)
         .agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
@@ -30,9 +31,7 @@ def current_readings(readings: DataFrame) -> DataFrame:
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select(
-            *key, *(f"latest.{name}" for name in (*AIR.measures, "ingested_at")), "copies", "versions"
-        )
+        .select(*key, *winning, "copies", "versions")
     )
 
 
@@ -54,12 +53,12 @@ def same_day_environment(readings: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def bridge_gaps(indexed: DataFrame, max_hours: int = BRIDGED_HOURS) -> DataFrame:
-    """Each location's hourly mean index, and a straight line between hours up to ``max_hours`` apart."""
+    """Each location's hourly mean index, with hours up to ``max_hours`` apart joined by a line."""
     hours_to_next = F.lead("hour").over(along("hour")) - F.col("hour")
     step, span = F.col("step"), F.col("span")
     on_line = F.col("aqi") + (F.col("next_aqi") - F.col("aqi")) * step / span
     return (
-        hourly(indexed, F.avg("aqi").alias("aqi"))
+        index_series(indexed, "avg")
         .withColumns(
             {
                 "span": F.when(hours_to_next <= max_hours, hours_to_next).otherwise(1),

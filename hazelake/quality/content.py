@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from hazelake.feeds import LOCATION, POLLUTANTS, Feed
 from hazelake.functions import clock
+from hazelake.functions.aggregates import named
 from hazelake.operators.parsing import TIME_SHAPES, across_feeds, event_time
-from hazelake.operators.series import along, hourly
+from hazelake.operators.series import by_hour, day_vectors
 from hazelake.sources import payloads
-from hazelake.sources.bronze import read_bronze, read_readings
-from hazelake.sources.lake import Lake, read_input
-from hazelake.sources.schemas import BRONZE, NAMES, RESPONSES
+from hazelake.sources.bronze import read_bronze, read_readings, read_responses
+from hazelake.sources.lake import Lake
+from hazelake.sources.schemas import BRONZE, NAMES
 from hazelake.sources.storage import materialize
 from hazelake.sources.tables import TableSpec
 
@@ -33,7 +34,7 @@ def field_usage(feed: Feed, responses: DataFrame) -> DataFrame:
     def measured(member: Column) -> Column:
         elements = F.coalesce(F.array_size(member.value), F.lit(0))
         filled = F.coalesce(F.array_size(F.array_compact(member.value)), F.lit(0))
-        return F.struct(member.key.alias("field"), elements.alias("elements"), filled.alias("filled"))
+        return F.struct(*named({"field": member.key, "elements": elements, "filled": filled}))
 
     members = F.map_entries(payloads.section_of(feed, "map<string, array<string>>"))
     return (
@@ -107,56 +108,44 @@ def profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
 def frozen_runs(readings: DataFrame, min_hours: int = FROZEN_HOURS) -> DataFrame:
     """The longest runs of consecutive hours in which a pollutant keeps exactly the same value.
 
-    An hour's value is its greatest. One sort serves all pollutants, and only the first and last
-    hours of runs go on to be paired, so ``min_hours`` must be at least two.
+    An hour's value is its greatest. Only hours that equal a neighbour go on to be sorted into
+    runs, so ``min_hours`` must be at least two.
     """
     if min_hours < 2:
         raise ValueError("a value needs at least two hours to repeat")
-    hours = hourly(readings, *(F.max(name).alias(name) for name in POLLUTANTS))
-    whole_hour = F.struct("hour", *POLLUTANTS)
-    neighbours = {
-        "before": F.lag(whole_hour).over(along("hour")),
-        "after": F.lead(whole_hour).over(along("hour")),
-    }
-
-    def continues(side: str, measure: str) -> Column:
-        adjacent = F.abs(F.col(side).hour - F.col("hour")) == 1
-        return F.coalesce(adjacent & (F.col(side)[measure] == F.col(measure)), F.lit(False))
-
-    def edge(measure: str) -> Column:
-        return F.when(
-            continues("before", measure) != continues("after", measure),
-            F.struct(
-                F.lit(measure).alias("measure"),
-                F.col(measure).alias("value"),
-                continues("after", measure).alias("opens"),
-            ),
-        )
+    values = readings.select("*", F.posexplode(F.array(*POLLUTANTS)).alias("pollutant", "value"))
+    series = Window.partitionBy(*LOCATION, "pollutant")
+    days = series.orderBy(F.unix_date("date"))
+    hour_before = F.max(F.element_at("hours", -1)).over(days.rangeBetween(-1, -1))
+    hour_after = F.max(F.element_at("hours", 1)).over(days.rangeBetween(1, 1))
+    vectors = day_vectors(values, "max(value)", "pollutant").withColumn(
+        "padded", F.concat(F.array(hour_before), "hours", F.array(hour_after))
+    )
 
-    edges_in_order = Window.partitionBy(*LOCATION, "measure").orderBy("hour")
+    value, hour_of_day = F.col("value"), F.col("hour_of_day")
+    repeats = (value == F.get("padded", hour_of_day)) | (value == F.get("padded", hour_of_day + 2))
     return (
-        hours.withColumns(neighbours)
-        .select(*LOCATION, "hour", F.inline(F.array(*map(edge, POLLUTANTS))))
-        .where(F.isnotnull("measure"))
-        .withColumn("closing_hour", F.lead("hour").over(edges_in_order))
-        .withColumn("hour_count", (F.col("closing_hour") - F.col("hour") + 1).cast("int"))
-        .where(F.col("opens") & (F.col("hour_count") >= min_hours))
+        by_hour(vectors, "value")
+        .where(repeats)
+        .withColumn("run", F.col("hour") - F.row_number().over(series.orderBy("value", "hour")))
+        .groupBy(*LOCATION, "pollutant", "value", "run")
+        .agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
         .select(
             *LOCATION,
-            "measure",
-            clock.hour_start("hour").alias("first_hour"),
-            clock.hour_start("closing_hour").alias("last_hour"),
-            "hour_count",
+            F.get(F.lit(list(POLLUTANTS)), "pollutant").alias("measure"),
+            clock.hour_start("first").alias("first_hour"),
+            clock.hour_start("last").alias("last_hour"),
+            (F.col("last") - F.col("first") + 1).cast("int").alias("hour_count"),
             "value",
         )
+        .where(F.col("hour_count") >= min_hours)
     )
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which arrays the feeds really send, to catch new, missing or empty variables early."""
-    usage = materialize(
-        across_feeds(lambda feed: field_usage(feed, read_input(spark, data_dir, RESPONSES[feed])))
-    )
+    lake = Lake(spark, data_dir)
+    usage = materialize(across_feeds(lambda feed: field_usage(feed, read_responses(lake, feed))))
     totals = usage.where(F.isnull("field")).select("feed", F.col("responses_with").alias("total"))
     return (
         usage.where(F.isnotnull("field"))

@@ -67,7 +67,7 @@ def rank_capitals(indexed: DataFrame, top: int = WORST_CAPITALS) -> DataFrame:
 
 
 def risk_breakdown(readings: DataFrame, terms: Sequence[Term] = RISK_TERMS) -> DataFrame:
-    """Per capital and month, the mean points and the share that each term adds to the risk score."""
+    """Per capital and month, each term's mean points and its share of the risk score."""
     points = {term.column: F.avg(term.share() * 100) for term in terms}
     month = ["capital", "year", "month"]
     return (

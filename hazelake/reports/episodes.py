@@ -8,11 +8,11 @@ from hazelake.functions import clock
 from hazelake.functions.geo import map_cell
 from hazelake.operators.components import lattice_components
 from hazelake.operators.enrichment import alerting, scored
-from hazelake.operators.rolling import preceding_moments
-from hazelake.operators.series import along, hourly
+from hazelake.operators.rolling import high_outliers
+from hazelake.operators.series import along, day_vectors, hourly
 from hazelake.sources.bronze import read_indexed, read_readings
 
-BASELINE_HOURS = 168
+BASELINE_DAYS = 7
 MIN_BASELINE_HOURS = 24
 SPIKE_Z_SCORE = 4
 POLLUTED_AQI = 100
@@ -45,25 +45,20 @@ def condense_alerts(readings: DataFrame) -> DataFrame:
 
 def find_spikes(
     indexed: DataFrame,
-    baseline_hours: int = BASELINE_HOURS,
+    baseline_days: int = BASELINE_DAYS,
     min_hours: int = MIN_BASELINE_HOURS,
     z_score: float = SPIKE_Z_SCORE,
 ) -> DataFrame:
     """The hours whose greatest index lies over ``z_score`` deviations above the location's past."""
-    hours = hourly(indexed, F.max("aqi").alias("aqi"))
-    return (
-        preceding_moments(hours, LOCATION, "hour", "aqi", baseline_hours)
-        .where((F.col("past_count") >= min_hours) & F.col("past_varies"))
-        .select(
-            *LOCATION,
-            clock.hour_start("hour").alias("timestamp"),
-            "aqi",
-            F.col("past_count").cast("int").alias("baseline_hours"),
-            F.col("past_mean").alias("baseline_mean"),
-            F.col("past_stddev").alias("baseline_stddev"),
-            F.try_divide(F.col("aqi") - F.col("past_mean"), "past_stddev").alias("z_score"),
-        )
-        .where(F.col("z_score") > z_score)
+    spikes = high_outliers(day_vectors(indexed, "max(aqi)"), baseline_days, z_score)
+    return spikes.where(F.col("count") >= min_hours).select(
+        *LOCATION,
+        clock.hour_start("hour").alias("timestamp"),
+        F.col("value").alias("aqi"),
+        F.col("count").alias("baseline_hours"),
+        F.col("mean").alias("baseline_mean"),
+        F.col("stddev").alias("baseline_stddev"),
+        "z_score",
     )
 
 

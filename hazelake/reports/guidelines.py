@@ -25,7 +25,7 @@ _MARGIN = 1e-9
 
 
 def daily_exposure(readings: DataFrame) -> DataFrame:
-    """Per location and ``date``, each pollutant as guidelines measure it; null if hours are lacking.
+    """Per location and ``date``, each pollutant as guidelines measure it, given enough hours.
 
     An hour counts once, with the mean of its readings. An 8-hour mean ends with an hour that has
     a reading and belongs to that hour's day.

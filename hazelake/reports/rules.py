@@ -1,6 +1,7 @@
 """Classification by threshold rules that users keep in a table."""
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,9 +11,9 @@ from hazelake.sources.bronze import read_bronze
 from hazelake.sources.lake import read_input
 from hazelake.sources.schemas import BAND_RULES
 
-# Up to this many bands are counted side by side in one aggregation, which stays within the hundred
-# columns that Spark generates code for. More are joined instead.
-MAX_COUNTED_BANDS = 90
+# Up to this many bands are fetched and written into the plan, where each reading is led straight
+# to its own. The JVM would not compile the code for many more, so these are joined instead.
+MAX_INLINED_BANDS = 100
 
 _BAND = ("scheme", "measure", "label")
 
@@ -42,35 +43,36 @@ def disjoint_bands(rules: DataFrame) -> DataFrame:
 
 
 def count_by_rules(
-    readings: DataFrame, rules: DataFrame, max_counted_bands: int = MAX_COUNTED_BANDS
+    readings: DataFrame, rules: DataFrame, max_inlined_bands: int = MAX_INLINED_BANDS
 ) -> DataFrame:
     """Count the readings per capital, scheme, measure and label of the first matching rule."""
     bands = disjoint_bands(rules)
-    few = bands.limit(max_counted_bands + 1).collect()
-    if 0 < len(few) <= max_counted_bands:
-        counts = _count_side_by_side(readings, few)
+    few = bands.limit(max_inlined_bands + 1).collect()
+    if 0 < len(few) <= max_inlined_bands:
+        counts = _count_inlined(readings, few)
     else:
         counts = _count_by_join(readings, bands)
     totals = counts.groupBy("capital", *_BAND).agg(F.sum("count").alias("readings"))
     return totals.where(F.col("readings") > 0)
 
 
-def _count_side_by_side(readings: DataFrame, bands: list[Row]) -> DataFrame:
-    """One counter per band. Only known measure names and numbers go into the SQL text."""
+def _count_inlined(readings: DataFrame, bands: list[Row]) -> DataFrame:
+    """Count by the numbers of the bands. Only known measures and numbers go into the SQL text."""
+    ladders = defaultdict(list)
+    bands = sorted(bands, key=lambda band: (band.takes_nulls, band.low, band.high))
+    for number, band in enumerate(bands):
+        fits = f"{band.measure} {'<=' if band.high.included else '<'} double('{band.high.value}')"
+        step = f"ELSE {number}" if band.takes_nulls else f"WHEN {fits} THEN {number}"
+        ladders[band.scheme, band.measure].append(step)
 
-    def counter(band: Row) -> str:
-        above = f"{band.measure} {'>' if band.low.included else '>='} double('{band.low.value}')"
-        below = f"{band.measure} {'<=' if band.high.included else '<'} double('{band.high.value}')"
-        return f"count_if(coalesce({above} AND {below}, {band.takes_nulls}))"
-
-    counters = F.expr(f"array({', '.join(map(counter, bands))})").alias("counters")
+    cases = F.array(*(F.expr(f"CASE {' '.join(steps)} END") for steps in ladders.values()))
     described = json.dumps([[band[name] for name in _BAND] for band in bands])
-    texts = F.from_json(F.lit(described), "array<array<string>>")
+    texts = F.from_json(F.lit(described), "array<array<string>>")[F.col("band")]
     return (
-        readings.groupBy("capital")
-        .agg(counters)
-        .select("capital", F.posexplode("counters").alias("band", "count"))
-        .withColumns({name: texts[F.col("band")][part] for part, name in enumerate(_BAND)})
+        readings.select("capital", F.explode(cases).alias("band"))
+        .groupBy("band", "capital")
+        .count()
+        .withColumns({name: texts[part] for part, name in enumerate(_BAND)})
     )
 
 

@@ -58,7 +58,7 @@ def zone_hours(readings: DataFrame) -> DataFrame:
 
 
 def map_cells(indexed: DataFrame) -> DataFrame:
-    """Per day and quarter-degree cell, its readings, locations, mean and greatest index and zone."""
+    """Per day and map cell, its readings, locations, mean and greatest index and zone."""
     return (
         indexed.groupBy("date", *map_cell())
         .agg(
@@ -78,7 +78,8 @@ def zone_coverage(indexed: DataFrame) -> DataFrame:
     """
     counted = {"approx_locations": LOCATION, "approx_location_hours": (*LOCATION, "timestamp")}
     sketches = {
-        name: F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS) for name, columns in counted.items()
+        name: F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS)
+        for name, columns in counted.items()
     }
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in counted}
 
@@ -100,7 +101,7 @@ def zone_coverage(indexed: DataFrame) -> DataFrame:
 
 
 def sample_by_zone(indexed: DataFrame, size: int = SAMPLE_PER_ZONE, seed: int = 0) -> DataFrame:
-    """Up to ``size`` readings of each zone, weighted so that each zone's weights sum to its rows."""
+    """Up to ``size`` readings of each zone, with weights that sum to the zone's rows."""
     zone = GEO_RISK_ZONE.classify("aqi").alias("geo_risk_zone")
     rows = indexed.select(*LOCATION, "timestamp", "aqi", "pm25", zone)
     return stratified_sample(rows, "geo_risk_zone", GEO_RISK_ZONE.labels, size, seed)
@@ -122,5 +123,5 @@ def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A small weighted sample in which the rare, dangerous zones show as well as the common ones."""
+    """A small weighted sample in which rare, dangerous zones show as well as common ones."""
     return sample_by_zone(read_indexed(spark, data_dir))

@@ -102,7 +102,8 @@ all_responses AS (
     FROM weather_payloads
 ),
 parsed_responses AS (
-    SELECT *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.' || section_name) AS section
+    SELECT
+        *, json_extract(CASE WHEN json_valid(body) THEN body END, '$.' || section_name) AS section
     FROM all_responses
 ),
 judged_responses AS (
@@ -116,7 +117,8 @@ judged_responses AS (
             WHEN list_bool_or(list_transform(variables,
                     lambda v: json_type(section, '$.' || v) IS DISTINCT FROM 'ARRAY'))
                 THEN 'missing_variable'
-            WHEN list_min(list_transform(variables, lambda v: json_array_length(section, '$.' || v)))
+            WHEN list_min(list_transform(variables,
+                    lambda v: json_array_length(section, '$.' || v)))
                     < json_array_length(section, '$.time')
                 THEN 'short_array'
         END AS reason

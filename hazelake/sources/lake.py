@@ -29,7 +29,7 @@ class Lake:
 
     @classmethod
     def trial(cls, spark: SparkSession, source: str | None = None) -> Self:
-        """A new lake in the shared scratch folder, to run jobs on ``source`` without changing it."""
+        """A new lake in the shared scratch folder, for jobs that must not change ``source``."""
         return cls(spark, storage.scratch_folder(spark), source)
 
     def input(self, spec: TableSpec) -> Table:

@@ -23,7 +23,12 @@ PORTION_BYTES = 1 << 40
 SMALL_TABLE_BYTES = 16 << 20
 MIN_SPREAD_BYTES = 256 << 10
 
+# Copies of a row take next to no room, and Spark splits its work by bytes. Without a limit on the
+# rows of a file, whoever reads them next would get them all in one task.
+FILE_OPTIONS = {"maxRecordsPerFile": "5000000"}
+
 _WRITE_OPTIONS = {
+    **FILE_OPTIONS,
     "partitionOverwriteMode": "dynamic",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazelake.feeds import LOCATION, POSITION
+from hazelake.functions import clock
 from hazelake.functions.health import ALERT_AQI, ALERT_RISK_SCORE, GEO_RISK_ZONE
 from hazelake.operators.enrichment import alerting, scored
+from hazelake.operators.series import along, index_series
 from hazelake.operators.versions import greatest_per_key
 from hazelake.sources.bronze import stream_readings
 from hazelake.sources.lake import Lake
@@ -80,8 +82,10 @@ def raise_silence_alarms(
 
 
 def _peaks(readings: DataFrame) -> DataFrame:
-    """One row per location and time, which bounds a location's rows by the calendar."""
-    return readings.groupBy(*LOCATION, "timestamp").agg(F.max("aqi").alias("aqi"))
+    """The greatest index per location and time, which bounds a location's rows by the calendar."""
+    series = index_series(readings, "max", clock.minute_of_hour("timestamp").alias("minute"))
+    seconds = F.col("hour") * clock.SECONDS_PER_HOUR + F.col("minute") * 60
+    return series.select(*LOCATION, F.timestamp_seconds(seconds).alias("timestamp"), "aqi")
 
 
 def next_notices(alerts: DataFrame, last: DataFrame, pause: timedelta = NOTICE_PAUSE) -> DataFrame:
@@ -106,9 +110,8 @@ def next_notices(alerts: DataFrame, last: DataFrame, pause: timedelta = NOTICE_P
             F.coalesce("last.notice_number", F.lit(0)).alias("sent_before"),
             F.posexplode(F.aggregate("alerts", none_sent, admit)).alias("index", "notice"),
         )
-        .select(
-            *LOCATION, (F.col("sent_before") + F.col("index") + 1).alias("notice_number"), "notice.*"
-        )
+        .withColumn("notice_number", F.col("sent_before") + F.col("index") + 1)
+        .select(*LOCATION, "notice_number", "notice.*")
     )
 
 
@@ -119,11 +122,11 @@ def next_zones(readings: DataFrame, last: DataFrame) -> DataFrame:
     Changes that are out cannot be taken back, so readings no newer than that time are ignored.
     """
     last = last.withColumnsRenamed({"timestamp": "last_seen", "to_zone": "last_zone"})
-    timeline = Window.partitionBy(*LOCATION).orderBy("timestamp")
+    timeline = along("timestamp")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     change_time = F.when(F.col("changed"), F.col("timestamp"))
     return (
-        _peaks(readings.where(F.isnotnull("aqi")))
+        _peaks(readings)
         .join(last, list(LOCATION), "left")
         .where(F.isnull("last_seen") | (F.col("timestamp") > F.col("last_seen")))
         .withColumn("to_zone", GEO_RISK_ZONE.classify("aqi"))
@@ -161,7 +164,8 @@ def _run_with_memory(
         with cached(advance(batch, last)) as steps:
             lake.table(events).put_batch(steps.where(is_event), batch_id)
             known = last.unionByName(steps.select(memory.columns))
-            editions.publish(greatest_per_key(known, LOCATION, ["timestamp", *remembered]), batch_id)
+            newest = greatest_per_key(known, LOCATION, ["timestamp", *remembered])
+            editions.publish(newest, batch_id)
 
     return for_each_batch(lake, stream, events, write)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from hazelake.session import TIMESTAMP_ENCODING, is_local
 from hazelake.sources import storage
 from hazelake.sources.lake import Lake
-from hazelake.sources.tables import Table, TableSpec
+from hazelake.sources.tables import FILE_OPTIONS, Table, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +25,12 @@ log = logging.getLogger(__name__)
 LATENESS = timedelta(minutes=10)
 CATCH_UP_LATENESS = timedelta(days=15)
 
+STREAM_SETTINGS = {
+    **TIMESTAMP_ENCODING,
+    # A task sends a location's spells of readings through the shuffle, rather than its readings.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+
 # State on executor disks, with only its changes uploaded after each batch.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -66,7 +72,7 @@ def append_stream(
         rows.select(spec.columns)
         .writeStream.format(lake.file_format)
         .partitionBy(*spec.partition_by)
-        .option("path", lake.table(spec).path)
+        .options(path=lake.table(spec).path, **FILE_OPTIONS)
     )
     return _run(lake, writer, spec, state_inputs)
 
@@ -127,7 +133,7 @@ def _run(
     lake: Lake, writer: DataStreamWriter, spec: TableSpec, state_inputs: Sequence[Table]
 ) -> StreamingQuery:
     writer.option("checkpointLocation", lake.progress_folder(spec)).trigger(availableNow=True)
-    settings = TIMESTAMP_ENCODING | state_settings(lake.spark, state_inputs)
+    settings = STREAM_SETTINGS | state_settings(lake.spark, state_inputs)
     if lake.root.startswith("file:"):
         settings |= LOCAL_DISK_PROGRESS
     with _starting, _unless_configured(lake.spark, settings):

@@ -48,7 +48,7 @@ RUNNING_MONTHS = TableSpec(
 
 
 def _upsert_changes(lake: Lake, aggregated: DataFrame, spec: TableSpec) -> StreamingQuery:
-    """Store the groups that each batch changes. They carry totals, so a replay counts nothing twice."""
+    """Store the groups that a batch changes. As they are totals, a replay counts nothing twice."""
     table = lake.table(spec)
     return for_each_batch(lake, aggregated, spec, lambda batch, _: table.upsert(batch))
 

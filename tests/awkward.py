@@ -64,7 +64,8 @@ RULES = [
 
 def write_awkward_tables(inputs: Inputs) -> Inputs:
     random = Random(7)
-    inputs.add(LOCATIONS, [*PLACES[:3], *PLACES[4:-1], place("Cedar", "Renamed"), place("New", "New")])
+    without_rows = [place("Cedar", "Renamed"), place("New", "New")]
+    inputs.add(LOCATIONS, [*PLACES[:3], *PLACES[4:-1], *without_rows])
     inputs.add(BAND_RULES, (dict(zip(BAND_RULES.columns, rule)) for rule in RULES))
     inputs.add(INGEST_RUNS, (_run(day) for day in [*DAYS[1:], date(2024, 4, 1)]))
     for where in PLACES:

@@ -98,7 +98,7 @@ class Inputs:
         return {str(file.relative_to(folder)) for file in folder.rglob("[!.]*.parquet")}
 
     def lose_last_commit(self, spec: TableSpec) -> None:
-        """Leave a stream as a crash does that comes after a batch's output but before its commit."""
+        """Leave a stream as a crash between a batch's output and its commit does."""
         commits = Path(self.folder, "progress", spec.name, "commits")
         last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
         (commits / str(last)).unlink()

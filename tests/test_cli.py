@@ -14,7 +14,7 @@ from tests.comparing import tuples
 
 @pytest.fixture(autouse=True)
 def use_test_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
 
 def test_parameters_become_typed_options():
@@ -26,7 +26,9 @@ def test_parameters_become_typed_options():
     assert arguments.holdout == date(2025, 5, 1)
 
 
-@pytest.mark.parametrize("words", ["reload_days lake --first 2024-01-01", "process lake --lateness 5"])
+@pytest.mark.parametrize(
+    "words", ["reload_days lake --first 2024-01-01", "process lake --lateness 5"]
+)
 def test_a_missing_option_or_unit_is_refused(words):
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["job", *words.split()])
@@ -51,7 +53,7 @@ def test_a_new_lake_is_updated_although_no_service_can_be_reached(spark, tmp_pat
     places.write_text('state,capital,latitude,longitude\nNorth,"Aster, ""Old""",1.5,2\n')
     cli.main(["job", "add_locations", folder, "--csv", str(places)])
     # No handler knows this scheme, so each request fails without a connection being tried.
-    cli.main(["job", "update", folder, "--air-url", "none://air", "--weather-url", "none://weather"])
+    cli.main(["job", "update", folder, "--air-url=none://air", "--weather-url=none://weather"])
     assert "environment_alert" in capsys.readouterr().out
     lake = cli.Lake(spark, folder)
     assert tuples(lake.table(LOCATIONS).read()) == [("North", 'Aster, "Old"', 1.5, 2.0)]

@@ -1,21 +1,35 @@
 """Every named query against the SQL statement that defines it."""
 
+from functools import partial
+
 import pytest
 
 from hazelake.queries import named_queries, sql_definition
-from tests.comparing import assert_same_rows, run_sql
+from hazelake.session import run_together
+from tests.comparing import assert_same_rows, run_sql, to_table
 
 QUERIES = named_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
+TABLES = ["small", "awkward", "empty"]
+
+
+@pytest.fixture(scope="module", params=DEFINED)
+def results(request, spark, small_dir, awkward_dir, empty_dir):
+    """For each set of tables, what a query and its statement return. The sets run side by side."""
+    query = QUERIES[request.param]
+
+    def both(data_dir):
+        return to_table(query(spark, data_dir)), run_sql(data_dir, sql_definition(query))
+
+    runs = [partial(both, data_dir) for data_dir in (small_dir, awkward_dir, empty_dir)]
+    return dict(zip(TABLES, run_together(spark, runs)))
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_returns_what_its_statement_defines(spark, request, name, tables):
-    data_dir, query = request.getfixturevalue(tables), QUERIES[name]
-    expected = run_sql(data_dir, sql_definition(query))
-    assert expected.num_rows or tables != "awkward_dir"
-    assert_same_rows(query(spark, data_dir), expected)
+@pytest.mark.parametrize("tables", TABLES)
+def test_query_returns_what_its_statement_defines(results, tables):
+    actual, expected = results[tables]
+    assert expected.num_rows or tables != "awkward"
+    assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

@@ -91,7 +91,8 @@ def test_every_location_and_run_lands_although_some_time_out(inputs, lake):
         ("weather", "Northland", 1, 0, 1, 1),
         ("weather", "Southland", 1, 1, 0, 0),
     ]
-    assert tuples(lake.table(QUARANTINE[AIR]).read(), "state", "reason") == [("Southland", "no_body")]
+    quarantined = lake.table(QUARANTINE[AIR]).read()
+    assert tuples(quarantined, "state", "reason") == [("Southland", "no_body")]
 
     bronze.ingest(lake, run_id=2)
     loaded = lake.table(BRONZE[AIR]).read()

@@ -105,7 +105,8 @@ def test_published_bands_at_their_edges(spark, bands, expected):
 
 
 def test_health_effect_texts_stay_as_published(spark):
-    texts = evaluate(spark, health.DISEASES.classify("x"), [100.0, 150.0, 200.0, 300.0, 301.0, None])
+    values = [100.0, 150.0, 200.0, 300.0, 301.0, None]
+    texts = evaluate(spark, health.DISEASES.classify("x"), values)
     assert texts.pop() == "No diseases"
     assert [(len(text), sha256(text.encode()).hexdigest()[:12]) for text in texts] == [
         (147, "09c2920b64ba"),
@@ -178,5 +179,5 @@ def test_most_frequent_agrees_with_the_deterministic_mode(spark):
 
 
 def test_map_cells_are_floored_below_zero_too(spark):
-    rows = spark.createDataFrame([(-0.01, -0.25), (0.24, 0.25)], "latitude double, longitude double")
+    rows = spark.createDataFrame([(-0.01, -0.25), (0.24, 0.25)], ["latitude", "longitude"])
     assert tuples(rows.select(*map_cell())) == [(-1, -1), (0, 1)]

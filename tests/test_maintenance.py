@@ -127,4 +127,5 @@ def test_the_stored_star_keeps_one_row_for_a_location_that_moved(inputs, lake):
     star.build_star(lake)
     tables = [lake.published(spec) for spec in (star.STAR_FACT, star.STAR_LOCATION, star.STAR_DATE)]
     assert tuples(tables[1], "latitude") == [(12,)]
-    assert tuples(star.weekend_report(*tables), "is_weekend", "fact_rows") == [(False, 1), (True, 1)]
+    report = star.weekend_report(*tables)
+    assert tuples(report, "is_weekend", "fact_rows") == [(False, 1), (True, 1)]

@@ -52,14 +52,17 @@ def test_filled_map_solves_its_equations(spark, data_dir):
 
 def test_tiles_too_small_for_one_sweep_still_arrive_at_the_solution(spark, inputs):
     random = Random(2)
-    sparse = [place("S", "C", row * 1.25, col * 1.25) for row in range(-2, 3) for col in range(-2, 3)]
+    degrees = [step * 1.25 for step in range(-2, 3)]
+    sparse = [place("S", "C", *position) for position in product(degrees, repeat=2)]
     inputs.readings(*(reading("2024-01-01T00:00", at, aqi=random.uniform(0, 400)) for at in sparse))
     filled = surface.fill_map(read_indexed(spark, inputs.folder), tile_side=12)
     assert_map_is_balanced(filled, inputs.folder)
 
 
 def assert_baselines_are_least_squares(spark, data_dir):
-    daily = select(data_dir, "SELECT state, capital, date, avg(aqi) AS aqi FROM indexed_air GROUP BY ALL")
+    daily = select(
+        data_dir, "SELECT state, capital, date, avg(aqi) AS aqi FROM indexed_air GROUP BY ALL"
+    )
     by_location = [daily.state, daily.capital]
     days = pd.get_dummies(daily.date).astype(float)
     centred = [table - table.groupby(by_location).transform("mean") for table in (days, daily.aqi)]
@@ -110,8 +113,8 @@ def test_weather_regression_minimises_the_penalised_error(spark, data_dir):
 
 
 def test_components_are_eigenvectors_of_the_correlation_matrix(spark, data_dir):
-    correlation = select(data_dir, f"SELECT {', '.join(POLLUTANTS)} FROM bronze_air").dropna().corr()
-    vectors, values, _ = np.linalg.svd(correlation)
+    complete = select(data_dir, f"SELECT {', '.join(POLLUTANTS)} FROM bronze_air").dropna()
+    vectors, values, _ = np.linalg.svd(complete.corr())
     found = factors.pollutant_components(spark, data_dir).toPandas()
     assert len(found) == 18
     for index in range(3):
@@ -173,7 +176,8 @@ def test_a_rare_but_extreme_rhythm_is_found_among_many_profiles(spark):
     generator = np.random.default_rng(8)
     shapes = generator.uniform(0.5, 1.5, (4, 24))
     shapes[3, 0] = 24
-    profiles = np.repeat(shapes, [3000, 1500, 500, 3], axis=0) + generator.normal(0, 0.05, (5003, 24))
+    noise = generator.normal(0, 0.05, (5003, 24))
+    profiles = np.repeat(shapes, [3000, 1500, 500, 3], axis=0) + noise
     found = cluster(spark, profiles)
     clustering_cost(found)
     assert sorted(found.cluster.value_counts()) == [3, 500, 1500, 3000]

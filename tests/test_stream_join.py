@@ -23,9 +23,9 @@ NEW_YEAR = at("2024-01-01")
 def delivery(random, newest_day):
     """Places with times, of readings and of weather, up to a day; many are late or repeated."""
     days = [NEW_YEAR + number * DAY for number in range(newest_day + 1)]
-    minutes = [0, 0, 1, 720, 1429, 1430, 1431]
+    times = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 720, 1429, 1430, 1431)]
     places = [HOME, HOME, HOME, AWAY]
-    readings = [(random.choice(places), day + timedelta(minutes=m)) for day in days for m in minutes]
+    readings = [(random.choice(places), day + time) for day in days for time in times]
     reports = [(random.choice(places), day) for day in days * 2 if random.random() < 0.6]
     return readings, [*reports, (AWAY, days[-1])]
 
