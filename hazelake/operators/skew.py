@@ -37,18 +37,18 @@ def heavy_groups(
 
 
 def salted(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], heavy: Mapping[int, int]
+    many: DataFrame, few: DataFrame, keys: Sequence[str], heavy: Mapping[int, int], lane: str
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides of a join with ``lane`` as a further key, which splits the ``heavy_groups``.
 
     A row of ``many`` takes one of its group's lanes, and a row of ``few`` is copied to them all.
-    Ordinary groups have one lane. Batch joins need none of this, as Spark splits them itself.
+    Ordinary groups have only lane 0.
     """
     group = group_hash(keys)
     shares = F.create_map(*map(F.lit, chain.from_iterable(heavy.items())))
     lanes = F.when(group.isin(*heavy), shares[group] * LANES_PER_SHARE).otherwise(1)
     return (
         # The seed is fixed, so a task that is run again deals its rows to the same lanes.
-        many.withColumn("lane", (F.rand(0) * lanes).cast("int")),
-        few.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+        many.withColumn(lane, (F.rand(0) * lanes).cast("int")),
+        few.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1))),
     )

@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR, AIR_COLUMNS, LOCATION, POSITION, WEATHER, WEATHER_COLUMNS
 from hazelake.functions import clock
-from hazelake.operators.skew import salted
+from hazelake.operators.skew import MIN_HEAVY_ROWS, group_hash, heavy_groups, salted
 from hazelake.operators.versions import latest_versions
 
 
@@ -16,6 +16,7 @@ def pair_with_weather(
     weather: DataFrame,
     closed: bool = True,
     busy: Mapping[int, int] | None = None,
+    min_heavy_rows: int = MIN_HEAVY_ROWS,
 ) -> DataFrame:
     """Pair each reading with every weather row of its location that began up to a day before it.
 
@@ -26,26 +27,33 @@ def pair_with_weather(
     Both sides are typed feeds. If both are streams, each needs a watermark on ``timestamp``.
     Each weather row is offered under the days it can serve, which makes the day part of the join
     key. A reading then meets only the weather of two days instead of its location's whole history.
-    ``busy`` names the ``heavy_groups`` among the locations, whose days are split further.
+
+    Spark splits a key with very many readings by itself, but only in a batch: for a stream, pass
+    the ``heavy_groups`` among the locations as ``busy``. It never splits the right side of a left
+    join, so stored weather is always checked for such groups.
     """
     day = clock.day_of("timestamp")
     days_served = F.array(day, F.date_add(day, 1)) if closed else F.array(day)
     timed = F.isnotnull("timestamp")
     left = readings.where(timed).withColumn("join_day", day)
     right = weather.where(timed).withColumn("join_day", F.explode(days_served))
-    keys = [*LOCATION, "join_day"]
+
+    keys, is_wanted = [*LOCATION, "join_day"], F.lit(True)
+    if not weather.isStreaming and (crowded := heavy_groups(weather, LOCATION, min_heavy_rows)):
+        left, right, is_wanted = _in_weather_lanes(left, right, crowded)
+        keys.append("weather_lane")
     if busy:
-        left, right = salted(left, right, LOCATION, busy)
-        keys.append("lane")
+        left, right = salted(left, right, LOCATION, busy, "reading_lane")
+        keys.append("reading_lane")
 
-    left, right = left.alias("reading"), right.alias("weather")
     taken, began = (F.col(f"{side}.timestamp").cast("long") for side in ("reading", "weather"))
     conditions = [
         *(F.col(f"reading.{key}") == F.col(f"weather.{key}") for key in keys),
         # A streaming join derives from this range when it can forget a row.
         taken.between(began, began + clock.SECONDS_PER_DAY),
     ]
-    return left.join(right, conditions, "left").select(
+    pairs = left.alias("reading").join(right.alias("weather"), conditions, "left")
+    return pairs.where(is_wanted).select(
         "reading.capital",
         "reading.state",
         *(f"weather.{name}" for name in ("date", "year", "month", "day")),
@@ -54,6 +62,26 @@ def pair_with_weather(
     )
 
 
+def _in_weather_lanes(
+    readings: DataFrame, weather: DataFrame, crowded: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Both sides with the weather of ``crowded`` locations dealt out, and the joined rows to keep.
+
+    A reading now visits every lane, and must come out unpaired only if none has weather for it.
+    So lane 0 gets a marker for each day that any lane serves, and it alone reports the unpaired.
+    """
+    markers = (
+        weather.where(group_hash(LOCATION).isin(*crowded))
+        .select(*LOCATION, "timestamp", "join_day", F.lit(0).alias("weather_lane"))
+        .distinct()
+    )
+    weather, readings = salted(weather, readings, LOCATION, crowded, "weather_lane")
+    # Copies take so little room that Spark would otherwise broadcast them.
+    weather = weather.unionByName(markers, allowMissingColumns=True).hint("merge")
+    is_unpaired = F.isnull("weather.timestamp") & (F.col("reading.weather_lane") == 0)
+    return readings, weather, F.isnotnull("weather.date") | is_unpaired
+
+
 def with_weather_of_day(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the latest weather of each row's location and ``date``, and whether it ``has_weather``.
 

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR, LOCATION, WEATHER
 from hazelake.operators.skew import LANES_PER_SHARE, heavy_groups, salted
+from hazelake.operators.weather_join import pair_with_weather
 from hazelake.plans.replay import PAIRED_READINGS
 from hazelake.plans.silver import type_feed
+from hazelake.sources.bronze import read_readings, read_weather
 from hazelake.streaming.join import append_paired
 from hazelake.streaming.runner import LATENESS
 from tests.building import AWAY, HOME, at, reading, weather
@@ -78,7 +80,18 @@ def test_lanes_split_a_heavy_key_and_leave_the_join_as_it_was(spark):
     heavy = heavy_groups(many, LOCATION, min_rows=200)
     assert list(heavy.values()) == [3]
 
-    left, right = salted(many, few, LOCATION, heavy)
+    left, right = salted(many, few, LOCATION, heavy, "lane")
     lanes = left.groupBy("state").agg(F.count_distinct("lane").alias("lanes")).where("lanes > 1")
     assert tuples(lanes) == [("-1", 3 * LANES_PER_SHARE)]
     assert_same_rows(left.join(right, [*LOCATION, "lane"]).select(many.columns), many)
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_weather_in_lanes_neither_loses_nor_invents_unpaired_readings(spark, inputs, closed):
+    times = [f"2024-01-0{day}T{hour}:00" for day in range(1, 7) for hour in ("00", "12")]
+    inputs.readings(*(reading(time, where) for time in times for where in (HOME, AWAY)))
+    inputs.weather(*(weather("2024-01-02", max_temp_c=copy % 7) for copy in range(300)))
+    inputs.weather(weather("2024-01-04"), weather("2024-01-04", AWAY), weather(None))
+    feeds = read_readings(spark, inputs.folder), read_weather(spark, inputs.folder)
+    plain = pair_with_weather(*feeds, closed)
+    assert_same_rows(pair_with_weather(*feeds, closed, min_heavy_rows=10), plain)
