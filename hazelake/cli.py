@@ -92,6 +92,7 @@ def _describe(
     command = add_parser(function.__name__, help=text.splitlines()[0], description=text)
     command.add_argument("folder", help="the lake's folder")
     command.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
+    command.add_argument("--log-level", default="ERROR", help="how much Spark logs")
     command.add_argument("--show", type=int, default=20, help="how many result rows to print")
     names = []
     for parameter in list(inspect.signature(function).parameters.values())[leading:]:
@@ -114,6 +115,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = {name: getattr(arguments, name) for name in arguments.parameters}
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session(arguments.master)
+    spark.sparkContext.setLogLevel(arguments.log_level)
 
     if arguments.kind == "job":
         lake = Lake(spark, arguments.folder, arguments.source, arguments.database)
@@ -124,6 +126,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     elif isinstance(result, DataFrame):
-        result.show(arguments.show)
+        result.show(arguments.show, truncate=40)
     elif isinstance(result, landing.Run):
         print(result.run_id)

@@ -12,6 +12,7 @@ from hazelake.feeds import AIR, FEEDS, WEATHER
 from hazelake.plans import bronze, landing
 from hazelake.sources import fetch
 from hazelake.sources.fetch import Service
+from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, LOCATIONS, QUARANTINE, RESPONSES
 from tests.building import AWAY, HOME, body, reading, response, weather
 from tests.comparing import tuples
@@ -147,3 +148,11 @@ def test_a_faulty_location_file_is_refused_whole(lake, tmp_path, line):
     with pytest.raises(ValueError, match="each place needs"):
         landing.add_locations(lake, str(file))
     assert lake.table(LOCATIONS).read().isEmpty()
+
+
+def test_a_run_that_the_source_has_loaded_is_not_loaded_again(spark, inputs):
+    inputs.add(LOCATIONS, [HOME]).readings(reading("2024-03-01T00:00", run_id=90))
+    inputs.responses(AIR, response(1, body(AIR, ["2024-03-01T00:00"]), run_id=90))
+    trial = Lake.trial(spark, inputs.folder)
+    bronze.ingest(trial, run_id=90)
+    assert trial.table(BRONZE[AIR]).read().count() == 1

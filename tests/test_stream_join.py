@@ -22,14 +22,14 @@ DAY = timedelta(days=1)
 NEW_YEAR = at("2024-01-01")
 
 
-def delivery(random, newest_day):
-    """Places with times, of readings and of weather, up to a day; many are late or repeated."""
-    days = [NEW_YEAR + number * DAY for number in range(newest_day + 1)]
+def delivery(random, air_days, weather_days):
+    """The places and times of so many days of each feed; many are late or repeated."""
+    days = [NEW_YEAR + number * DAY for number in range(max(air_days, weather_days))]
     times = [timedelta(minutes=minutes) for minutes in (0, 0, 1, 720, 1429, 1430, 1431)]
     places = [HOME, HOME, HOME, AWAY]
-    readings = [(random.choice(places), day + time) for day in days for time in times]
-    reports = [(random.choice(places), day) for day in days * 2 if random.random() < 0.6]
-    return readings, [*reports, (AWAY, days[-1])]
+    readings = [(random.choice(places), day + time) for day in days[:air_days] for time in times]
+    reported = [day for day in days[:weather_days] * 2 if random.random() < 0.6]
+    return readings, [(random.choice(places), day) for day in (*reported, days[weather_days - 1])]
 
 
 def expected_pairs(deliveries):
@@ -57,7 +57,8 @@ def run_join(inputs, lake, readings, reports, **options):
 @pytest.mark.parametrize("min_heavy_rows", [1, 10**6], ids=["in lanes", "plain"])
 def test_backlogs_nights_and_replays_all_follow_the_watermark(inputs, lake, min_heavy_rows):
     random = Random(min_heavy_rows)
-    deliveries = [delivery(random, newest_day) for newest_day in (5, 6, 12)]
+    # A history, a night, an outage of the weather feed, and the catch-up after it.
+    deliveries = [delivery(random, *days) for days in ((6, 6), (7, 7), (13, 8), (19, 19))]
     for number, feeds in enumerate(deliveries):
         run_join(inputs, lake, *feeds, min_heavy_rows=min_heavy_rows)
         if number == 0:
