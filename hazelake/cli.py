@@ -25,6 +25,7 @@ JOBS = (
     medallion.process,
     medallion.update,
     maintenance.reload_days,
+    maintenance.days_to_backfill,
     maintenance.backfill_environment,
     maintenance.upsert_responses,
     maintenance.refresh_location_months,
@@ -69,7 +70,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hazelake", description=__doc__)
     kinds = parser.add_subparsers(dest="kind", required=True)
 
-    kind = kinds.add_parser("job", help="change a lake")
+    kind = kinds.add_parser("job", help="build or maintain a lake")
     jobs = kind.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         command = _describe(jobs.add_parser, job, leading=1)
@@ -114,6 +115,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
     options = {name: getattr(arguments, name) for name in arguments.parameters}
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("hazelake").setLevel(logging.INFO)
     spark = build_session(arguments.master)
     spark.sparkContext.setLogLevel(arguments.log_level)
 

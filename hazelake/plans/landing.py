@@ -1,6 +1,7 @@
 """Landing: asking the remote services for every listed location and storing what they answer."""
 
 import json
+import logging
 from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
 from functools import partial
@@ -19,6 +20,8 @@ from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import INGEST_RUNS, LOCATIONS, RESPONSES
 from hazelake.sources.storage import cached
 
+log = logging.getLogger(__name__)
+
 # The runs of one Spark job are part of its plan, so a longer list is worked off in portions.
 RUNS_PER_JOB = 1000
 
@@ -59,6 +62,7 @@ def open_run(lake: Lake, first: date | None = None, last: date | None = None) ->
     runs = lake.table(INGEST_RUNS)
     run_id = (runs.read().agg(F.max("run_id")).first()[0] or 0) + 1
     runs.append(lake.spark.createDataFrame([(run_id, now, first, last)], INGEST_RUNS.schema))
+    log.info("run %d asks for the days from %s to %s", run_id, first, last)
     return Run(run_id, first, last)
 
 

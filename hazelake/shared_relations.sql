@@ -91,6 +91,40 @@ streamed_environment AS (
         OR (timestamp + INTERVAL 10 MINUTE < (SELECT max(timestamp) FROM valid_air)
             AND timestamp + INTERVAL 10 MINUTE < (SELECT max(timestamp) FROM valid_weather))
 ),
+first_run AS (
+    SELECT
+        (SELECT max(timestamp) FROM valid_air WHERE ingested_at < TIMESTAMP '2024-02-01') AS air,
+        (SELECT max(timestamp) FROM valid_weather WHERE ingested_at < TIMESTAMP '2024-02-01')
+            AS weather
+),
+first_watermark AS (
+    SELECT coalesce(
+        CASE WHEN air <= weather THEN air WHEN air > weather THEN weather END - INTERVAL 10 MINUTE,
+        TIMESTAMP '-infinity')
+    FROM first_run
+),
+kept_air AS (
+    SELECT * FROM valid_air
+    WHERE ingested_at < TIMESTAMP '2024-02-01' OR timestamp > (FROM first_watermark)
+),
+kept_weather AS (
+    SELECT * FROM valid_weather
+    WHERE ingested_at < TIMESTAMP '2024-02-01' OR timestamp > (FROM first_watermark)
+),
+restarted_environment AS (
+    SELECT
+        a.capital, a.state, w.date,
+        year(w.date)::INT AS year, month(w.date)::INT AS month, day(w.date)::INT AS day,
+        a.timestamp, a.latitude, a.longitude, aqi, co, no2, o3, pm10, pm25, so2,
+        max_temp_c, min_temp_c, precipitation_mm, wind_speed_kmph
+    FROM kept_air a
+    LEFT JOIN kept_weather w
+        ON a.state = w.state AND a.capital = w.capital
+        AND a.timestamp BETWEEN w.timestamp AND w.timestamp + INTERVAL 24 HOUR
+    WHERE w.date IS NOT NULL
+        OR (a.timestamp + INTERVAL 10 MINUTE < (SELECT max(timestamp) FROM kept_air)
+            AND a.timestamp + INTERVAL 10 MINUTE < (SELECT max(timestamp) FROM kept_weather))
+),
 all_responses AS (
     SELECT *, 'air' AS feed, 'hourly' AS section_name,
         ['european_aqi', 'pm2_5', 'pm10', 'carbon_monoxide', 'nitrogen_dioxide', 'sulphur_dioxide',

@@ -142,6 +142,7 @@ def _run(
         query.awaitTermination()
     finally:
         query.stop()
+    log.info("%s is up to date", spec.name)
     if dropped := late_rows(query):
         log.warning("%s: dropped %d rows that arrived behind the watermark", spec.name, dropped)
     return query

@@ -1,8 +1,11 @@
 """Column expressions: times, bands, scores, keys and aggregates."""
 
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from hashlib import sha256
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -43,6 +46,18 @@ def test_any_other_time_text_is_null(spark, feed, parse, year_zero):
     assert set(evaluate(spark, parse("x"), [*BAD_TIMES[feed], year_zero], "string")) == {None}
 
 
+def test_the_shortcut_for_full_hours_lets_no_other_shape_through(spark):
+    years = ("".join(year) + "-01-10" for year in product("02+- T:", repeat=4))
+    days = ("2024-" + "".join(rest) for rest in product("013- T:.", repeat=5))
+    texts = [f"{day}T05:00" for day in (*years, *days)]
+
+    def strictly(text):
+        with suppress(ValueError):
+            return at(text) if re.match(r"\d{4}-\d\d-\d\dT", text) else None
+
+    assert evaluate(spark, clock.parse_minute("x"), texts, "string") == list(map(strictly, texts))
+
+
 def test_calendar_arithmetic_is_utc_on_both_sides_of_the_epoch(spark):
     time = clock.parse_minute("x")
     texts = ["1969-12-31T23:45", "2024-01-01T00:10"]
