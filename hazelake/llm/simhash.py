@@ -7,9 +7,10 @@ segments of that chain must be equal, and they serve as a bucket's key. The budg
 chains then prune a bucket's pairs before all bits are compared. No link is missed.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count
 from operator import and_, or_
 
 import numpy as np
@@ -69,17 +70,18 @@ def near_links(
     those bits form a new ring that deals them into buckets with a longer key. That ends, at the
     latest, when too few bits are left for a bucket to be crowded.
     """
-    spark, segments = fingerprints.sparkSession, 2 * max_distance + 1
+    segments = 2 * max_distance + 1
     has_free_bits = F.bit_count(F.bitwise_not("key_bits")) >= segments
     is_crowded = (F.col("count") > bucket_limit) & has_free_bits
 
     waiting = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("equal_bits"))
     rings, links = [0], []
     while rings:
-        keyed = waiting.join(F.broadcast(_chain_table(spark, rings, segments)), "equal_bits")
+        chains = _chains_by_ring(rings, segments)[F.col("equal_bits").cast("string")]
+        keyed = waiting.select("fingerprint", F.inline(chains))
         keyed = keyed.withColumn("key", F.col("fingerprint").bitwiseAND(F.col("key_bits")))
         sizes = keyed.groupBy("chain", "key").count().where(F.col("count") > 1)
-        members = materialize(keyed.join(sizes, ["chain", "key"]).drop("equal_bits"))
+        members = materialize(keyed.join(sizes, ["chain", "key"]))
         links.append(_links_in_buckets(members.where(~is_crowded), max_distance, segments))
         waiting = members.where(is_crowded).select(
             "fingerprint", F.col("key_bits").alias("equal_bits")
@@ -98,13 +100,18 @@ def _chains(equal_bits: int, segments: int) -> Iterator[list[int]]:
         yield list(accumulate(ring[start:] + ring[:start], or_))
 
 
-def _chain_table(spark: SparkSession, rings: Sequence[int], segments: int) -> DataFrame:
-    chains = [(bits, masks) for bits in sorted(rings) for masks in _chains(bits, segments)]
-    rows = [
-        {"chain": number, "equal_bits": bits, "key_bits": bits | masks[:2][-1], "masks": masks}
-        for number, (bits, masks) in enumerate(chains)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+def _chains_by_ring(rings: Sequence[int], segments: int) -> Column:
+    """A constant map from the equal bits of each ring, as text, to its numbered chains."""
+    numbers = count()
+    table = {
+        bits: [
+            {"chain": next(numbers), "key_bits": bits | masks[:2][-1], "masks": masks}
+            for masks in _chains(bits, segments)
+        ]
+        for bits in rings
+    }
+    chain = "struct<chain: int, key_bits: long, masks: array<long>>"
+    return F.from_json(F.lit(json.dumps(table)), f"map<string, array<{chain}>>")
 
 
 def _links_in_buckets(members: DataFrame, max_distance: int, segments: int) -> DataFrame:
@@ -116,7 +123,9 @@ def _links_in_buckets(members: DataFrame, max_distance: int, segments: int) -> D
         differing = F.bit_count(difference.bitwiseAND(F.col("masks")[length - 1]))
         return differing <= length * max_distance // segments
 
-    is_viable = reduce(and_, map(is_within_budget, range(3, segments)), F.col("low") < F.col("high"))
+    is_viable = reduce(
+        and_, map(is_within_budget, range(3, segments)), F.col("low") < F.col("high")
+    )
     is_near = is_viable & (F.bit_count(difference) <= max_distance)
     return lows.join(highs, ["chain", "key"]).where(is_near).select("low", "high")
 
