@@ -15,7 +15,9 @@ from hazelake.sources.storage import scratch_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labels finds toxic. Without labels of both kinds, all rows stay."""
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity_model(docs, read_labels(spark, sf_dir)))
+    return toxicity.drop_toxic(
+        docs, toxicity.train_toxicity_model(docs, read_labels(spark, sf_dir))
+    )
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each piece of each row, with their checksum and their place in a sequence."""
+    """The token ids of each piece of each row, with their checksum and place in a sequence."""
     return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 

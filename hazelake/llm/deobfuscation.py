@@ -130,7 +130,7 @@ def readings(character: str, times: int, ends_word: bool) -> Iterator[tuple[str,
 
 
 def lattice(word: str) -> Iterator[list[tuple[str, float]]]:
-    """The ``readings`` of each run of a word. Signs after its last letter or digit may just end it."""
+    """The ``readings`` of each run of a word. Signs after its last letter may just end it."""
     stem = _FINAL_LETTER.match(word)
     place = 0
     for character, run in groupby(word):

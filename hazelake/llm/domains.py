@@ -64,7 +64,7 @@ class DomainClassifier:
         return _softmax(pair_features(texts) @ self.weights + self.bias)
 
     def posterior(self, text: Column | str) -> Column:
-        """The array of a text's probabilities, in the order of ``domains``; null counts as empty."""
+        """A text's probabilities, in the order of ``domains``; null counts as empty."""
 
         def predicted(texts: pa.Array) -> pa.Array:
             return to_lists(self.predict(texts))

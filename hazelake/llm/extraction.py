@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.llm import wrappers
+from hazelake.llm.articles import main_text
 from hazelake.llm.corpus import BROADCAST_BYTES, lookup_table, read_pages
-from hazelake.llm.markup import PROSE_TAGS
 from hazelake.llm.text import or_empty
 from hazelake.llm.urls import url_host
-from hazelake.llm.wrappers import GROUP, TEXT, Node
+from hazelake.llm.wrappers import Node
 
 # A host's pages are aligned in up to this many lanes at once, and then the lanes with each other.
 LANES = 4096
@@ -28,13 +28,6 @@ LANES = 4096
 # A wrapper forgets its rarest parts beyond this size. A page that has them supplies them itself.
 MAX_WRAPPER_NODES = 1000
 
-# A text belongs to the template once it was the same on this many pages.
-TEMPLATE_PAGES = 3
-
-# How much the text of the template, and that in an article or main element, count as plain text.
-TEMPLATE_WEIGHT = 0.05
-SEMANTIC_WEIGHT = 4
-
 _PARTIALS = pa.schema(
     {"host": pa.string(), "lane": pa.int64(), "shape": pa.int64(), "wrapper": pa.string()}
 )
@@ -96,90 +89,6 @@ def _align_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _partials((*key, 0, wrapper_of(lane)) for key, lane in lanes)
 
 
-def main_text(html: str, wrapper: Node | None = None) -> str:
-    """A page's blocks of main text, joined by spaces. Without a wrapper, the page is its own."""
-    page, texts = wrappers.of_page(html)
-    path = _path_to_core(wrappers.generalise(wrapper or page, page))
-    region = _region(path)
-    is_marked = any(node.tag == "article" for node in path)
-    # Where the article itself never changes, the host's pages are copies of one another.
-    has_template = 2 * _template_chars(region) < region.chars
-
-    def blocks(node: Node) -> Iterator[int]:
-        yield from node.blocks
-        is_frame = not is_marked and any(node is step for step in path[:-1])
-        for child in node.children:
-            if child.tag == "h1" and not child.is_furniture:
-                yield from _all_blocks(child)
-            elif any(child is step for step in path) or not (
-                (is_frame and not _is_prose(child))
-                or (has_template and _is_template(child))
-                or _is_link_list(child)
-                or (_is_record(child) and any(node is step for step in path[:-1]))
-            ):
-                yield from blocks(child)
-
-    return " ".join(texts[block] for block in sorted(blocks(region)))
-
-
-def _path_to_core(node: Node) -> list[Node]:
-    """The containers that each hold over half the weight of the one before, from the root down."""
-    path = [node]
-    while weights := [(_weight(child), child) for child in path[-1].children if child.is_on_page]:
-        most, heaviest = max(weights, key=itemgetter(0))
-        if _is_prose(heaviest) or 2 * most <= sum(weight for weight, _ in weights):
-            break
-        path.append(heaviest)
-    return path
-
-
-def _region(path: list[Node]) -> Node:
-    """The innermost article on the path, or else the holder of the headline, or else the core."""
-    articles = [node for node in path if node.tag == "article"]
-    titled = [node for node in path if any(child.tag == "h1" for child in node.children)]
-    return (articles or titled or path)[-1]
-
-
-def _weight(node: Node) -> float:
-    """The changing plain text that a page has here. Of records such as comments, one counts."""
-    if node.tag == TEXT:
-        plain = (node.chars - node.link_chars) / node.pages
-        return plain * (TEMPLATE_WEIGHT if _is_template(node) else 1)
-    weight = sum(_weight(child) * child.pages for child in node.children)
-    weight /= node.matches if _is_record(node) else node.pages
-    return (weight + 1) * SEMANTIC_WEIGHT if node.tag in ("article", "main") else weight
-
-
-def _is_prose(node: Node) -> bool:
-    if node.tag == GROUP:
-        return all(_is_prose(member) or member.is_furniture for member in node.children)
-    is_paragraph = node.repeated and all(child.tag == TEXT for child in node.children)
-    return node.tag == TEXT or node.tag in PROSE_TAGS or is_paragraph
-
-
-def _is_record(node: Node) -> bool:
-    return node.repeated and node.tag in ("div", "article") and len(node.children) > 1
-
-
-def _is_link_list(node: Node) -> bool:
-    return node.tag not in (TEXT, GROUP, "p") and 2 * node.link_chars > node.chars
-
-
-def _is_template(node: Node) -> bool:
-    # The page at hand is counted twice: once in its host's wrapper, and once on its own.
-    return node.digest is not None and node.pages > TEMPLATE_PAGES
-
-
-def _template_chars(node: Node) -> int:
-    return node.chars if _is_template(node) else sum(map(_template_chars, node.children))
-
-
-def _all_blocks(node: Node) -> Iterator[int]:
-    yield from node.blocks
-    for child in node.children:
-        yield from _all_blocks(child)
-
-
 def extract_main_text(
     pages: DataFrame, host_wrappers: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

@@ -115,7 +115,7 @@ def tokens(html: str) -> Iterator[Start | Block | None]:
 
 def _decoded(text: str) -> str:
     if "&#" in text:
-        text = _LEADING_ZEROS.sub("&#", _OVERLONG_REFERENCE.sub("�", text))
+        text = _LEADING_ZEROS.sub("&#", _OVERLONG_REFERENCE.sub("\ufffd", text))
     return unescape(text)
 
 

@@ -167,8 +167,8 @@ def fit_mixture(
 
     ``tokens`` counts a row's tokens, by default its words; null counts as 0. A domain without a
     target has weight 0, and the weight of one that the classifier does not know goes to the others.
-    A null text is empty: it has a rate but no tokens. Repeated rows all count, and fare alike, as do
-    rows with equal ids, null included, and texts. No other column is read.
+    A null text is empty: it has a rate but no tokens. Repeated rows all count, and those with
+    the same id, null included, and text fare alike. No other column is read.
     """
     if any(weight < 0 for weight in targets.values()) or size < 0 or max_rate <= 0:
         raise ValueError("weights and size must not be negative, and max_rate must be positive")

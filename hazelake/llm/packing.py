@@ -54,7 +54,9 @@ def cut_into_pieces(
 
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids binary")
+    return texts.mapInArrow(
+        cut, f"doc_id {id_type}, piece int, start long, length long, ids binary"
+    )
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -77,7 +79,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 
 class _Stock:
-    """The unpacked items by length. Two bit sets of those lengths, one mirrored, answer searches."""
+    """The unpacked items by length. Two bit sets of the lengths, one mirrored, find them."""
 
     def __init__(self, lengths: Sequence[int], capacity: int) -> None:
         self._lengths, self._capacity = lengths, capacity
@@ -196,7 +198,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id``, its ``ids`` without padding, and the ``doc_ids`` and ``lengths`` in it."""
+    """Per ``sequence_id``, its unpadded ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (

@@ -17,7 +17,7 @@ _GROWTH = (1 + RELATIVE_ERROR) / (1 - RELATIVE_ERROR)
 
 
 def sketch(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Per group, the ``count`` of each ``bucket``. Zeros fill the null bucket; nulls are ignored."""
+    """Per group, the ``count`` of each ``bucket``. Zeros fill the null bucket, nulls none."""
     bucket = F.ceil(F.log(value) / log(_GROWTH)).alias("bucket")
     return rows.where(value.isNotNull()).groupBy(*keys, bucket).count()
 

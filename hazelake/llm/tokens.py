@@ -41,7 +41,7 @@ class Vocabulary:
 
 
 def _never_merges_words(settings: dict) -> bool:
-    """Whether the tokenizer itself starts afresh at all ``_word_starts``, as byte-level BPE does."""
+    """Whether the tokenizer starts afresh at all ``_word_starts``, as byte-level BPE does."""
     splitter = settings["pre_tokenizer"] or {}
     return (
         settings["normalizer"] is None
@@ -59,7 +59,7 @@ def _never_merges_words(settings: dict) -> bool:
 
 
 def _word_starts(utf8: np.ndarray) -> np.ndarray:
-    """Marks where white space follows anything else, or a stop follows a letter; one past the end."""
+    """Per byte and the end: whether a blank follows a non-blank there, or a stop a letter."""
     is_letter = ((utf8 | 0x20) >= ord("a")) & ((utf8 | 0x20) <= ord("z"))
     is_solid = (utf8 > 0x20) & (utf8 < 0x7F)
     # No character from U+00C0 to U+07FF, whose first of two bytes is in this range, is white space.

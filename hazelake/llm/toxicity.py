@@ -124,7 +124,9 @@ def train_toxicity_model(
         return ToxicityModel(characters, (), np.zeros(0), 0.0, 0.0)
     weights, length_weight, bias = _fit(_count_cues(examples, cues).toArrow(), len(cues))
     used = np.flatnonzero(weights)
-    return ToxicityModel(characters, tuple(cues[at] for at in used), weights[used], length_weight, bias)
+    return ToxicityModel(
+        characters, tuple(cues[at] for at in used), weights[used], length_weight, bias
+    )
 
 
 def _propose_cues(examples: DataFrame, max_cues: int) -> list[str]:
@@ -167,11 +169,15 @@ def _count_cues(examples: DataFrame, cues: Sequence[str]) -> DataFrame:
             yield (
                 batch.select(["label", "n_words"])
                 .append_column("cues", pa.array([list(found) for found in counts], integers))
-                .append_column("counts", pa.array([[*found.values()] for found in counts], integers))
+                .append_column(
+                    "counts", pa.array([[*found.values()] for found in counts], integers)
+                )
             )
 
     measured = examples.withColumn("n_words", F.regexp_count("text", F.lit(" ")) + 1)
-    return measured.mapInArrow(counted, "label boolean, n_words int, cues array<int>, counts array<int>")
+    return measured.mapInArrow(
+        counted, "label boolean, n_words int, cues array<int>, counts array<int>"
+    )
 
 
 def _fit(examples: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
@@ -226,7 +232,9 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below the threshold, unchanged and without a shuffle."""
     return documents.where(model.score("text") < threshold)
 

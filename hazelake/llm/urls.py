@@ -27,7 +27,7 @@ SITE_RULES = {
     "org/fr/": "allow",
 }
 
-# Words in the names of gambling, adult, pill, spam and advertising hosts, and paths without content.
+# Words that name gambling, adult, pill, spam and advertising hosts, and paths without content.
 BLOCKED_HOST_WORDS = """
     bets betting casino gambling poker adult porn xxx pills viagra spam ads adserver
 """.split()
@@ -89,7 +89,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Each distinct rule with its regular ``expression`` and the ``token`` that fewest URLs have."""
+    """Each distinct rule with its regular ``expression`` and its ``token`` in the fewest URLs."""
     fields = ("rule", "verdict", "priority")
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return lookup_table(

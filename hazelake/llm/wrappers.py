@@ -88,7 +88,8 @@ def _condensed(node: Node, frame_chars: float) -> Node:
     if node.is_furniture and not (node.chars - node.link_chars > frame_chars and _has_title(node)):
         return Node(*node.label, is_on_page=True)
     children = _folded([_condensed(child, frame_chars) for child in node.children])
-    return _with_children(node, children, is_furniture=False, is_on_page=True)
+    element = _element(markup.Start(node.tag, node.names, False), children) if children else node
+    return _with_children(element, children, is_on_page=True)
 
 
 def _has_title(node: Node) -> bool:
@@ -96,7 +97,7 @@ def _has_title(node: Node) -> bool:
 
 
 def generalise(one: Node, other: Node, same_pages: bool = False) -> Node:
-    """The wrapper that fits whatever either does. ``same_pages`` is for two turns of a repetition."""
+    """The wrapper that fits whatever either does. Turns of a repetition have ``same_pages``."""
     if one.any_order or other.any_order:
         children = _by_tag([*_by_tag(one.children), *_by_tag(other.children)], same_pages)
     elif _labels(one.children) == _labels(other.children):
@@ -143,7 +144,9 @@ def _in_one(nodes: Sequence[Node], same_pages: bool) -> Node:
     half = len(nodes) // 2
     if not half:
         return nodes[0]
-    return generalise(_in_one(nodes[:half], same_pages), _in_one(nodes[half:], same_pages), same_pages)
+    return generalise(
+        _in_one(nodes[:half], same_pages), _in_one(nodes[half:], same_pages), same_pages
+    )
 
 
 def _overlap(one: Node, other: Node) -> float:
