@@ -1,7 +1,7 @@
 """Arithmetic on arrays of doubles."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from hazelake.functions import ColumnOrName
 from hazelake.functions.aggregates import named
 
+_SCAN_CHUNK = 64
+
 
 def vector_literal(values: Iterable[float]) -> Column:
     """A constant array. It reaches the JVM as one text, where ``lit`` takes a call per element."""
@@ -41,3 +43,29 @@ def array_moments(values: ColumnOrName) -> Column:
 def squared_distance(one: ColumnOrName, other: ColumnOrName) -> Column:
     """The squared Euclidean distance of two arrays of equal length."""
     return array_sum(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)))
+
+
+def scan(items: ColumnOrName, step: Callable[[Column, Column], Column], result_type: str) -> Column:
+    """The results of ``step(last result, item)`` along an array, leaving out those that are null.
+
+    The first step gets null as the last result. Appending copies an array, so the results gather
+    in short chunks.
+    """
+    chunk = F.array().cast(f"array<{result_type}>")
+
+    def state(done: Column, recent: Column) -> Column:
+        return F.struct(done.alias("done"), recent.alias("recent"))
+
+    def advance(so_far: Column, item: Column) -> Column:
+        done, recent = so_far["done"], so_far["recent"]
+        new = F.array_compact(F.array(step(F.try_element_at(recent, F.lit(-1)), item)))
+        moved = F.concat(done, F.array(F.slice(recent, 1, _SCAN_CHUNK)))
+        emptied = state(moved, F.concat(F.slice(recent, -1, 1), new))
+        return F.when(F.size(recent) > _SCAN_CHUNK, emptied).otherwise(
+            state(done, F.concat(recent, new))
+        )
+
+    def joined(so_far: Column) -> Column:
+        return F.concat(F.flatten(so_far["done"]), so_far["recent"])
+
+    return F.aggregate(items, state(F.array(chunk), chunk), advance, joined)

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.feeds import LOCATION
-from hazelake.functions.vectors import array_mean, vector_literal
+from hazelake.functions.vectors import array_mean, scan, vector_literal
 from hazelake.models.solver import conjugate_gradient
 from hazelake.operators.series import daily_means
 from hazelake.sources.bronze import read_indexed
@@ -43,8 +43,10 @@ def fit_baselines(indexed: DataFrame) -> DataFrame:
         .collect()
     )
     days, locations, excess, size = np.array(per_day, dtype=float).reshape(-1, 4).T
-    calendar = vector_literal(days).cast("array<int>")
-    slots = F.transform("days.date", lambda day: F.array_position(calendar, F.unix_date(day)) - 1)
+    # A table by day since the first, of at most the calendar's size, finds a day's slot at once.
+    first = int(days[0]) if len(days) else 0
+    calendar = vector_literal(np.searchsorted(days, np.arange(first, days.max(initial=first) + 1)))
+    slots = F.transform("days.date", lambda day: calendar[F.unix_date(day) - first].cast("int"))
     histories = histories.withColumn("slots", slots)
 
     def mean_effect(effects: np.ndarray) -> Column:
@@ -80,23 +82,18 @@ def smooth_daily_index(
     This is Holt's linear smoothing over the whole history. Missing days are skipped, not filled.
     """
 
-    def extend(series: Column, day: Column) -> Column:
-        last = F.try_element_at(series, F.lit(-1))
+    def smoothed(last: Column, day: Column) -> Column:
         level = level_weight * day.aqi + (1 - level_weight) * (last.level + last.trend)
         trend = trend_weight * (level - last.level) + (1 - trend_weight) * last.trend
-        return F.array_append(
-            series,
-            F.struct(
-                day.date.alias("date"),
-                day.aqi.alias("avg_aqi"),
-                F.coalesce(level, day.aqi).alias("level"),
-                F.coalesce(trend, F.lit(0.0)).alias("trend"),
-            ),
+        return F.struct(
+            day.date.alias("date"),
+            day.aqi.alias("avg_aqi"),
+            F.coalesce(level, day.aqi).alias("level"),
+            F.coalesce(trend, F.lit(0.0)).alias("trend"),
         )
 
     step = "struct<date: date, avg_aqi: double, level: double, trend: double>"
-    start = F.array().cast(f"array<{step}>")
-    return _histories(indexed).select(*LOCATION, F.inline(F.aggregate("days", start, extend)))
+    return _histories(indexed).select(*LOCATION, F.inline(scan("days", smoothed, step)))
 
 
 def location_baselines(spark: SparkSession, data_dir: str) -> DataFrame:

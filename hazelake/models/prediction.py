@@ -1,10 +1,11 @@
 """Models that learn from the earlier days and score the later ones.
 
 A forecast's features come from the days before the one that it is for, and nothing dated from
-``holdout`` on enters the training. With too little to learn from, each model falls back on a plain
-rule rather than failing, so that a new lake gets usable output from its first days.
+``holdout`` on enters the training. A model is fitted whenever a fit is defined, on however few
+examples. Otherwise it warns and falls back on a plain rule, so that a new lake gets usable output.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -21,8 +22,9 @@ from hazelake.operators.series import along, daily_means
 from hazelake.sources.bronze import read_indexed, read_readings, read_weather
 from hazelake.sources.storage import cached, materialize
 
+log = logging.getLogger(__name__)
+
 DEFAULT_HOLDOUT = date(2024, 2, 15)
-MIN_EXAMPLES = 30
 EVENING_HOUR = 18
 WET_DAY_MM = 1
 
@@ -83,7 +85,8 @@ def _least_squares(
     rows: DataFrame, label: str, features: Sequence[Column], fallback: Column
 ) -> Column:
     examples = _examples(rows, F.col(label), features)
-    if len(examples.select("label").take(MIN_EXAMPLES)) < MIN_EXAMPLES:
+    if examples.isEmpty():
+        log.warning("no examples of %s to learn from: a plain rule stands in", label)
         return fallback
     return _fit(examples, features, "gaussian")
 
@@ -118,9 +121,10 @@ def forecast_alerts(days: DataFrame, holdout: date = DEFAULT_HOLDOUT) -> DataFra
     features = [*(F.log1p(F.greatest(name, F.lit(0.0))) for name in levels), F.col("extra_wind")]
     with cached(_examples(days.where(F.col("date") < holdout), alerted, features)) as examples:
         count, alerts = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-        if count >= MIN_EXAMPLES and 0 < alerts < count:
+        if 0 < alerts < count:
             probability = 1 / (1 + F.exp(-_fit(examples, features, "binomial")))
         else:
+            log.warning("the examples lack alerts or calm days: their smoothed share stands in")
             probability = F.lit((alerts + 1) / (count + 2))
     return days.where(F.col("date") >= holdout).select(
         *LOCATION,

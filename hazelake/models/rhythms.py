@@ -1,5 +1,7 @@
 """Grouping locations by the shape of their daily pollution rhythm."""
 
+import json
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,9 @@ HOURS = clock.HOURS_PER_DAY
 # Centres count as settled once none moves further than this.
 SETTLED = 1e-3
 
-SEED_SAMPLE = 400
-SEED_TRIES = 40
+# This many starts are carried through the first passes together, and then only the best goes on.
+STARTS = 16
+TRIAL_PASSES = 4
 
 
 def hourly_profiles(readings: DataFrame) -> DataFrame:
@@ -43,14 +46,16 @@ def hourly_profiles(readings: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS, seed: int = 0) -> DataFrame:
     """Add each profile's k-means ``cluster`` and its ``distance`` from that cluster's mean.
 
-    K-means depends on where it starts, and trying many starts on all profiles would take many
-    passes each. So the starts are tried on a sample of bounded size, and only the best is refined
-    on all profiles, a pass at a time, until it settles.
+    K-means depends on where it starts, and trying one start after another would take many
+    passes each. So all starts share their passes over the profiles, and only the best is refined,
+    a pass at a time, until it settles.
     """
     profiles = materialize(profiles)
     centres, mean = _starting_centres(profiles, clusters, seed), _of_each_hour("avg").alias("mean")
     while True:
-        assigned = profiles.withColumn("nearest", _nearest(centres)).select("*", "nearest.*")
+        assigned = profiles.withColumn("nearest", _nearest(_literal(centres))).select(
+            "*", "nearest.*"
+        )
         farthest = F.max(F.struct("squared", "profile")).alias("farthest")
         groups = sorted(assigned.groupBy("cluster").agg(mean, farthest).collect())
         means = np.array([group.mean for group in groups]).reshape(-1, HOURS)
@@ -76,62 +81,42 @@ def _of_each_hour(statistic: str) -> Column:
     return F.array(*(F.expr(f"{statistic}(profile[{hour}])") for hour in range(HOURS)))
 
 
-def _nearest(centres: np.ndarray) -> Column:
+def _nearest(centres: Column) -> Column:
     def ranked(centre: Column, index: Column) -> Column:
         squared = squared_distance("profile", centre)
         return F.struct(squared.alias("squared"), index.alias("cluster"))
 
-    return F.array_min(F.transform(_literal(centres), ranked))
-
-
-def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """The best of many k-means runs on a lightweight coreset (Bachem, Lucic and Krause, 2018).
-
-    Half of a profile's chance to be drawn goes by its distance from the overall mean, so that rare
-    but extreme rhythms are not missed. A drawn profile weighs the reciprocal of its chance.
-    """
-    overall = profiles.agg(F.count("*"), _of_each_hour("avg"), _of_each_hour("var_pop"))
-    count, mean, variances = overall.first()
-    if not count or not sum(variances):
-        return np.ones((1, HOURS))
-    unusual = squared_distance("profile", vector_literal(mean)) / sum(variances)
-    chance = F.least((1 + unusual) * (SEED_SAMPLE / 2 / count), F.lit(1.0))
-    sample = (
-        profiles.withColumn("chance", chance)
-        .withColumn("draw", hash_uniform(F.lit(seed), *LOCATION) / F.col("chance"))
-        .where(F.col("draw") < 1)
-        .orderBy("draw")
-        .limit(2 * SEED_SAMPLE)
-        .collect()
-    )
-    points = np.array([row.profile for row in sample])
-    weights = np.array([1 / row.chance for row in sample])
-    generator = np.random.default_rng(seed)
-    tries = (_weighted_k_means(points, weights, clusters, generator) for _ in range(SEED_TRIES))
-    return min(tries, key=lambda result: result[0])[1]
-
+    return F.array_min(F.transform(centres, ranked))
 
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, clusters: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one k-means run from a k-means++ start."""
 
-    def squared(centres: list[np.ndarray]) -> np.ndarray:
-        return ((points[:, None, :] - np.array(centres)) ** 2).sum(axis=2)
+def _under_each_start(profiles: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Per profile and ``start``, the nearest ``cluster`` and the ``squared`` distance."""
+    centres = F.from_json(F.lit(json.dumps(starts.tolist())), "array<array<array<double>>>")
+    nearest = F.posexplode(F.transform(centres, _nearest)).alias("start", "nearest")
+    return profiles.select("*", nearest).select("*", "nearest.*")
 
-    centres, pull = [], weights
-    while len(centres) < clusters and pull.any():
-        centres.append(generator.choice(points, p=pull / pull.sum()))
-        pull = weights * squared(centres).min(axis=1)
 
-    cost = np.inf
-    while True:
-        distances = squared(centres)
-        previous, cost = cost, weights @ distances.min(axis=1)
-        if cost >= previous:
-            return cost, np.array(centres)
-        nearest = distances.argmin(axis=1)
-        centres = [np.average(points, 0, weights * (nearest == one)) for one in np.unique(nearest)]
+def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts after a few passes, all of them over all profiles."""
+    starts = np.empty((STARTS, 0, HOURS))
+    for drawn in range(clusters):
+        # The greatest of these is a draw with chances in proportion to the squared distances.
+        luck = -F.log(hash_uniform(F.lit(seed), F.lit(drawn), "start", *LOCATION))
+        pull = F.coalesce("squared", F.lit(1.0)) / luck
+        draws = _under_each_start(profiles, starts).groupBy("start").agg(F.max_by("profile", pull))
+        if not (centres := [[centre] for _, centre in sorted(draws.collect())]):
+            return np.ones((1, HOURS))
+        starts = np.concatenate([starts, centres], axis=1)
+
+    for _ in range(TRIAL_PASSES):
+        groups = _under_each_start(profiles, starts).groupBy("start", "cluster")
+        costs = np.zeros(STARTS)
+        for start, cluster, mean, cost in groups.agg(
+            _of_each_hour("avg"), F.sum("squared")
+        ).collect():
+            starts[start, cluster] = mean
+            costs[start] += cost
+    return starts[costs.argmin()]
 
 
 def daily_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """Classification by threshold rules that users keep in a table."""
 
-import json
-from collections import defaultdict
-
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR
@@ -11,78 +8,36 @@ from hazelake.sources.bronze import read_bronze
 from hazelake.sources.lake import read_input
 from hazelake.sources.schemas import BAND_RULES
 
-# Up to this many bands are fetched and written into the plan, where each reading is led straight
-# to its own. The JVM would not compile the code for many more, so these are joined instead.
-MAX_INLINED_BANDS = 100
-
-_BAND = ("scheme", "measure", "label")
-
 
-def disjoint_bands(rules: DataFrame) -> DataFrame:
-    """Turn rules, of which the first match wins, into bands of which exactly one holds a value.
-
-    A rule takes what lies between the highest bound of the rules before it (``low``) and its own
-    (``high``). A bound is a value and whether the rule includes it. Each scheme and measure gets
-    a last band without a label, for the values that no rule matches and for nulls.
-    """
-    rules = rules.where(F.col("measure").isin(*AIR.measures))
-    rest = rules.select("scheme", "measure").distinct()
-    high = F.struct(
-        F.coalesce("upper_bound", F.lit(float("inf"))).alias("value"),
-        F.coalesce("inclusive", F.lit(True)).alias("included"),
-    )
-    nothing = F.struct(F.lit(float("-inf")).alias("value"), F.lit(False).alias("included"))
-    in_order = Window.partitionBy("scheme", "measure").orderBy(F.asc_nulls_last("rule_id"))
-    taken = F.max(high).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return rules.unionByName(rest, allowMissingColumns=True).select(
-        *_BAND,
-        F.coalesce(taken, nothing).alias("low"),
-        high.alias("high"),
-        F.isnull("rule_id").alias("takes_nulls"),
+def rule_ladders(rules: DataFrame) -> DataFrame:
+    """Per scheme and measure, the ``ladder`` of its rules in the order in which they are tried."""
+    rule = F.struct("rule_id", "upper_bound", "inclusive", "label")
+    return rules.groupBy("scheme", "measure").agg(
+        F.sort_array(F.collect_list(rule)).alias("ladder")
     )
 
 
-def count_by_rules(
-    readings: DataFrame, rules: DataFrame, max_inlined_bands: int = MAX_INLINED_BANDS
-) -> DataFrame:
-    """Count the readings per capital, scheme, measure and label of the first matching rule."""
-    bands = disjoint_bands(rules)
-    few = bands.limit(max_inlined_bands + 1).collect()
-    if 0 < len(few) <= max_inlined_bands:
-        counts = _count_inlined(readings, few)
-    else:
-        counts = _count_by_join(readings, bands)
-    totals = counts.groupBy("capital", *_BAND).agg(F.sum("count").alias("readings"))
-    return totals.where(F.col("readings") > 0)
+def count_by_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Count the readings per capital, scheme, measure and label of the first matching rule.
 
+    A null value, or one that no rule matches, has no label. Each value meets one ladder for each
+    scheme of its measure, however many rules there are.
+    """
+    value = F.col("value")
 
-def _count_inlined(readings: DataFrame, bands: list[Row]) -> DataFrame:
-    """Count by the numbers of the bands. Only known measures and numbers go into the SQL text."""
-    ladders = defaultdict(list)
-    bands = sorted(bands, key=lambda band: (band.takes_nulls, band.low, band.high))
-    for number, band in enumerate(bands):
-        fits = f"{band.measure} {'<=' if band.high.included else '<'} double('{band.high.value}')"
-        step = f"ELSE {number}" if band.takes_nulls else f"WHEN {fits} THEN {number}"
-        ladders[band.scheme, band.measure].append(step)
+    def matches(rule: Column) -> Column:
+        bound = rule["upper_bound"]
+        return value.isNotNull() & (
+            bound.isNull() | (value < bound) | ((value == bound) & rule["inclusive"])
+        )
 
-    cases = F.array(*(F.expr(f"CASE {' '.join(steps)} END") for steps in ladders.values()))
-    described = json.dumps([[band[name] for name in _BAND] for band in bands])
-    texts = F.from_json(F.lit(described), "array<array<string>>")[F.col("band")]
+    label = F.get(F.filter("ladder", matches), 0)["label"].alias("label")
     return (
-        readings.select("capital", F.explode(cases).alias("band"))
-        .groupBy("band", "capital")
-        .count()
-        .withColumns({name: texts[part] for part, name in enumerate(_BAND)})
-    )
-
-
-def _count_by_join(readings: DataFrame, bands: DataFrame) -> DataFrame:
-    values = readings.unpivot("capital", list(AIR.measures), "measure", "value")
-    point = F.struct("value", F.lit(True).alias("included"))
-    holds = F.when(F.isnull("value"), F.col("takes_nulls")).otherwise(
-        (point > F.col("low")) & (point <= F.col("high"))
+        readings.unpivot("capital", list(AIR.measures), "measure", "value")
+        .join(rule_ladders(rules), "measure")
+        .groupBy("capital", "scheme", "measure", label)
+        .agg(F.count("*").alias("readings"))
     )
-    return values.groupBy(*values.columns).count().join(bands, "measure").where(holds)
 
 
 def classify_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from hazelake.functions.bands import Bands
 from hazelake.functions.geo import map_cell
 from hazelake.functions.keys import location_key
 from hazelake.functions.numeric import Term, round_half_up
+from hazelake.functions.vectors import scan
 from hazelake.operators.enrichment import alerting, enrich
 from tests.awkward import BAD_TIMES
 from tests.building import at
@@ -196,3 +197,11 @@ def test_most_frequent_agrees_with_the_deterministic_mode(spark):
 def test_map_cells_are_floored_below_zero_too(spark):
     rows = spark.createDataFrame([(-0.01, -0.25), (0.24, 0.25)], ["latitude", "longitude"])
     assert tuples(rows.select(*map_cell())) == [(-1, -1), (0, 1)]
+
+
+def test_a_scan_carries_its_last_result_across_chunks(spark):
+    def add_odd(total, item):
+        return F.when(item % 2 == 1, F.coalesce(total, F.lit(0)) + item)
+
+    totals = spark.range(1).select(scan(F.sequence(F.lit(0), F.lit(600)), add_odd, "int"))
+    assert totals.first()[0] == [number**2 for number in range(1, 301)]

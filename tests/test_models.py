@@ -269,3 +269,24 @@ def test_models_cope_with_no_history_or_one_that_never_varies(spark, inputs, hol
     assert risk.probability.between(0, 0.5).all()
     imputed = prediction.aqi_imputation(spark, folder, holdout).select("estimated_aqi").toPandas()
     np.testing.assert_allclose(imputed.estimated_aqi, 10)
+
+
+@pytest.mark.parametrize("examples", [8, 29])
+def test_imputation_learns_from_few_examples(spark, inputs, examples):
+    random = Random(examples)
+    times = hours_from("2024-01-01T00:00", examples) + hours_from("2024-02-15T00:00", 600)
+    values = [{name: random.uniform(5, 100) for name in POLLUTANTS} for _ in times]
+    indexes = np.array([2 * row["no2"] + row["o3"] for row in values])
+    inputs.readings(*(reading(t, aqi=aqi, **row) for t, aqi, row in zip(times, indexes, values)))
+    scored = prediction.aqi_imputation(spark, inputs.folder).toPandas()
+    plain_error = abs(scored.aqi - indexes[:examples].mean()).mean()
+    assert abs(scored.aqi - scored.estimated_aqi).mean() <= 0.35 * plain_error
+
+
+def test_forecasts_learn_from_a_fortnight(spark, inputs):
+    days = hours_from("2024-02-01T12:00", 24 * 28)[::24]
+    inputs.readings(*(reading(day, aqi=400.0 if n % 2 else 100.0) for n, day in enumerate(days)))
+    means = prediction.next_day_aqi_forecast(spark, inputs.folder).dropna().toPandas()
+    assert abs(means.predicted_aqi - means.actual_aqi).max() < 30
+    risks = prediction.next_day_alert_risk(spark, inputs.folder).dropna().toPandas()
+    assert ((risks.probability > 0.5) == risks.alerted).all()
