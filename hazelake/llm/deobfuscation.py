@@ -42,7 +42,7 @@ LOOKALIKES = {
 }
 
 # What may have been put between the letters of a word, including invisible characters.
-SPACERS = " .-_*~­​‌‍"
+SPACERS = " .-_*~\xad\u200b\u200c\u200d"
 
 LOOKALIKE_COST = 1.5
 SPACER_COST = 1.0

@@ -6,7 +6,8 @@ from random import Random
 
 from hazelake.llm import urls
 from hazelake.llm.corpus import read_pages
-from tests.comparing import tuples
+from hazelake.queries import sql_definition
+from tests.comparing import assert_same_rows, run_sql, tuples
 from tests.llm.building import CLASHING, assert_native, pages
 
 
@@ -101,6 +102,7 @@ def test_the_default_rules_on_the_sample_pages(spark, medium_dir):
     verdicts = urls.url_verdicts(spark, medium_dir)
     assert tuples(verdicts) == expected
     assert_native(verdicts)
+    assert_same_rows(verdicts, run_sql(medium_dir, sql_definition(urls.url_verdicts)))
 
 
 def test_no_pages_or_no_rules(spark):
