@@ -10,11 +10,21 @@ from typing import get_args
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from hazelake.plans import bronze, landing, locations, maintenance, medallion, star
+from hazelake.plans import (
+    bronze,
+    compaction,
+    landing,
+    locations,
+    maintenance,
+    medallion,
+    publishing,
+    repair,
+    star,
+)
 from hazelake.quality import content
 from hazelake.queries import named_queries
 from hazelake.session import build_session
-from hazelake.sources.lake import Lake
+from hazelake.sources.lake import LAYERS, Lake
 from hazelake.streaming import alerts, intake, windows
 
 JOBS = (
@@ -23,10 +33,15 @@ JOBS = (
     landing.fetch_missing,
     bronze.ingest,
     medallion.process,
+    medallion.carry_forward,
     medallion.update,
+    publishing.publish_reports,
+    publishing.archive_reports,
+    repair.days_to_backfill,
+    repair.backfill_environment,
+    compaction.compact_gold,
     maintenance.reload_days,
-    maintenance.days_to_backfill,
-    maintenance.backfill_environment,
+    maintenance.rebuild_history,
     maintenance.upsert_responses,
     maintenance.refresh_location_months,
     maintenance.store_with_weather,
@@ -76,6 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = _describe(jobs.add_parser, job, leading=1)
         command.add_argument("--source", help="read the input tables here instead of in the lake")
         command.add_argument("--database", help="the catalog database to show tables in")
+        command.add_argument("--format", help="the tables' format, by default parquet")
+        for layer in LAYERS:
+            command.add_argument(f"--{layer}-root", help=f"a folder of its own for {layer} tables")
 
     kind = kinds.add_parser("query", help="answer a question without changing the lake")
     queries = kind.add_subparsers(required=True, metavar="QUERY")
@@ -120,7 +138,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark.sparkContext.setLogLevel(arguments.log_level)
 
     if arguments.kind == "job":
-        lake = Lake(spark, arguments.folder, arguments.source, arguments.database)
+        folder = arguments.folder
+        roots = {layer: getattr(arguments, f"{layer}_root") or folder for layer in LAYERS}
+        lake = Lake(spark, folder, arguments.source, arguments.database, roots, arguments.format)
         result = arguments.function(lake, **options)
     else:
         result = arguments.function(spark, arguments.folder, **options)

@@ -29,13 +29,18 @@ def event_time(feed: Feed) -> Column:
     return clock.midnight(clock.parse_day(feed.time_column))
 
 
-def typed(feed: Feed, bronze: DataFrame) -> DataFrame:
+def typed(feed: Feed, bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Every bronze row with a real ``timestamp``, ``date``, ``year``, ``month`` and ``day``.
 
-    Rows with an invalid time stay, with nulls in these five columns.
+    Rows with an invalid time stay, with nulls in these five columns. If ``strict``, only a null
+    time may, and any other fails the job with an error that quotes it.
     """
+    time, text = event_time(feed), F.col(feed.time_column)
+    if strict:
+        refusal = F.raise_error(F.format_string(f"invalid {feed.name} time '%s'", text))
+        time = F.coalesce(time, F.when(text.isNotNull(), refusal))
     return (
-        with_costly_column(bronze, "timestamp", event_time(feed))
+        with_costly_column(bronze, "timestamp", time)
         .withColumn("date", clock.day_of("timestamp"))
         .withColumns(clock.calendar_fields("date"))
     )

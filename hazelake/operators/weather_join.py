@@ -1,6 +1,6 @@
 """Joining hourly readings to daily weather."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,22 +15,23 @@ def pair_with_weather(
     readings: DataFrame,
     weather: DataFrame,
     closed: bool = True,
-    busy: Mapping[int, int] | None = None,
+    lanes: int = 1,
+    carry: Sequence[str] = (),
     min_heavy_rows: int = MIN_HEAVY_ROWS,
 ) -> DataFrame:
     """Pair each reading with every weather row of its location that began up to a day before it.
 
     With ``closed`` the end of that day counts too, so a reading at midnight also pairs with the day
     before. Repeats on either side multiply. An unpaired reading appears once, with null weather and
-    calendar columns. Rows without a time are ignored.
+    calendar columns. Rows without a time are ignored. ``carry`` names more columns of the reading.
 
     Both sides are typed feeds. If both are streams, each needs a watermark on ``timestamp``.
     Each weather row is offered under the days it can serve, which makes the day part of the join
     key. A reading then meets only the weather of two days instead of its location's whole history.
 
-    Spark splits a key with very many readings by itself, but only in a batch: for a stream, pass
-    the ``heavy_groups`` among the locations as ``busy``. It never splits the right side of a left
-    join, so stored weather is always checked for such groups.
+    Spark splits a key with very many readings by itself, but only in a batch. A stream deals each
+    key's readings into ``lanes``, and copies its weather to all of them. Spark never splits the
+    right side of a left join, so stored weather is always checked for such groups.
     """
     day = clock.day_of("timestamp")
     days_served = F.array(day, F.date_add(day, 1)) if closed else F.array(day)
@@ -42,8 +43,10 @@ def pair_with_weather(
     if not weather.isStreaming and (crowded := heavy_groups(weather, LOCATION, min_heavy_rows)):
         left, right, is_wanted = _in_weather_lanes(left, right, crowded)
         keys.append("weather_lane")
-    if busy:
-        left, right = salted(left, right, LOCATION, busy, "reading_lane")
+    if lanes > 1:
+        # The seed is fixed, so a task that is run again deals its rows to the same lanes.
+        left = left.withColumn("reading_lane", (F.rand(0) * lanes).cast("int"))
+        right = right.withColumn("reading_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
         keys.append("reading_lane")
 
     taken, began = (F.col(f"{side}.timestamp").cast("long") for side in ("reading", "weather"))
@@ -59,6 +62,7 @@ def pair_with_weather(
         *(f"weather.{name}" for name in ("date", "year", "month", "day")),
         *(f"reading.{name}" for name in ("timestamp", *POSITION, *AIR_COLUMNS)),
         *(f"weather.{name}" for name in WEATHER_COLUMNS),
+        *(f"reading.{name}" for name in carry),
     )
 
 

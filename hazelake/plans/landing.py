@@ -1,11 +1,9 @@
 """Landing: asking the remote services for every listed location and storing what they answer."""
 
-import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import partial
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,16 +13,13 @@ from hazelake.feeds import AIR, LOCATION, WEATHER
 from hazelake.quality.coverage import refetch_plan
 from hazelake.session import run_together
 from hazelake.sources.capitals import indian_capitals
-from hazelake.sources.fetch import Service, fetch
+from hazelake.sources.fetch import TASKS, Service, fetch
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import INGEST_RUNS, LOCATIONS, RESPONSES
 from hazelake.sources.storage import cached
 
 log = logging.getLogger(__name__)
 
-# The runs of one Spark job are part of its plan, so a longer list is worked off in portions.
-RUNS_PER_JOB = 1000
-
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"'}
 
 
@@ -66,24 +61,19 @@ def open_run(lake: Lake, first: date | None = None, last: date | None = None) ->
     return Run(run_id, first, last)
 
 
-def recorded_runs(lake: Lake) -> Iterable[Run]:
+def recorded_runs(lake: Lake) -> DataFrame:
     """All runs so far, for fetching their days again."""
-    rows = lake.input(INGEST_RUNS).read().select(*Run._fields)
-    return (Run(*row) for row in rows.toLocalIterator())
+    return lake.input(INGEST_RUNS).read()
 
 
 def _land(lake: Lake, service: Service, requests: DataFrame) -> None:
     lake.table(RESPONSES[service.feed]).append(fetch(service, requests))
 
 
-def land_responses(lake: Lake, services: Sequence[Service], runs: Iterable[Run]) -> None:
+def land_responses(lake: Lake, services: Sequence[Service], runs: DataFrame) -> None:
     """Append each service's response for every listed location and run to its feed's table."""
-    locations, runs = lake.input(LOCATIONS).read(), iter(runs)
-    run_list = f"array<struct<{INGEST_RUNS.only(Run._fields).schema}>>"
-    while portion := [run._asdict() for run in islice(runs, RUNS_PER_JOB)]:
-        asked = F.from_json(F.lit(json.dumps(portion, default=str)), run_list)
-        requests = locations.select("*", F.inline(asked))
-        run_together(lake.spark, [partial(_land, lake, service, requests) for service in services])
+    requests = lake.input(LOCATIONS).read().crossJoin(runs.select(*Run._fields))
+    run_together(lake.spark, [partial(_land, lake, service, requests) for service in services])
 
 
 def land_missing(lake: Lake, services: Sequence[Service]) -> Run | None:
@@ -103,15 +93,28 @@ def land_missing(lake: Lake, services: Sequence[Service]) -> Run | None:
     return run
 
 
+def _services(air_url: str, weather_url: str, tasks: int) -> list[Service]:
+    return [Service(AIR, air_url, tasks=tasks), Service(WEATHER, weather_url, tasks=tasks)]
+
+
 def fetch_feeds(
-    lake: Lake, air_url: str, weather_url: str, first: date | None = None, last: date | None = None
+    lake: Lake,
+    air_url: str,
+    weather_url: str,
+    first: date | None = None,
+    last: date | None = None,
+    tasks: int = TASKS,
 ) -> Run:
-    """Land both feeds for every listed location and a range of days, by default today."""
+    """Land both feeds for every listed location and a range of days, by default today.
+
+    Each service is asked by as many ``tasks`` at once.
+    """
     run = open_run(lake, first, last)
-    land_responses(lake, [Service(AIR, air_url), Service(WEATHER, weather_url)], [run])
+    runs = lake.table(INGEST_RUNS).read().where(F.col("run_id") == run.run_id)
+    land_responses(lake, _services(air_url, weather_url, tasks), runs)
     return run
 
 
-def fetch_missing(lake: Lake, air_url: str, weather_url: str) -> Run | None:
+def fetch_missing(lake: Lake, air_url: str, weather_url: str, tasks: int = TASKS) -> Run | None:
     """Land both feeds for the days that each listed location still lacks."""
-    return land_missing(lake, [Service(AIR, air_url), Service(WEATHER, weather_url)])
+    return land_missing(lake, _services(air_url, weather_url, tasks))

@@ -11,8 +11,10 @@ from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, LOCATIONS, PLACE
 from hazelake.sources.tables import TableSpec
 
-CURRENT_LOCATIONS = TableSpec("location_current", f"location_id string, {PLACE}, action string")
-LOCATION_HISTORY = TableSpec(
+CURRENT_LOCATIONS = TableSpec.replaced_whole(
+    "location_current", f"location_id string, {PLACE}, action string"
+)
+LOCATION_HISTORY = TableSpec.replaced_whole(
     "location_history",
     f"location_id string, version int, {PLACE}, valid_from timestamp, valid_to timestamp, "
     "is_current boolean",
@@ -101,30 +103,30 @@ def summarize_versions(readings: DataFrame, history: DataFrame) -> DataFrame:
 
 def merge_location_list(lake: Lake) -> None:
     """Merge today's list into the stored dimension, which a new lake first derives from bronze."""
-    dimension = lake.editions(CURRENT_LOCATIONS)
-    if dimension.latest() is None:
+    dimension = lake.table(CURRENT_LOCATIONS)
+    if dimension.read().isEmpty():
         known = latest_positions(lake.input(BRONZE[AIR]).read())
-        dimension.publish(known.withColumn("action", F.lit("inserted")))
-    dimension.publish(merge_list(dimension.read(), lake.input(LOCATIONS).read()))
+        dimension.replace_all(known.withColumn("action", F.lit("inserted")))
+    dimension.replace_all(merge_list(dimension.read(), lake.input(LOCATIONS).read()))
 
 
 def build_location_history(lake: Lake) -> None:
     """Write the versioned dimension, in which a reading's load time selects exactly one row."""
-    lake.editions(LOCATION_HISTORY).publish(position_versions(lake.input(BRONZE[AIR]).read()))
+    lake.table(LOCATION_HISTORY).replace_all(position_versions(lake.input(BRONZE[AIR]).read()))
 
 
 def location_dim_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly listed places to the dimension, correct coordinates and mark retired places."""
     lake = Lake.trial(spark, data_dir)
     merge_location_list(lake)
-    return lake.editions(CURRENT_LOCATIONS).read()
+    return lake.table(CURRENT_LOCATIONS).read()
 
 
 def location_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each location's coordinates as dated versions."""
     lake = Lake.trial(spark, data_dir)
     build_location_history(lake)
-    return lake.editions(LOCATION_HISTORY).read()
+    return lake.table(LOCATION_HISTORY).read()
 
 
 def location_version_report(spark: SparkSession, data_dir: str) -> DataFrame:

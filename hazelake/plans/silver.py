@@ -1,51 +1,61 @@
 """Silver: both feeds typed, then joined and enriched into the environment table."""
 
-from datetime import timedelta
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazelake.feeds import AIR, FEEDS, LOCATION, WEATHER, Feed
+from hazelake.feeds import AIR, FEEDS, WEATHER, Feed
 from hazelake.operators.enrichment import enrich
 from hazelake.operators.parsing import typed, valid
 from hazelake.operators.weather_join import pair_with_weather
 from hazelake.session import run_together
 from hazelake.sources.lake import Lake
-from hazelake.sources.schemas import BRONZE, SILVER, SILVER_ENVIRONMENT
-from hazelake.streaming.join import append_paired
-from hazelake.streaming.runner import LATENESS, append_stream
+from hazelake.sources.schemas import BRONZE, NAMES, SILVER, SILVER_ENVIRONMENT
+from hazelake.sources.tables import TableSpec
+from hazelake.streaming.join import JoinOptions, append_paired
+from hazelake.streaming.runner import append_stream
 
+# Readings that a repair paired with late weather while the join was still holding them.
+PAIRED_EARLY = TableSpec("paired_early", f"{NAMES}, timestamp timestamp", layer="silver")
 
-def typed_stream(lake: Lake, feed: Feed) -> DataFrame:
-    """A feed's bronze rows as a ``typed`` stream."""
-    bronze = lake.input(BRONZE[feed])
-    return typed(feed, bronze.spread(bronze.stream(in_portions=True), LOCATION))
 
+def typed_stream(lake: Lake, feed: Feed, strict: bool = False) -> DataFrame:
+    """A feed's bronze rows as a ``typed`` stream. A strict one takes all that is new at once."""
+    return typed(feed, lake.input(BRONZE[feed]).stream(in_portions=not strict), strict)
 
-def type_feed(lake: Lake, feed: Feed) -> StreamingQuery:
-    """Append a feed's new bronze rows to its silver table. Invalid times become nulls."""
-    return append_stream(lake, typed_stream(lake, feed), SILVER[feed])
 
+def type_feed(lake: Lake, feed: Feed, strict: bool = False) -> StreamingQuery:
+    """Append a feed's new bronze rows to its silver table. Invalid times become nulls.
 
-def join_environment(
-    lake: Lake, lateness: timedelta = LATENESS, closed: bool = True
-) -> StreamingQuery:
+    If ``strict``, an invalid time fails the run, which then adds no row. A lenient run resumes it.
+    """
+    return append_stream(lake, typed_stream(lake, feed, strict), SILVER[feed])
+
+
+def join_environment(lake: Lake, options: JoinOptions = JoinOptions()) -> StreamingQuery:
     """Pair new silver readings with silver weather, enrich them and append them."""
-    return append_paired(lake, SILVER_ENVIRONMENT, enrich, lateness, closed)
+
+    def finish(pairs: DataFrame) -> DataFrame:
+        early = lake.table(PAIRED_EARLY).read()
+        is_repeat = [*(pairs[name] == early[name] for name in early.columns), F.isnull("date")]
+        return enrich(pairs.join(early, is_repeat, "left_anti"))
+
+    return append_paired(lake, SILVER_ENVIRONMENT, options, finish)
 
 
-def build_silver(lake: Lake, lateness: timedelta = LATENESS, closed: bool = True) -> None:
+def build_silver(lake: Lake, options: JoinOptions = JoinOptions(), strict: bool = False) -> None:
     """Bring all three silver tables up to date with bronze."""
-    run_together(lake.spark, [partial(type_feed, lake, feed) for feed in FEEDS])
-    join_environment(lake, lateness, closed)
+    run_together(lake.spark, [partial(type_feed, lake, feed, strict) for feed in FEEDS])
+    join_environment(lake, options)
 
 
-def paired_history(lake: Lake) -> DataFrame:
+def paired_history(lake: Lake, carry: Sequence[str] = ()) -> DataFrame:
     """All of bronze paired in one batch, with the rows that the stream drops or still holds."""
-    air, weather = lake.input(BRONZE[AIR]), lake.input(BRONZE[WEATHER])
-    readings = valid(AIR, air.spread(air.read(), LOCATION))
-    return pair_with_weather(readings, valid(WEATHER, weather.read()))
+    readings, weather = (valid(feed, lake.input(BRONZE[feed]).read()) for feed in (AIR, WEATHER))
+    return pair_with_weather(readings, weather, carry=carry)
 
 
 def _typed_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -23,13 +23,15 @@ from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, CALENDAR, PLACE, doubles
 from hazelake.sources.tables import TableSpec
 
-STAR_LOCATION = TableSpec("star_location", f"location_id string, {PLACE}", key=("location_id",))
-STAR_DATE = TableSpec(
+STAR_LOCATION = TableSpec.replaced_whole(
+    "star_location", f"location_id string, {PLACE}", key=("location_id",)
+)
+STAR_DATE = TableSpec.replaced_whole(
     "star_date",
     f"date_id string, timestamp timestamp, date date, {CALENDAR}, hour int, is_weekend boolean",
     key=("date_id",),
 )
-STAR_FACT = TableSpec(
+STAR_FACT = TableSpec.replaced_whole(
     "star_fact", f"fact_id string, location_id string, date_id string, {doubles(ALL_MEASURES)}"
 )
 
@@ -82,10 +84,10 @@ def build_star(lake: Lake) -> None:
         STAR_DATE: date_dimension(air),
         STAR_FACT: as_facts(hourly_environment(valid(AIR, air), valid(WEATHER, weather))),
     }
-    writes = [partial(lake.editions(spec).publish, rows) for spec, rows in contents.items()]
+    writes = [partial(lake.table(spec).replace_all, rows) for spec, rows in contents.items()]
     run_together(lake.spark, writes)
 
-    tables = {spec: lake.editions(spec).latest() for spec in contents}
+    tables = {spec: lake.table(spec) for spec in contents}
     checks = [
         partial(check_keys, tables[STAR_FACT].read(), tables[spec].read(), *spec.key)
         for spec in (STAR_LOCATION, STAR_DATE)

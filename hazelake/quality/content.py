@@ -19,7 +19,7 @@ from hazelake.sources.tables import TableSpec
 
 FROZEN_HOURS = 6
 
-BAD_TIMES = TableSpec(
+BAD_TIMES = TableSpec.replaced_whole(
     "bad_time_quarantine", f"feed string, {NAMES}, raw_time string, reason string, run_id bigint"
 )
 
@@ -69,7 +69,7 @@ def bad_times(feed: Feed, bronze: DataFrame) -> DataFrame:
 def quarantine_bad_times(lake: Lake) -> None:
     """Write the rows of both bronze tables that can never be joined or reported."""
     rejected = across_feeds(lambda feed: bad_times(feed, lake.input(BRONZE[feed]).read()))
-    lake.editions(BAD_TIMES).publish(rejected)
+    lake.table(BAD_TIMES).replace_all(rejected)
 
 
 def profile(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -167,7 +167,7 @@ def bad_time_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the bronze rows without a valid time, with the reason."""
     lake = Lake.trial(spark, data_dir)
     quarantine_bad_times(lake)
-    return lake.editions(BAD_TIMES).read()
+    return lake.table(BAD_TIMES).read()
 
 
 def measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 A named query is a public function of ``(spark, data_dir)``. Where SQL can state its result, a file
 of the same name in its package's ``sql`` folder does so, in DuckDB's dialect and with no thought
 for scale. The tests hold each query to its statement.
+These files are not installed with the package.
 """
 
 import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -35,12 +36,11 @@ def named_queries() -> dict[str, Query]:
 def with_shared_relations(statement: str) -> str:
     """Put a statement in the scope of the relations that ``shared_relations.sql`` defines."""
     effects = ", ".join(f"$${text}$$" for text in DISEASES.labels)
-    shared = (files("hazelake") / "shared_relations.sql").read_text(encoding="utf-8")
+    shared = Path(__file__).with_name("shared_relations.sql").read_text(encoding="utf-8")
     return f"{shared.replace('{health_effects}', effects)}SELECT * FROM (\n{statement})"
 
 
 def sql_definition(query: Query) -> str | None:
     """The statement over the input tables that gives a query's result, if there is one."""
-    package = query.__module__.rpartition(".")[0]
-    file = files(package) / "sql" / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
     return with_shared_relations(file.read_text(encoding="utf-8")) if file.is_file() else None

@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.feeds import AIR, LOCATION, WEATHER, Feed
+from hazelake.feeds import AIR, WEATHER, Feed
 from hazelake.operators.parsing import valid
 from hazelake.sources.lake import Lake, read_input
 from hazelake.sources.schemas import BRONZE, RESPONSES
 
 
 def read_responses(lake: Lake, feed: Feed) -> DataFrame:
-    """The landed responses of a feed, ready to be parsed."""
-    table = lake.input(RESPONSES[feed])
-    return table.spread(table.read(), LOCATION)
+    """The landed responses of a feed."""
+    return lake.input(RESPONSES[feed]).read()
 
 
 def read_bronze(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

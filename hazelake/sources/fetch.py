@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # Takes a URL and a timeout in seconds, and gives the status code and the body.
 Transport = Callable[[str, float], tuple[int, str]]
 
+# Public services limit their rate, so by default few tasks ask at once, however large the cluster.
+TASKS = 8
+
 _TOO_MANY_REQUESTS = 429
 _FIRST_SERVER_ERROR = 500
 
@@ -55,7 +58,7 @@ class Service:
     timeout_seconds: float = 10
     attempts: int = 3
     backoff_seconds: float = 1
-    tasks: int = 8
+    tasks: int = TASKS
     connections_per_task: int = 4
     transport: Transport = http_get
 

@@ -1,55 +1,75 @@
-"""The lake: a folder that holds each table as ``NAME.parquet``, and its catalog database."""
+"""The lake: the folders that hold each table as ``NAME.parquet``, and its catalog database."""
 
+from collections.abc import Mapping
 from hashlib import sha256
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.sources import storage
-from hazelake.sources.tables import Editions, Table, TableSpec
+from hazelake.sources.tables import Table, TableSpec
 
 FORMAT_SETTING = "spark.hazelake.format"
+LAYERS = ("bronze", "silver", "gold")
 
 
 class Lake:
     """The place where jobs find their input and keep their output and progress.
 
-    Input tables (the lists, the responses and bronze) are read from ``source``, and everything
-    that jobs write goes below ``root``. Usually both are the same folder.
+    Each table and its stream's progress lie under the root of their layer, which is ``root`` unless
+    ``layer_roots`` names another. Input tables (the lists, the responses and bronze) are read from
+    ``source`` if that is given, and else from the bronze layer.
+
+    ``file_format`` is a name that Spark knows. It defaults to the setting ``FORMAT_SETTING``, which
+    also holds for a separate source.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, source: str | None = None, database: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        source: str | None = None,
+        database: str | None = None,
+        layer_roots: Mapping[str, str] | None = None,
+        file_format: str | None = None,
     ) -> None:
+        folders = dict.fromkeys(LAYERS, root) | dict(layer_roots or {})
+        if len(folders) != len(LAYERS):
+            raise ValueError(f"the layers are {', '.join(LAYERS)}")
         self.spark = spark
         self.root = storage.qualified(spark, root)
-        self.source = storage.qualified(spark, source) if source else self.root
-        self.database = database or f"hazelake_{sha256(self.root.encode()).hexdigest()[:12]}"
-        self.file_format = spark.conf.get(FORMAT_SETTING, "parquet")
+        self.roots = {layer: storage.qualified(spark, path) for layer, path in folders.items()}
+        self.source = storage.qualified(spark, source) if source else self.roots["bronze"]
+        self.holds_its_input = self.source == self.roots["bronze"]
+        gold_hash = sha256(self.roots["gold"].encode()).hexdigest()
+        self.database = database or f"hazelake_{gold_hash[:12]}"
+        default_format = spark.conf.get(FORMAT_SETTING, "parquet")
+        self.file_format = file_format or default_format
+        self._source_format = self.file_format if self.holds_its_input else default_format
 
     @classmethod
     def trial(cls, spark: SparkSession, source: str | None = None) -> Self:
         """A new lake in the shared scratch folder, for jobs that must not change ``source``."""
         return cls(spark, storage.scratch_folder(spark), source)
 
+    def without_source(self) -> Self:
+        """The same lake, reading the bronze tables that it has written itself."""
+        return type(self)(self.spark, self.root, None, self.database, self.roots, self.file_format)
+
     def input(self, spec: TableSpec) -> Table:
         """An input table. Unlike a derived table, it is an error if it is absent."""
-        table = self._table_in(self.source, spec)
+        table = self._table_in(self.source, spec, self._source_format)
         if not table.exists():
             raise FileNotFoundError(f"input table {spec.name} not found at {table.path}")
         return table
 
     def table(self, spec: TableSpec) -> Table:
         """A table that jobs append to or rewrite by partition."""
-        return self._table_in(self.root, spec)
-
-    def editions(self, spec: TableSpec) -> Editions:
-        """A table that jobs replace as a whole."""
-        return Editions(self.table(spec))
+        return self._table_in(self.roots[spec.layer], spec, self.file_format)
 
     def progress_folder(self, spec: TableSpec) -> str:
         """Where the stream that feeds a table keeps its offsets, watermark and state."""
-        return f"{self.root}/progress/{spec.name}"
+        return f"{self.roots[spec.layer]}/progress/{spec.name}"
 
     def catalog_name(self, spec: TableSpec) -> str:
         return f"{self.database}.{spec.name}"
@@ -59,7 +79,7 @@ class Lake:
         spark, name = self.spark, self.catalog_name(table.spec)
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-            {"name": self.database, "path": f"{self.root}/catalog"},
+            {"name": self.database, "path": f"{self.roots['gold']}/catalog"},
         )
         if spark.catalog.tableExists(name):
             spark.sql(
@@ -70,7 +90,7 @@ class Lake:
             partitions = ", ".join(table.spec.partition_by)
             layout = f"PARTITIONED BY ({partitions})" if partitions else ""
             spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({table.spec.schema}) "
+                f"CREATE TABLE IDENTIFIER(:name) ({table.spec.stored_schema}) "
                 f"USING {table.file_format} {layout} LOCATION :path",
                 {"name": name, "path": table.path},
             )
@@ -82,8 +102,8 @@ class Lake:
         """A table as the catalog shows it."""
         return self.spark.table(self.catalog_name(spec)).select(spec.columns)
 
-    def _table_in(self, folder: str, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{folder}/{spec.name}.{self.file_format}", self.file_format)
+    def _table_in(self, folder: str, spec: TableSpec, file_format: str) -> Table:
+        return Table(self.spark, spec, f"{folder}/{spec.name}.{file_format}", file_format)
 
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

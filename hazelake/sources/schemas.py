@@ -5,6 +5,7 @@ must write the same columns as any other.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from hazelake.feeds import (
     AIR,
@@ -17,7 +18,7 @@ from hazelake.feeds import (
     WEATHER_COLUMNS,
 )
 from hazelake.functions.aggregates import range_names
-from hazelake.sources.tables import TableSpec
+from hazelake.sources.tables import BATCH_ID, TableSpec
 
 
 def doubles(names: Iterable[str]) -> str:
@@ -33,20 +34,24 @@ NAMES = "state string, capital string"
 PLACE = f"{NAMES}, latitude double, longitude double"
 CALENDAR = "year int, month int, day int"
 
-LOCATIONS = TableSpec("locations", PLACE, key=("state",))
+LOCATIONS = TableSpec("locations", PLACE, key=("state",), layer="bronze")
 INGEST_RUNS = TableSpec(
-    "ingest_runs", "run_id bigint, started_at timestamp, start_date date, end_date date"
+    "ingest_runs",
+    "run_id bigint, started_at timestamp, start_date date, end_date date",
+    layer="bronze",
 )
 BAND_RULES = TableSpec(
     "band_rules",
     "rule_id bigint, scheme string, measure string, upper_bound double, inclusive boolean, "
     "label string",
+    layer="bronze",
 )
 RESPONSES = {
     feed: TableSpec(
         f"{feed.name}_payloads",
         f"fetch_id bigint, run_id bigint, {PLACE}, start_date date, end_date date, "
         "fetched_at timestamp, body string",
+        layer="bronze",
     )
     for feed in FEEDS
 }
@@ -56,6 +61,7 @@ BRONZE = {
         f"bronze_{feed.name}",
         f"{PLACE}, {feed.time_column} string, {doubles(feed.measures)}, "
         "run_id bigint, ingested_at timestamp",
+        layer="bronze",
     )
     for feed in FEEDS
 }
@@ -63,18 +69,33 @@ INPUT_TABLES = (LOCATIONS, INGEST_RUNS, BAND_RULES, *RESPONSES.values(), *BRONZE
 
 REJECTED = f"fetch_id bigint, {NAMES}, reason string, copies bigint, body string"
 QUARANTINE = {
-    feed: TableSpec(f"{feed.name}_quarantine", f"{REJECTED}, quarantined_at timestamp")
+    feed: TableSpec(
+        f"{feed.name}_quarantine", f"{REJECTED}, quarantined_at timestamp", layer="bronze"
+    )
     for feed in FEEDS
 }
 
 SILVER = {
-    AIR: TableSpec("silver_air_quality", f"{PLACE}, timestamp timestamp, {doubles(AIR.measures)}"),
-    WEATHER: TableSpec(
+    AIR: TableSpec.per_month(
+        "silver_air_quality", f"{PLACE}, timestamp timestamp, {doubles(AIR.measures)}", "silver"
+    ),
+    WEATHER: TableSpec.per_month(
         "silver_weather",
         f"{PLACE}, date date, {doubles(WEATHER.measures)}, {CALENDAR}, timestamp timestamp",
+        "silver",
     ),
 }
 
+
+def joined_table(name: str, schema: str, layer: str) -> TableSpec:
+    """A table of paired readings, which streams append to and repairs rewrite by month.
+
+    Unpaired rows come first in each file, so a scan for them skips nearly all of its pages.
+    """
+    spec = TableSpec.per_month(name, schema, layer)
+    return replace(spec, sort_by=("date",), hidden=(f"{BATCH_ID} bigint", *spec.hidden))
+
+
 PAIRED = (
     f"capital string, state string, date date, {CALENDAR}, timestamp timestamp, "
     f"latitude double, longitude double, {doubles(ALL_MEASURES)}"
@@ -83,26 +104,37 @@ ENRICHED = (
     f"{PAIRED}, diseases string, danger_level string, risk_score double, risk_level string, "
     "recommendation string, geo_risk_zone string"
 )
-SILVER_ENVIRONMENT = TableSpec("silver_environment", ENRICHED)
-GOLD_ENVIRONMENT = TableSpec("gold_environment", ENRICHED)
+SILVER_ENVIRONMENT = joined_table("silver_environment", ENRICHED, "silver")
+GOLD_ENVIRONMENT = joined_table("gold_environment", ENRICHED, "gold")
 
 LOCATION_DIM = TableSpec("location_dim", f"{PLACE}, location_id string", key=LOCATION + POSITION)
-DATE_DIM = TableSpec("date_dim", "date date, timestamp timestamp, date_id string")
+DATE_DIM = replace(
+    TableSpec.per_month("date_dim", "date date, timestamp timestamp, date_id string", "gold"),
+    sort_by=("date",),
+)
 FACT_ENVIRONMENT = TableSpec(
     "fact_environment",
     f"{doubles(WEATHER_COLUMNS + AIR_COLUMNS)}, danger_level string, diseases string, "
     "fact_id string",
+    partition_by=("has_weather",),
     key=("fact_id", *ALL_MEASURES),
+    sort_by=("fact_id",),
+    hidden=("has_weather boolean",),
 )
 
+# The reports are split by the month of the weather, which is null for unpaired readings.
+REPORT_MONTH = ("year", "month")
 MONTHLY_REPORT = TableSpec(
     "environment_report",
     f"capital string, year int, month int, {_statistics('average_aqi')}, "
     "common_danger_level string, avg_risk_score double, common_risk_level string, "
     "common_recommendation string, common_geo_risk_zone string",
+    REPORT_MONTH,
 )
 ROLLING_REPORT = TableSpec(
     "environment_report_rolling_data",
     f"capital string, {CALENDAR}, {_statistics('average_rolling_aqi')}, avg_risk_score double",
+    REPORT_MONTH,
+    sort_by=("day",),
 )
-ALERT_REPORT = TableSpec("environment_alert", ENRICHED)
+ALERT_REPORT = TableSpec("environment_alert", ENRICHED, REPORT_MONTH)

@@ -63,12 +63,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    return [found.getPath().toString() for found in file_system.globStatus(hadoop_path) or ()]
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors reach and that outlives them.
 

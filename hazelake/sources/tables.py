@@ -1,65 +1,85 @@
 """Reading and writing stored tables with fixed schemas."""
 
-import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 from typing import Self
-from uuid import uuid4
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazelake.functions import clock
 from hazelake.sources import storage
 
 BATCH_ID = "batch_id"
 
+# The UTC month of a row's ``timestamp``, by which the large tables are split into folders.
+READING_MONTH = "reading_month"
+
+# The batch number of rows that a repair has written anew. Streams pass over them.
+REWRITTEN = -1
+
 # A stream that works in portions takes this much per micro-batch, and a failure repeats no more.
 PORTION_BYTES = 1 << 40
 
-# Spark gives a task at least 4 MB of files, so a table below the first size leaves cores idle.
-# Spreading it gives each task at least the second.
-SMALL_TABLE_BYTES = 16 << 20
-MIN_SPREAD_BYTES = 256 << 10
+# The hashes of this many new keys, 32 MB, may be broadcast to find them among the stored rows.
+MAX_BROADCAST_KEYS = 4_000_000
 
 # Copies of a row take next to no room, and Spark splits its work by bytes. Without a limit on the
 # rows of a file, whoever reads them next would get them all in one task.
 FILE_OPTIONS = {"maxRecordsPerFile": "5000000"}
 
-_WRITE_OPTIONS = {
-    **FILE_OPTIONS,
-    "partitionOverwriteMode": "dynamic",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+_WRITE_OPTIONS = {**FILE_OPTIONS, "partitionOverwriteMode": "dynamic"}
+_ONLY_PARTITION = "part"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and its columns as ``name type`` pairs.
 
-    ``partition_by`` names the columns that split it into folders, and ``key`` those that identify
-    a row; without a key, all of them do.
+    ``partition_by`` names the columns that split it into folders, and ``sort_by`` those that order
+    each file. ``key`` identifies a row; without one, all columns do. ``hidden`` columns are stored
+    for the jobs' own use. ``layer`` decides under which root of a lake the table lies.
     """
 
     name: str
     schema: str
     partition_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    hidden: tuple[str, ...] = ()
+    layer: str = "gold"
 
     @classmethod
-    def per_batch(cls, name: str, schema: str) -> Self:
+    def per_batch(cls, name: str, schema: str, layer: str = "gold") -> Self:
         """A table that a stream fills through ``Table.put_batch``."""
-        return cls(name, f"{schema}, {BATCH_ID} bigint", (BATCH_ID,))
+        return cls(name, f"{schema}, {BATCH_ID} bigint", (BATCH_ID,), layer=layer)
+
+    @classmethod
+    def per_month(cls, name: str, schema: str, layer: str) -> Self:
+        """A table with a folder for each ``READING_MONTH``."""
+        return cls(name, schema, (READING_MONTH,), hidden=(f"{READING_MONTH} date",), layer=layer)
+
+    @classmethod
+    def replaced_whole(cls, name: str, schema: str, key: tuple[str, ...] = ()) -> Self:
+        """A table for ``Table.replace_all``. It is one partition, which Spark can swap safely."""
+        return cls(name, schema, (_ONLY_PARTITION,), key, hidden=(f"{_ONLY_PARTITION} int",))
 
     @property
     def columns(self) -> list[str]:
         return [field.split()[0] for field in self.schema.split(",")]
 
-    def only(self, columns: Collection[str]) -> Self:
-        """The same table with just some of its columns."""
-        fields = zip(self.columns, self.schema.split(","))
-        return replace(self, schema=",".join(field for name, field in fields if name in columns))
+    @property
+    def stored_schema(self) -> str:
+        return ", ".join([self.schema, *self.hidden])
+
+    @property
+    def stored_columns(self) -> list[str]:
+        return [field.split()[0] for field in self.stored_schema.split(",")]
 
 
 @dataclass(frozen=True)
@@ -76,14 +96,18 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, with the table's columns. The limit lets Spark drop joins against it."""
-        return self.spark.createDataFrame([], self.spec.schema).limit(0)
+        return self._nothing().select(self.spec.columns)
 
     def read(self) -> DataFrame:
         """The rows as a batch; none if the table has not been written yet."""
+        return self.stored().select(self.spec.columns)
+
+    def stored(self) -> DataFrame:
+        """The rows with their hidden columns."""
         if not self.exists():
-            return self.empty()
-        reader = self.spark.read.format(self.file_format).schema(self.spec.schema)
-        return reader.load(self.path).select(self.spec.columns)
+            return self._nothing()
+        reader = self.spark.read.format(self.file_format).schema(self.spec.stored_schema)
+        return reader.load(self.path).select(self.spec.stored_columns)
 
     def stream(self, in_portions: bool = False) -> DataFrame:
         """The rows as a stream: all that are there, then whatever is appended.
@@ -95,39 +119,65 @@ class Table:
         if storage.is_file(self.spark, path):
             # The file source takes a folder or a pattern, but not a single file.
             path = f"{storage.escape_glob(path[:-1])}[{path[-1]}]"
-        reader = self.spark.readStream.format(self.file_format).schema(self.spec.schema)
+        reader = self.spark.readStream.format(self.file_format).schema(self.spec.stored_schema)
         if in_portions:
             reader = reader.option("maxBytesPerTrigger", PORTION_BYTES)
-        return reader.load(path).select(self.spec.columns)
-
-    def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Deal out rows read from this table, if it is too small for Spark to split among cores.
-
-        This pays before costly work on each row. The rows of a larger table are not shuffled.
-        """
-        size = storage.size_in_bytes(self.spark, self.path)
-        tasks = min(size // MIN_SPREAD_BYTES, self.spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks, *keys) if tasks > 2 and size < SMALL_TABLE_BYTES else rows
+        rows = reader.load(path)
+        if BATCH_ID in rows.columns:
+            rows = rows.where(~F.col(BATCH_ID).eqNullSafe(REWRITTEN))
+        return rows.select(self.spec.columns)
+
+    def files(self) -> dict[str, list[str]]:
+        """The sorted names of the data files in each partition's folder."""
+        found, depth = defaultdict(list), len(self.spec.partition_by)
+        for file in sorted(self.stored().inputFiles()):
+            *folders, name = unquote(file).split("/")[-depth - 1 :]
+            found["/".join(folders)].append(name)
+        return dict(found)
+
+    def folder_of(self, *values: object) -> str:
+        """The folder of the partition with these numbers, days or truth values."""
+        texts = (_NULL_PARTITION if value is None else str(value).lower() for value in values)
+        return "/".join(f"{name}={text}" for name, text in zip(self.spec.partition_by, texts))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
-        self._save(self._clustered(rows), "append")
+        self.save(self._clustered(rows), "append")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` fall in, and no others.
+    def append_once(self, rows: DataFrame, name: str, mark: Column) -> None:
+        """Add rows with a ``mark`` of their own in one column.
+
+        If an attempt with that mark was cut short, only the rows that it left out are added.
+        """
+        rows = self._completed(rows.withColumn(name, mark))
+        written = self.stored().where(F.col(name) == mark)
+        self.append(rows if written.isEmpty() else rows.exceptAll(written))
+
+    def replace_partitions(self, rows: DataFrame, also: Collection[Sequence] = ()) -> None:
+        """Replace the partitions that ``rows`` fall in, and ``also`` empty these if they get none.
 
         Spark swaps the files only after the new ones are complete, so ``rows`` may be computed
         from this very table, and a failed task or lost executor leaves it as it was.
         """
         if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} has no partitions to replace")
-        self._save(self._clustered(rows), "overwrite")
+        before = self.files() if also else {}
+        self.save(self._clustered(rows), "overwrite")
+        after = self.files() if before else {}
+        for folder in {self.folder_of(*values) for values in also} & before.keys():
+            if before[folder] == after[folder]:
+                nothing = self._nothing().drop(*self.spec.partition_by)
+                nothing.write.save(f"{self.path}/{folder}", self.file_format, "overwrite")
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the rows of a table that is ``replaced_whole``."""
+        self.replace_partitions(rows.withColumn(_ONLY_PARTITION, F.lit(0)), [[0]])
 
     def put_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Append a micro-batch's rows as a partition of their own, which a replay writes anew."""
         if self.spec.partition_by != (BATCH_ID,):
             raise ValueError(f"{self.spec.name} is not partitioned by {BATCH_ID}")
-        self._save(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), "overwrite")
+        self.save(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), "overwrite")
 
     def touched_by(self, rows: DataFrame) -> Column:
         """A pruning condition that keeps every partition that ``rows`` fall in.
@@ -150,23 +200,47 @@ class Table:
         """Insert rows, replacing stored rows with the same key. A repeat changes nothing."""
         self.merge(rows, lambda stored, new: self._without(stored, new).unionByName(new))
 
-    def insert_missing(self, rows: DataFrame, time_column: str | None = None) -> None:
-        """Of rows with distinct keys, append those whose key is not stored. A repeat adds nothing.
-
-        Given a ``time_column`` that is part of the key and never null, only the stored rows within
-        the time range of the new ones are read.
-        """
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Of rows with distinct keys, append those with a new key. A repeat adds nothing."""
         if not self.exists():
             self.append(rows)
             return
-        with storage.cached(rows):
-            stored = self.read()
-            if time_column:
-                micros = F.unix_micros(time_column)
-                bounds = rows.agg(F.min(micros), F.max(micros)).first()
-                first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-                stored = stored.where(F.col(time_column).between(first, last))
-            self.append(self._without(rows, stored))
+        with storage.cached(self._completed(rows)) as rows:
+            self.append(self.missing(rows))
+
+    def missing(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not stored. A row's partition must follow from its key.
+
+        Only their partitions are read. Unless the rows are very many, the hashes of their keys
+        filter that scan, so that the shuffle grows with them and not with the table.
+        """
+        stored = self.stored()
+        if self.spec.partition_by:
+            stored = stored.where(self.touched_by(rows))
+        if rows.count() <= MAX_BROADCAST_KEYS:
+            key_hash = F.xxhash64(*(self.spec.key or self.spec.columns))
+            wanted = F.broadcast(rows.select(key_hash.alias("_wanted")))
+            stored = stored.join(wanted, key_hash == F.col("_wanted"), "left_semi")
+        return self._without(rows, stored)
+
+    def save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        """Write rows as they are dealt to tasks: each task writes a file for each partition."""
+        rows, partitions = self._completed(rows), list(self.spec.partition_by)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*partitions, *self.spec.sort_by)
+        rows.write.options(**_WRITE_OPTIONS | options).save(
+            self.path, self.file_format, mode, partitions
+        )
+
+    def _nothing(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.spec.stored_schema).limit(0)
+
+    def _completed(self, rows: DataFrame) -> DataFrame:
+        """Just the stored columns, with those hidden ones filled in that the rows lack."""
+        defaults = {READING_MONTH: reading_month(), BATCH_ID: F.lit(None).cast("long")}
+        lacking = set(self.spec.stored_columns) - set(rows.columns)
+        filled = rows.withColumns({name: defaults[name] for name in lacking & defaults.keys()})
+        return filled.select(self.spec.stored_columns)
 
     def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         """The rows whose key is not among the others'; nulls equal each other."""
@@ -176,48 +250,18 @@ class Table:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, yet split the large ones over many tasks."""
-        partitions = self.spec.partition_by
-        return rows.select(self.spec.columns).hint("rebalance", *partitions) if partitions else rows
+        rows, partitions = self._completed(rows), self.spec.partition_by
+        if partitions in ((), (_ONLY_PARTITION,)):
+            return rows
+        return rows.hint("rebalance", *partitions, *self.spec.sort_by)
 
-    def _save(self, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(self.spec.columns).write.options(**_WRITE_OPTIONS)
-        writer.save(self.path, self.file_format, mode, list(self.spec.partition_by))
 
+def reading_month() -> Column:
+    """The value of ``READING_MONTH`` for a row."""
+    return F.trunc(clock.day_of("timestamp"), "month")
 
-@dataclass(frozen=True)
-class Editions:
-    """A table that is replaced as a whole, by appending a numbered edition to its folder.
-
-    Readers take the highest edition that Spark has marked as complete. Nothing is overwritten, so
-    a new edition may be computed from the current one, and a failed write is never seen.
-    """
 
-    folder: Table
-
-    def latest(self, before: int | None = None) -> Table | None:
-        """The newest complete edition, or the newest with a number below ``before``."""
-        complete = self._complete()
-        numbers = [number for number in complete if before is None or number < before]
-        return replace(self.folder, path=complete[max(numbers)]) if numbers else None
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of the ``latest`` edition; none if there is no such edition."""
-        edition = self.latest(before)
-        return edition.read() if edition else self.folder.empty()
-
-    def has(self, number: int) -> bool:
-        return number in self._complete()
-
-    def publish(self, rows: DataFrame, number: int | None = None) -> None:
-        """Append the next edition, or the one with that number unless it is there already."""
-        if number is None:
-            number = max(self._complete(), default=0) + 1
-        if not self.has(number):
-            attempt = f"{self.folder.path}/edition={number}-{uuid4().hex[:8]}"
-            replace(self.folder, path=attempt).append(rows)
-
-    def _complete(self) -> dict[int, str]:
-        pattern = f"{storage.escape_glob(self.folder.path)}/edition=*/_SUCCESS"
-        markers = storage.matching(self.folder.spark, pattern)
-        found = (re.fullmatch(r"(.*/edition=(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
-        return {int(match[2]): match[1] for match in found if match}
+def content_digest(columns: Sequence[str]) -> Column:
+    """An aggregate that is the same for the same rows, in whatever order and files they come."""
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20, 0)")))

@@ -1,11 +1,15 @@
 """Events raised from the stream of readings: alerts, notices, zone changes and silence.
 
 Notices and zone changes depend on what a location did before. That memory is a table with one row
-per location, of which each micro-batch publishes an edition. Unlike per-key state in a Python
-function, this lets a batch be reduced to one row per location and time before any task gets a
-whole location, and it keeps the work in the JVM.
+per location. Unlike per-key state in a Python function, this lets a batch be reduced to one row per
+location and time before any task gets a whole location, and it keeps the work in the JVM.
+
+A location's times within the tolerated lateness of its newest stay open. Their events are written
+at once, under the batch number ``OPEN``, and each later batch writes them anew until they close.
+So after any run the table holds the result for all input so far, however that was delivered.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
@@ -17,16 +21,22 @@ from pyspark.sql.streaming import StreamingQuery
 from hazelake.feeds import LOCATION, POSITION
 from hazelake.functions import clock
 from hazelake.functions.health import ALERT_AQI, ALERT_RISK_SCORE, GEO_RISK_ZONE
+from hazelake.functions.vectors import scan
 from hazelake.operators.enrichment import alerting, scored
 from hazelake.operators.series import along, index_series
 from hazelake.operators.versions import greatest_per_key
+from hazelake.session import run_together
 from hazelake.sources.bronze import stream_readings
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import LOCATIONS, NAMES, PLACE
-from hazelake.sources.storage import cached
+from hazelake.sources.storage import materialize
 from hazelake.sources.tables import BATCH_ID, TableSpec
 from hazelake.streaming.runner import LATENESS, append_stream, for_each_batch, tolerating
 
+log = logging.getLogger(__name__)
+
+OPEN = -2
+
 NOTICE_PAUSE = timedelta(hours=6)
 SILENCE = timedelta(hours=3)
 
@@ -45,10 +55,17 @@ ZONE_CHANGES = TableSpec.per_batch(
     f"{NAMES}, timestamp timestamp, from_zone string, to_zone string, aqi double, "
     "previous_change timestamp",
 )
-LAST_NOTICES = TableSpec("last_notices", f"{NAMES}, timestamp timestamp, notice_number int")
-LAST_ZONES = TableSpec(
-    "last_zones", f"{NAMES}, timestamp timestamp, to_zone string, zone_since timestamp"
-)
+
+
+def _memory(name: str, fields: str) -> TableSpec:
+    """A table with two slots. A batch reads one and replaces the other, so it can be replayed."""
+    return TableSpec(
+        name, f"{NAMES}, timestamp timestamp, {fields}", ("slot",), hidden=("slot int",)
+    )
+
+
+LAST_NOTICES = _memory("last_notices", "notice_number int")
+LAST_ZONES = _memory("last_zones", "to_zone string, zone_since timestamp")
 
 
 def raise_alerts(lake: Lake) -> StreamingQuery:
@@ -88,99 +105,121 @@ def _peaks(readings: DataFrame) -> DataFrame:
     return series.select(*LOCATION, F.timestamp_seconds(seconds).alias("timestamp"), "aqi")
 
 
-def next_notices(alerts: DataFrame, last: DataFrame, pause: timedelta = NOTICE_PAUSE) -> DataFrame:
+def next_notices(peaks: DataFrame, last: DataFrame, pause: timedelta = NOTICE_PAUSE) -> DataFrame:
     """The alerts that come at least ``pause`` after their location's notice before, numbered on.
 
-    ``last`` holds each location's last notice so far. Suppressed alerts do not extend the pause.
+    ``last`` holds each location's last closed notice. Suppressed alerts do not extend the pause.
     """
 
-    def admit(sent: Column, alert: Column) -> Column:
-        previous = F.coalesce(F.try_element_at(sent, F.lit(-1))["timestamp"], "last.timestamp")
+    def admit(notice: Column, alert: Column) -> Column:
+        previous = F.coalesce(notice["timestamp"], "last.timestamp")
         waited = F.unix_seconds(alert["timestamp"]) - F.unix_seconds(previous)
-        return F.when(waited < pause.total_seconds(), sent).otherwise(F.array_append(sent, alert))
+        return F.when(waited.isNull() | (waited >= pause.total_seconds()), alert)
 
-    none_sent = F.array().cast("array<struct<timestamp: timestamp, aqi: double>>")
+    notices = scan("alerts", admit, "struct<timestamp: timestamp, aqi: double, is_open: boolean>")
     return (
-        _peaks(alerts)
-        .groupBy(*LOCATION)
-        .agg(F.sort_array(F.collect_list(F.struct("timestamp", "aqi"))).alias("alerts"))
+        peaks.groupBy(*LOCATION)
+        .agg(F.sort_array(F.collect_list(F.struct("timestamp", "aqi", "is_open"))).alias("alerts"))
         .join(last.alias("last"), list(LOCATION), "left")
         .select(
             *LOCATION,
             F.coalesce("last.notice_number", F.lit(0)).alias("sent_before"),
-            F.posexplode(F.aggregate("alerts", none_sent, admit)).alias("index", "notice"),
+            F.posexplode(notices).alias("index", "notice"),
         )
         .withColumn("notice_number", F.col("sent_before") + F.col("index") + 1)
         .select(*LOCATION, "notice_number", "notice.*")
     )
 
 
-def next_zones(readings: DataFrame, last: DataFrame) -> DataFrame:
-    """The times at which a location ``changed`` its zone, and its newest time in any case.
+def next_zones(peaks: DataFrame, last: DataFrame) -> DataFrame:
+    """The times at which a location ``changed`` its zone, and its newest closed time in any case.
 
-    ``last`` holds each location's newest time so far, its zone then, and since when it was in it.
-    Changes that are out cannot be taken back, so readings no newer than that time are ignored.
+    ``last`` holds each location's newest closed time so far, its zone then, and since when it was
+    in it.
     """
-    last = last.withColumnsRenamed({"timestamp": "last_seen", "to_zone": "last_zone"})
     timeline = along("timestamp")
     earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     change_time = F.when(F.col("changed"), F.col("timestamp"))
     return (
-        _peaks(readings)
-        .join(last, list(LOCATION), "left")
-        .where(F.isnull("last_seen") | (F.col("timestamp") > F.col("last_seen")))
+        peaks.join(
+            last.drop("timestamp").withColumnRenamed("to_zone", "last_zone"), list(LOCATION), "left"
+        )
         .withColumn("to_zone", GEO_RISK_ZONE.classify("aqi"))
         .withColumns(
             {
                 "from_zone": F.coalesce(F.lag("to_zone").over(timeline), "last_zone"),
-                "is_newest": F.isnull(F.lead("timestamp").over(timeline)),
+                "is_newest": ~F.col("is_open") & F.lead("is_open", default=True).over(timeline),
             }
         )
         .withColumn("changed", ~F.equal_null("from_zone", "to_zone"))
         .where(F.col("changed") | F.col("is_newest"))
         .withColumn("previous_change", F.coalesce(F.max(change_time).over(earlier), "zone_since"))
         .withColumn("zone_since", F.coalesce(change_time, "previous_change"))
-        .drop("last_seen", "last_zone", "is_newest")
+        .drop("last_zone", "is_newest")
     )
 
 
 def _run_with_memory(
     lake: Lake,
-    stream: DataFrame,
+    readings: DataFrame,
     advance: Callable[[DataFrame, DataFrame], DataFrame],
     is_event: Column,
     events: TableSpec,
     memory: TableSpec,
+    lateness: timedelta,
 ) -> StreamingQuery:
-    """Append the events among ``advance(batch, memory)`` and remember each location's newest row.
+    """Write the events among ``advance(peaks, memory)``; remember the open and newest closed rows.
 
-    A batch reads the edition of the memory from before it, so its replay gives the same events.
+    Closed events cannot be taken back, so a reading no newer than its location's memory is dropped.
     """
-    editions = lake.editions(memory)
-    remembered = [name for name in memory.columns if name not in (*LOCATION, "timestamp")]
+    held = _memory(f"{events.name}_open", "aqi double")
+    seconds = F.unix_seconds("timestamp")
+    horizon = F.max(seconds).over(Window.partitionBy(*LOCATION)) - lateness.total_seconds()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        last = editions.read(before=batch_id)
-        with cached(advance(batch, last)) as steps:
-            lake.table(events).put_batch(steps.where(is_event), batch_id)
-            known = last.unionByName(steps.select(memory.columns))
-            newest = greatest_per_key(known, LOCATION, ["timestamp", *remembered])
-            editions.publish(newest, batch_id)
-
-    return for_each_batch(lake, stream, events, write)
-
-
-def send_notices(lake: Lake, pause: timedelta = NOTICE_PAUSE) -> StreamingQuery:
+        def recalled(spec: TableSpec) -> DataFrame:
+            return lake.table(spec).stored().where(F.col("slot") != batch_id % 2).drop("slot")
+
+        def remember(spec: TableSpec, rows: DataFrame) -> None:
+            lake.table(spec).replace_partitions(rows.withColumn("slot", F.lit(batch_id % 2)))
+
+        last = recalled(memory)
+        is_late = [
+            *(batch[name] == last[name] for name in LOCATION), batch.timestamp <= last.timestamp
+        ]
+        if dropped := batch.join(last, is_late, "left_semi").count():
+            log.warning("%s: dropped %d rows that arrived too late", events.name, dropped)
+        timely = batch.join(last, is_late, "left_anti").unionByName(recalled(held))
+        peaks = materialize(_peaks(timely).withColumn("is_open", seconds >= horizon))
+        steps = materialize(advance(peaks, last))
+
+        known = last.unionByName(steps.where(~F.col("is_open")).select(memory.columns))
+        newest = greatest_per_key(known, LOCATION, memory.columns[len(LOCATION) :])
+        number = F.when(F.col("is_open"), OPEN).otherwise(batch_id).cast("long")
+        written = steps.where(is_event).withColumn(BATCH_ID, number)
+        writes = [
+            partial(lake.table(events).replace_partitions, written, [[OPEN]]),
+            partial(remember, memory, newest),
+            partial(remember, held, peaks.where("is_open")),
+        ]
+        run_together(lake.spark, writes)
+
+    indexed = readings.where(F.isnotnull("aqi")).select(held.columns)
+    return for_each_batch(lake, indexed, events, write)
+
+
+def send_notices(
+    lake: Lake, pause: timedelta = NOTICE_PAUSE, lateness: timedelta = LATENESS
+) -> StreamingQuery:
     """Append a notice for an alerting location, but at most one in any ``pause``."""
-    alerts = alerting(scored(stream_readings(lake))).select(*LOCATION, "timestamp", "aqi")
-    advance = partial(next_notices, pause=pause)
-    return _run_with_memory(lake, alerts, advance, F.lit(True), NOTICES, LAST_NOTICES)
+    alerts, advance = alerting(scored(stream_readings(lake))), partial(next_notices, pause=pause)
+    return _run_with_memory(lake, alerts, advance, F.lit(True), NOTICES, LAST_NOTICES, lateness)
 
 
-def track_zones(lake: Lake) -> StreamingQuery:
+def track_zones(lake: Lake, lateness: timedelta = LATENESS) -> StreamingQuery:
     """Append an event for a location's first zone and for each move into another."""
-    readings = stream_readings(lake).select(*LOCATION, "timestamp", "aqi")
-    return _run_with_memory(lake, readings, next_zones, F.col("changed"), ZONE_CHANGES, LAST_ZONES)
+    readings, changed = stream_readings(lake), F.col("changed")
+    return _run_with_memory(lake, readings, next_zones, changed, ZONE_CHANGES, LAST_ZONES, lateness)
 
 
 def stream_live_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,20 +4,19 @@ Each stream keeps its progress in the lake under the name of the table that it f
 again, after a stop or a failure, picks up where it left off and neither loses nor repeats rows.
 """
 
-import json
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazelake.session import TIMESTAMP_ENCODING, is_local
-from hazelake.sources import storage
 from hazelake.sources.lake import Lake
-from hazelake.sources.tables import FILE_OPTIONS, Table, TableSpec
+from hazelake.sources.tables import BATCH_ID, FILE_OPTIONS, READING_MONTH, TableSpec, reading_month
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +30,14 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# State on executor disks, with only its changes uploaded after each batch.
+# Unless the user sets a provider: state on executor disks, of which only changes are uploaded.
 ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # A local disk renames atomically and Hadoop keeps checksums on it already. Spark's default way of
@@ -50,9 +50,6 @@ LOCAL_DISK_PROGRESS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
-# Heap to allow per byte of compressed input whose rows all pass through the state.
-HEAP_PER_INPUT_BYTE = 150
-
 _starting = threading.Lock()
 
 
@@ -61,35 +58,48 @@ def tolerating(rows: DataFrame, lateness: timedelta) -> DataFrame:
     return rows.withWatermark("timestamp", f"{lateness // timedelta(seconds=1)} seconds")
 
 
-def append_stream(
-    lake: Lake, rows: DataFrame, spec: TableSpec, state_inputs: Sequence[Table] = ()
-) -> StreamingQuery:
-    """Append a stream to a table, exactly once.
+def append_stream(lake: Lake, rows: DataFrame, spec: TableSpec) -> StreamingQuery:
+    """Append a stream to a table, exactly once. Readers see whole batches only.
 
-    ``state_inputs`` are the tables that the stream's state grows with, if it has any.
+    Spark lists the table's files in a log of its own, so nothing else may write to it.
     """
+    if READING_MONTH in spec.partition_by:
+        rows = rows.withColumn(READING_MONTH, reading_month())
     writer = (
-        rows.select(spec.columns)
+        rows.select(spec.stored_columns)
         .writeStream.format(lake.file_format)
         .partitionBy(*spec.partition_by)
         .options(path=lake.table(spec).path, **FILE_OPTIONS)
     )
-    return _run(lake, writer, spec, state_inputs)
+    return _run(lake, writer, spec)
 
 
-def for_each_batch(
+def append_batches(
     lake: Lake,
     rows: DataFrame,
     spec: TableSpec,
-    write: Callable[[DataFrame, int], None],
-    state_inputs: Sequence[Table] = (),
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> StreamingQuery:
+    """Append a stream exactly once to a table that repairs and compactions may rewrite.
+
+    Each micro-batch passes through ``finish``, and its rows are stored with its number.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lake.table(spec).append_once(finish(batch), BATCH_ID, F.lit(batch_id).cast("long"))
+
+    return _run(lake, rows.writeStream.foreachBatch(write), spec)
+
+
+def for_each_batch(
+    lake: Lake, rows: DataFrame, spec: TableSpec, write: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Pass the new or changed rows of each micro-batch, and its number, to ``write``.
 
     Spark replays a batch that was cut short, so writing one twice must equal writing it once.
     Spark cannot see which columns ``write`` uses: select them in ``rows`` to keep the scan narrow.
     """
-    return _run(lake, rows.writeStream.outputMode("update").foreachBatch(write), spec, state_inputs)
+    return _run(lake, rows.writeStream.outputMode("update").foreachBatch(write), spec)
 
 
 def late_rows(query: StreamingQuery) -> int:
@@ -98,43 +108,13 @@ def late_rows(query: StreamingQuery) -> int:
     return sum(step.numRowsDroppedByWatermark for step in steps)
 
 
-def has_started(lake: Lake, spec: TableSpec) -> bool:
-    """Whether the stream that feeds a table has ever begun a micro-batch."""
-    return _newest_entry(lake, spec, "offsets") is not None
-
-
-def saved_watermark(lake: Lake, spec: TableSpec) -> int | None:
-    """The watermark with which a table's stream will resume, in seconds since the epoch."""
-    commit = _newest_entry(lake, spec, "commits")
-    if commit is None:
-        return None
-    _version, content = storage.read_text(lake.spark, commit).splitlines()
-    return json.loads(content)["nextBatchWatermarkMs"] // 1000 or None
-
-
-def _newest_entry(lake: Lake, spec: TableSpec, journal: str) -> str | None:
-    """The file of the last micro-batch in one of the journals of a progress folder."""
-    pattern = f"{storage.escape_glob(lake.progress_folder(spec))}/{journal}/[0-9]*"
-    entries = storage.matching(lake.spark, pattern)
-    return max(entries, key=lambda path: int(path.rpartition("/")[2]), default=None)
-
-
-def state_settings(spark: SparkSession, state_inputs: Sequence[Table]) -> dict[str, str]:
-    """Where state goes: to RocksDB, unless a single machine can hold it on its faster heap."""
-    if not is_local(spark):
-        return ROCKSDB_STATE
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    input_bytes = sum(storage.size_in_bytes(spark, table.path) for table in state_inputs)
-    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return settings if input_bytes * HEAP_PER_INPUT_BYTE < heap_bytes else settings | ROCKSDB_STATE
-
-
-def _run(
-    lake: Lake, writer: DataStreamWriter, spec: TableSpec, state_inputs: Sequence[Table]
-) -> StreamingQuery:
-    writer.option("checkpointLocation", lake.progress_folder(spec)).trigger(availableNow=True)
-    settings = STREAM_SETTINGS | state_settings(lake.spark, state_inputs)
-    if lake.root.startswith("file:"):
+def _run(lake: Lake, writer: DataStreamWriter, spec: TableSpec) -> StreamingQuery:
+    progress = lake.progress_folder(spec)
+    writer.option("checkpointLocation", progress).trigger(availableNow=True)
+    settings = STREAM_SETTINGS | ROCKSDB_STATE
+    if is_local(lake.spark):
+        settings["spark.sql.shuffle.partitions"] = str(lake.spark.sparkContext.defaultParallelism)
+    if progress.startswith("file:"):
         settings |= LOCAL_DISK_PROGRESS
     with _starting, _unless_configured(lake.spark, settings):
         query = writer.start()

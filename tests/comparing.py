@@ -9,17 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from hazelake.queries import with_shared_relations
-from hazelake.sources.schemas import INPUT_TABLES
 
 
 def run_sql(data_dir: Path | str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables that a folder has."""
     with duckdb.connect() as database:
-        for spec in INPUT_TABLES:
-            path = Path(data_dir, f"{spec.name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(spec.name)
+                database.read_parquet(str(files)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 

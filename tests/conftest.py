@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # Half an hour off the full hour and with summer time: no result may depend on it.
@@ -31,14 +32,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_lake(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_lake("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_lake("sf0.01")
 
 
 @pytest.fixture(scope="session")

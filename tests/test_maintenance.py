@@ -33,11 +33,11 @@ def test_a_reload_replaces_just_its_days(inputs, lake):
     assert outside <= inputs.files_of(spec)
 
 
-def test_a_backfill_replaces_unpaired_rows_once_their_weather_is_there(inputs, lake):
+def test_a_rebuild_replaces_unpaired_rows_once_their_weather_is_there(inputs, lake):
     inputs.readings(reading("2024-01-01T12:00"), reading("2024-01-02T00:00"))
-    maintenance.backfill_environment(lake)
+    maintenance.rebuild_history(lake)
     inputs.weather(weather("2024-01-01"), weather("2024-01-02"))
-    maintenance.backfill_environment(lake, first=date(2024, 1, 2))
+    maintenance.rebuild_history(lake, first=date(2024, 1, 2))
     assert tuples(lake.table(maintenance.ENVIRONMENT_HISTORY).read(), "timestamp", "day") == [
         (at("2024-01-01T12:00"), None),
         (at("2024-01-02T00:00"), 1),
@@ -101,7 +101,7 @@ def test_a_repair_fills_each_reading_once_and_leaves_the_others(inputs, lake):
 
 
 def test_merging_the_location_list_again_adds_no_rows(inputs, lake):
-    dimension = lake.editions(locations.CURRENT_LOCATIONS)
+    dimension = lake.table(locations.CURRENT_LOCATIONS)
     inputs.readings(reading(None), reading(None, AWAY))
     inputs.add(LOCATIONS, [{**HOME, "latitude": 11.0}, place("Westland", "Clover")])
     for actions in (["updated", "retired", "inserted"], ["unchanged", "retired", "unchanged"]):

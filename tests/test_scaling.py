@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hazelake.feeds import AIR
+from hazelake.feeds import AIR, ALL_MEASURES, LOCATION
 from hazelake.operators.enrichment import alerting
-from hazelake.plans import maintenance, silver
+from hazelake.plans import gold, maintenance, silver
 from hazelake.queries import named_queries
 from hazelake.reports.environment import (
     MONTHLY_INPUT,
@@ -16,7 +16,7 @@ from hazelake.reports.environment import (
     rolling_report,
 )
 from hazelake.sources import tables
-from hazelake.sources.schemas import BRONZE, GOLD_ENVIRONMENT, SILVER
+from hazelake.sources.schemas import FACT_ENVIRONMENT, GOLD_ENVIRONMENT, SILVER
 from tests.building import Inputs, at, hours_from, reading, weather
 
 COPIES = 5000
@@ -35,6 +35,10 @@ def steps(plan_text, name):
     return len(re.findall(rf"^\(\d+\) {name}$", plan_text, re.MULTILINE))
 
 
+def shuffled_rows(plan_text):
+    return map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", plan_text))
+
+
 def columns_read(plan_text):
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan_text)[1]))
 
@@ -70,13 +74,21 @@ def test_a_time_text_is_parsed_once_and_only_needed_columns_are_read(spark, plan
     assert columns_read(text) == {"state", "capital", "timestamp", "aqi"}
 
 
-def test_only_a_small_table_is_spread(plan, lake, monkeypatch):
-    table = lake.input(BRONZE[AIR])
-    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 1)
-    has_cores_to_spare = lake.spark.sparkContext.defaultParallelism > 2
-    assert steps(plan(table.spread(table.read(), ["state"])), "Exchange") == has_cores_to_spare
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 1)
-    assert steps(plan(table.spread(table.read(), ["state"])), "Exchange") == 0
+def test_a_small_delivery_shuffles_few_stored_facts(spark, plan, lake):
+    def facts(first, last):
+        measures = (F.col("id").cast("double").alias(name) for name in ALL_MEASURES)
+        names = (F.lit("Same").alias(name) for name in LOCATION)
+        return gold.FACTS.of(spark.range(first, last).select(*names, *measures))
+
+    table = lake.table(FACT_ENVIRONMENT)
+    table.append(facts(0, COPIES))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        missing = table.missing(facts(COPIES - 5, COPIES + 5))
+        assert sorted(row.aqi for row in missing.collect()) == list(range(COPIES, COPIES + 5))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert max(shuffled_rows(plan(missing))) == 10
 
 
 def test_a_backlog_is_typed_in_portions(inputs, lake, monkeypatch):
@@ -107,5 +119,4 @@ def copies_dir(tmp_path_factory):
 def test_copies_of_a_row_are_merged_before_they_are_shuffled(spark, plan, copies_dir, name):
     result = named_queries()[name](spark, copies_dir)
     assert result.collect()
-    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)\)", plan(result))
-    assert 0 < max(map(float, shuffled)) < COPIES / 100
+    assert 0 < max(shuffled_rows(plan(result))) < COPIES / 100

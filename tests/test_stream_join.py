@@ -13,7 +13,7 @@ from hazelake.operators.weather_join import pair_with_weather
 from hazelake.plans.replay import PAIRED_READINGS
 from hazelake.plans.silver import type_feed
 from hazelake.sources.bronze import read_readings, read_weather
-from hazelake.streaming.join import append_paired
+from hazelake.streaming.join import JoinOptions, append_paired
 from hazelake.streaming.runner import LATENESS
 from tests.building import AWAY, HOME, at, reading, weather
 from tests.comparing import assert_same_rows, tuples
@@ -51,27 +51,65 @@ def run_join(inputs, lake, readings, reports, **options):
     inputs.weather(*(weather(f"{day:%Y-%m-%d}", where) for where, day in reports))
     for feed in (AIR, WEATHER):
         type_feed(lake, feed)
-    return append_paired(lake, PAIRED_READINGS, **options)
+    return append_paired(lake, PAIRED_READINGS, JoinOptions(**options))
 
 
-@pytest.mark.parametrize("min_heavy_rows", [1, 10**6], ids=["in lanes", "plain"])
-def test_backlogs_nights_and_replays_all_follow_the_watermark(inputs, lake, min_heavy_rows):
-    random = Random(min_heavy_rows)
+@pytest.mark.parametrize(("lanes", "seed"), [(4, 1), (1, 10**6)], ids=["in lanes", "plain"])
+def test_backlogs_nights_and_replays_all_follow_the_watermark(inputs, lake, lanes, seed):
+    random = Random(seed)
     # A history, a night, an outage of the weather feed, and the catch-up after it.
     deliveries = [delivery(random, *days) for days in ((6, 6), (7, 7), (13, 8), (19, 19))]
     for number, feeds in enumerate(deliveries):
-        run_join(inputs, lake, *feeds, min_heavy_rows=min_heavy_rows)
+        run_join(inputs, lake, *feeds, lanes=lanes)
         if number == 0:
             inputs.lose_last_commit(PAIRED_READINGS)
     paired = tuples(lake.table(PAIRED_READINGS).read(), "state", "timestamp", "date")
     assert Counter(paired) == expected_pairs(deliveries)
 
 
-def test_a_backlog_does_not_pass_through_the_state(inputs, lake):
+@pytest.mark.parametrize("catching_up", ["weather", "air", "neither"])
+def test_the_faster_feeds_latest_time_survives_a_restart(inputs, lake, catching_up):
+    def days(*numbers, hours=0):
+        return [(HOME, NEW_YEAR + timedelta(number - 1, hours=hours)) for number in numbers]
+
+    deliveries = {
+        "weather": [(days(10, 15, 20, hours=5), days(10)), ([], days(20))],
+        "air": [(days(10, 15, hours=5), days(10, 20)), (days(20, hours=5), [])],
+        "neither": [(days(10, 15, 20, hours=5), days(10, 20)), ([], [])],
+    }[catching_up]
+    for feeds in deliveries:
+        run_join(inputs, lake, *feeds)
+    paired = tuples(lake.table(PAIRED_READINGS).read(), "state", "timestamp", "date")
+    assert len(paired) == 3 and Counter(paired) == expected_pairs(deliveries)
+
+
+@pytest.mark.parametrize("first", [NEW_YEAR, at("1969-11-01")], ids=["recent", "around 1970"])
+def test_both_feeds_pass_whole_through_the_join(inputs, lake, first):
+    days = [(HOME, first + number * DAY) for number in range(100)]
+    query = run_join(inputs, lake, days, days, lanes=1)
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 300
+    assert lake.table(PAIRED_READINGS).read().count() == 199
+
+
+def test_a_history_that_is_left_to_a_backfill_does_not_pass_through_the_state(inputs, lake):
     days = [(HOME, NEW_YEAR + number * DAY) for number in range(100)]
-    query = run_join(inputs, lake, days, days)
+    query = run_join(inputs, lake, days, days, lanes=1, since=days[-1][1].date())
     assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) < 10
-    assert lake.table(PAIRED_READINGS).read().count() == 199
+    assert lake.table(PAIRED_READINGS).read().count() == 2
+
+
+def test_a_location_that_turns_hot_later_is_split_over_tasks(inputs, lake):
+    run_join(inputs, lake, [(AWAY, NEW_YEAR)], [(AWAY, NEW_YEAR)], lanes=16)
+    inputs.readings(*[reading("2024-01-02T05:00")] * 1000).weather(weather("2024-01-02"))
+    for feed in (AIR, WEATHER):
+        type_feed(lake, feed)
+    task = F.spark_partition_id().cast("double")
+    append_paired(lake, PAIRED_READINGS, finish=lambda pairs: pairs.withColumn("aqi", task))
+    hot = lake.table(PAIRED_READINGS).read().where(F.col("state") == HOME["state"])
+    per_task = Counter(tuples(hot, "aqi"))
+    assert per_task.total() == 1000 and max(per_task.values()) < 600
+    with pytest.raises(ValueError, match="only the lateness"):
+        append_paired(lake, PAIRED_READINGS, JoinOptions(lanes=2))
 
 
 def test_lanes_split_a_heavy_key_and_leave_the_join_as_it_was(spark):
