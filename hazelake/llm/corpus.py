@@ -7,6 +7,9 @@ from hazelake.sources.storage import materialize
 
 BROADCAST_BYTES = 16 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars`` of each document."""
@@ -23,6 +26,16 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/pages.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send ``BATCH_BYTES`` to Python at a time, unless the user has chosen a size.
+
+    At Spark's default, buffers of text outside the heap take hundreds of megabytes an executor. The
+    setting stays, as it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def lookup_table(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Store the small side of a join, and have it broadcast if it measures at most ``max_bytes``.
 

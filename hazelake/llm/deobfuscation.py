@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.llm.corpus import use_small_batches
 from hazelake.llm.text import or_empty
 from hazelake.llm.tokens import slice_bounds
 
@@ -77,6 +78,7 @@ def _symbol(character: str) -> int:
 
 def train_character_model(documents: DataFrame) -> np.ndarray:
     """The cost of each symbol in each context, from all texts: 4 MB for a corpus of any size."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select(or_empty("text").alias("text"))
     counts = texts.mapInArrow(_count_grams, "gram long, count long")
     totals = counts.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import labelled_sample
+from hazelake.llm.corpus import labelled_sample, use_small_batches
 from hazelake.llm.text import or_empty
 
 # The classifier is fitted on this many labelled documents at most, at 2 KB of features each.
@@ -84,6 +84,7 @@ def train_classifier(
         for batch in batches:
             yield batch.set_column(0, "features", to_lists(pair_features(batch["text"])))
 
+    use_small_batches(documents.sparkSession)
     labels = labelled.select("doc_id", F.col("domain").cast("string").alias("label"))
     sample = labelled_sample(documents, labels, max_examples)
     examples = sample.mapInArrow(featurised, "features array<float>, label string").toArrow()

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import read_documents, read_labels, spare_name
+from hazelake.llm.corpus import read_documents, read_labels, spare_name, use_small_batches
 from hazelake.llm.domains import DomainClassifier, to_matrix, train_classifier
 from hazelake.llm.text import or_empty, words
 from hazelake.sources.storage import materialize
@@ -172,6 +172,7 @@ def fit_mixture(
     """
     if any(weight < 0 for weight in targets.values()) or size < 0 or max_rate <= 0:
         raise ValueError("weights and size must not be negative, and max_rate must be positive")
+    use_small_batches(documents.sparkSession)
     count = F.size(words("text")) if tokens is None else F.coalesce(tokens, F.lit(0))
     memberships = materialize(
         documents.select(

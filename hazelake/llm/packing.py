@@ -17,16 +17,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hazelake.llm.corpus import read_documents
+from hazelake.llm.corpus import read_documents, spare_name, use_small_batches
 from hazelake.llm.text import or_empty
 from hazelake.llm.tokens import Encoder, Vocabulary, slice_bounds
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 
-# A task holds one piece of each of this many documents: at most 128 MB of ids by default.
+# A task packs the pieces of this many documents.
 POOL_DOCUMENTS = 16_384
 
 
@@ -52,6 +51,7 @@ def cut_into_pieces(
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][first:last], ended, np.diff(bounds) + 1, capacity)
 
+    use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
@@ -147,39 +147,27 @@ def pool_count(documents: DataFrame, pool_documents: int = POOL_DOCUMENTS) -> in
 def place_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """The pieces with the ``sequence_id`` that they go into and their ``offset`` in it.
 
-    Only ``length`` decides. Pieces of equal length are taken in the order of their other columns,
-    so a task that runs again packs the same way.
+    Only the lengths go to Python, while the rows wait in Spark, which can spill them. Pieces of
+    equal length are taken in the order of their other columns, so a task that runs again packs the
+    same way.
     """
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id, short = TaskContext.get().partitionId() << 32, []
-        for batch in batches:
-            # Full pieces come first, and pass straight through as sequences of their own.
-            full = int(np.count_nonzero(batch["length"].to_numpy() == capacity))
-            yield _placed(batch[:full], next_id + np.arange(full), np.zeros(full, np.int64))
-            next_id += full
-            if full < len(batch):
-                short.append(batch[full:])
-        lengths = [length for batch in short for length in batch["length"].to_pylist()]
+    def pack_pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        lengths = [length for batch in batches for length in batch.to_pylist()]
         places = np.empty((2, len(lengths)), np.int64)
-        for sequence_id, items in enumerate(best_two_fit(lengths, capacity), next_id):
+        first_id = TaskContext.get().partitionId() << 32
+        for sequence_id, items in enumerate(best_two_fit(lengths, capacity), first_id):
             offset = 0
             for item in items:
                 places[:, item] = sequence_id, offset
                 offset += lengths[item]
-        for batch in short:
-            yield _placed(batch, *places[:, : len(batch)])
-            places = places[:, len(batch) :]
-
-    pieces = pieces.drop("sequence_id", "offset")
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    dealt = pieces.repartition(pools).sortWithinPartitions(F.desc("length"), *pieces.columns)
-    return dealt.mapInArrow(pack_pool, schema)
-
+        yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
 
-def _placed(batch: pa.RecordBatch, sequence_ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-    numbered = batch.append_column("sequence_id", pa.array(sequence_ids))
-    return numbered.append_column("offset", pa.array(offsets))
+    # A place depends on the other rows of its pool, so Spark must not filter or reorder them first.
+    place = F.arrow_udf(pack_pool, "sequence_id long, offset long").asNondeterministic()
+    pieces, name = pieces.drop("sequence_id", "offset"), spare_name(pieces, "place")
+    dealt = pieces.repartition(pools).sortWithinPartitions(*pieces.columns)
+    return dealt.withColumn(name, place("length")).select(*pieces.columns, f"{name}.*")
 
 
 def pack_documents(

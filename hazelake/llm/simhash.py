@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import read_documents, spare_name
+from hazelake.llm.corpus import read_documents, spare_name, use_small_batches
 from hazelake.llm.text import ascii_lower, or_empty, shingle_hashes
 from hazelake.operators.components import connected_components
 from hazelake.sources.storage import materialize
@@ -43,6 +43,7 @@ def simhashes(documents: DataFrame, key: Column, width: int = SHINGLE_WORDS) ->
         for batch in batches:
             yield batch.set_column(1, "fingerprint", _majority_bits(batch["hashes"]))
 
+    use_small_batches(documents.sparkSession)
     hashes = shingle_hashes(ascii_lower(or_empty("text")), width)
     rows = documents.select(key.alias("key"), hashes.alias("hashes"))
     return rows.mapInArrow(fingerprinted, rows.schema[:1].add("fingerprint", "long"))

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Bounds on a task's memory: the text that it works on at once, and the words that it remembers.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
 MEMORY_BYTES = 24 << 20
 
 _WORDS_PER_CALL = 4096

@@ -14,7 +14,7 @@ from ahocorasick import Automaton
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import labelled_sample, read_documents, read_labels
+from hazelake.llm.corpus import labelled_sample, read_documents, read_labels, use_small_batches
 from hazelake.llm.deobfuscation import Restorer, train_character_model
 from hazelake.llm.text import or_empty
 from hazelake.sources.storage import materialize
@@ -228,6 +228,7 @@ def score_toxicity(
     Only the text is read. Every row stays, repeats included, and columns with the two new names
     are replaced.
     """
+    use_small_batches(documents.sparkSession)
     scored = documents.withColumn("score", model.score("text"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -236,6 +237,7 @@ def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below the threshold, unchanged and without a shuffle."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.score("text") < threshold)
 
 

@@ -4,9 +4,10 @@ from itertools import accumulate
 from operator import add
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import labelled_sample, lookup_table
+from hazelake.llm.corpus import BATCH_BYTES, labelled_sample, lookup_table, use_small_batches
 from hazelake.llm.text import running
 from tests.comparing import tuples
 from tests.llm.building import documents, physical_plan
@@ -37,3 +38,12 @@ def test_a_sample_is_bounded_and_drawn_from_documents_that_exist(spark):
     )
     assert len(set(tuples(labelled_sample(rows, labels, 5)))) == 5
     assert len(tuples(labelled_sample(rows, labels, 50))) == 19
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    use_small_batches(spark)
+    texts = spark.range(200, numPartitions=1).select(F.repeat(F.lit("a"), 100_000).alias("text"))
+    assert max(tuples(texts.mapInArrow(sizes, "size long")))[0] < BATCH_BYTES + 200_000
