@@ -57,6 +57,10 @@ ORDER = 4
 _SYMBOLS = 32
 _CONTEXTS = _SYMBOLS ** (ORDER - 1)
 
+# A task remembers so many restored words, from at most so many characters of text.
+_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_CHARS = 1 << 25
+
 _SIGNS = re.escape("".join(LOOKALIKES))
 _DISGUISED = re.compile(rf"[{_SIGNS}]|\w[{re.escape(SPACERS)}]+\w|(\w)\1\1")
 _DOUBLED = re.compile(r"(\w)\1")
@@ -146,10 +150,15 @@ class Restorer:
 
     def __init__(self, model: np.ndarray) -> None:
         self._costs = memoryview(model)
-        self._word = lru_cache(maxsize=1 << 18)(self._restore_word)
+        self._word = lru_cache(_REMEMBERED_WORDS)(self._restore_word)
+        self._chars_seen = 0
 
     def restore(self, text: str) -> str:
         """The likeliest undisguised form of a text, in lower case and with single spaces."""
+        self._chars_seen += len(text)
+        if self._chars_seen > _REMEMBERED_CHARS:
+            self._chars_seen = 0
+            self._word.cache_clear()
         joined = " ".join(["", *map(self._word, fold(text).split())])
         return _SPACED_OUT.sub(lambda run: f" {self._word(run[0][1:])}", joined)[1:]
 

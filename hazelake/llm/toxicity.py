@@ -5,7 +5,7 @@ texts. No cue has a negative weight, so friendly words cannot buy off an insult.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,6 +34,7 @@ MIN_LIFT = 4.5
 
 # The weight of both the absolute and the squared size of each cue's coefficient.
 _PENALTY = 1.0
+_CHANCE_FACTOR = 10
 _FIT_STEPS = 200
 
 
@@ -57,41 +58,53 @@ class CueCounter:
         return Counter(self._numbers[cue] for cue in found if cue in self._numbers)
 
 
-def _strength(counts: np.ndarray, n_words: np.ndarray | int) -> np.ndarray:
-    """A cue says less the longer the text, and its repeats say less than its first occurrence."""
-    return np.log1p(counts * np.sqrt(300 / (n_words + 30)))
+def _strength(counts: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    """What occurrences say, given how many a harmless text of that length would have.
+
+    Repeats say less than the first. Padding does not dilute a cue that harmless texts never have.
+    """
+    return np.log1p(counts / (1 + _CHANCE_FACTOR * by_chance))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margin / 2)) / 2
 
 
+@dataclass(frozen=True)
+class Regression:
+    """The weight of each cue and its frequency among harmless words, and the rest of the margin."""
+
+    cues: tuple[str, ...]
+    weights: np.ndarray
+    frequencies: np.ndarray
+    length_weight: float = 0.0
+    bias: float = 0.0
+
+    def score(self, text: str, counter: CueCounter) -> float:
+        found, n_words = counter.count(text), text.count(" ") + 1
+        cues, counts = list(found), np.array([*found.values()])
+        evidence = self.weights[cues] @ _strength(counts, n_words * self.frequencies[cues])
+        return _sigmoid(self.bias + evidence - self.length_weight * np.log1p(n_words))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The character model that restores texts, and the regression that scores them."""
 
     characters: np.ndarray
-    cues: tuple[str, ...]
-    weights: np.ndarray
-    length_weight: float
-    bias: float
+    regression: Regression
 
     def score(self, text: Column | str) -> Column:
         """A text's score from 0 to 1. Null counts as empty, and scores as any text without cues."""
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            restorer, counter = Restorer(self.characters), CueCounter(self.cues)
+            restorer, counter = Restorer(self.characters), CueCounter(self.regression.cues)
             for texts in batches:
-                restored = (restorer.restore(text.as_py()) for text in texts)
-                yield pa.array(_sigmoid(np.array([self._margin(t, counter) for t in restored])))
+                plain = (restorer.restore(text.as_py()) for text in texts)
+                yield pa.array([self.regression.score(text, counter) for text in plain], "double")
 
         return F.arrow_udf(scores, "double")(or_empty(text))
 
-    def _margin(self, restored: str, counter: CueCounter) -> float:
-        counts, n_words = counter.count(restored), restored.count(" ") + 1
-        evidence = self.weights[list(counts)] @ _strength(np.array([*counts.values()]), n_words)
-        return self.bias + evidence - self.length_weight * np.log1p(n_words)
-
 
 def restored(text: Column | str, characters: np.ndarray) -> Column:
     """The text without its disguises, under a model from ``train_character_model``."""
@@ -121,12 +134,8 @@ def train_toxicity_model(
     examples = materialize(sample.withColumn("text", restored("text", characters)))
     cues = _propose_cues(examples, max_cues)
     if not cues:
-        return ToxicityModel(characters, (), np.zeros(0), 0.0, 0.0)
-    weights, length_weight, bias = _fit(_count_cues(examples, cues).toArrow(), len(cues))
-    used = np.flatnonzero(weights)
-    return ToxicityModel(
-        characters, tuple(cues[at] for at in used), weights[used], length_weight, bias
-    )
+        return ToxicityModel(characters, Regression((), np.zeros(0), np.zeros(0)))
+    return ToxicityModel(characters, _fit(_count_cues(examples, cues).toArrow(), cues))
 
 
 def _propose_cues(examples: DataFrame, max_cues: int) -> list[str]:
@@ -165,26 +174,24 @@ def _count_cues(examples: DataFrame, cues: Sequence[str]) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, integers = CueCounter(cues), pa.list_(pa.int32())
         for batch in batches:
-            counts = [counter.count(text.as_py()) for text in batch["text"]]
-            yield (
-                batch.select(["label", "n_words"])
-                .append_column("cues", pa.array([list(found) for found in counts], integers))
-                .append_column(
-                    "counts", pa.array([[*found.values()] for found in counts], integers)
-                )
+            found = [counter.count(text.as_py()) for text in batch["text"]]
+            numbers = pa.array([list(counts) for counts in found], integers)
+            times = pa.array([list(counts.values()) for counts in found], integers)
+            yield batch.drop_columns("text").append_column("cues", numbers).append_column(
+                "counts", times
             )
 
-    measured = examples.withColumn("n_words", F.regexp_count("text", F.lit(" ")) + 1)
-    return measured.mapInArrow(
-        counted, "label boolean, n_words int, cues array<int>, counts array<int>"
-    )
+    n_words = F.regexp_count("text", F.lit(" ")) + 1
+    schema = "label boolean, n_words int, cues array<int>, counts array<int>"
+    return examples.select("text", "label", n_words.alias("n_words")).mapInArrow(counted, schema)
 
 
-def _fit(examples: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
-    """The weights of the cues and of the length, and the bias. Both classes count the same.
+def _fit(examples: pa.Table, cues: Sequence[str]) -> Regression:
+    """The regression on the cues that keep a weight. Both classes count the same.
 
     Each cue is scaled by the logarithm of its lift, so that the penalty spares the telling ones.
     """
+    n_cues = len(cues)
     is_toxic, n_words = examples["label"].to_numpy(), examples["n_words"].to_numpy()
     lists = examples["cues"].combine_chunks()
     row, cue = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
@@ -195,7 +202,8 @@ def _fit(examples: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
 
     lift = frequency(is_toxic, 0.1) / frequency(~is_toxic, 1.0)
     scale = np.log(lift) * (lift >= MIN_LIFT)
-    value = _strength(count, n_words[row]) * scale[cue]
+    harmless = frequency(~is_toxic, 0.1)
+    value = _strength(count, n_words[row] * harmless[cue]) * scale[cue]
     usual_length = np.log1p(n_words).mean()
     shortness = usual_length - np.log1p(n_words)
     importance = np.where(is_toxic, (~is_toxic).sum() / is_toxic.sum(), 1.0)
@@ -208,16 +216,26 @@ def _fit(examples: pa.Table, n_cues: int) -> tuple[np.ndarray, float, float]:
         penalties = _PENALTY * np.append(1 + coefficients[:-1], 0)
         return np.append(of_cues, [errors @ shortness, errors.sum()]) + penalties
 
-    # Resilient propagation: a coefficient's step grows while its gradient keeps its sign.
-    floor = np.append(np.zeros(n_cues + 1), -np.inf)
+    fitted = _minimise(gradient, floor=np.append(np.zeros(n_cues + 1), -np.inf))
+    used, (length_weight, bias) = np.flatnonzero(fitted[:n_cues]), fitted[n_cues:]
+    return Regression(
+        tuple(cues[number] for number in used),
+        fitted[used] * scale[used],
+        harmless[used],
+        length_weight,
+        bias + length_weight * usual_length,
+    )
+
+
+def _minimise(gradient: Callable[[np.ndarray], np.ndarray], floor: np.ndarray) -> np.ndarray:
+    """Resilient propagation: a coefficient's step grows while its gradient keeps its sign."""
     coefficients, steps, signs = np.zeros(len(floor)), np.full(len(floor), 0.05), 0
     for _ in range(_FIT_STEPS):
         signs, before = np.sign(gradient(coefficients)), signs
         steps = np.minimum(steps * np.choose((signs * before).astype(int) + 1, (0.5, 1, 1.2)), 0.5)
         signs[signs * before < 0] = 0
         coefficients = np.maximum(coefficients - signs * steps, floor)
-    length_weight, bias = coefficients[n_cues:]
-    return coefficients[:n_cues] * scale, length_weight, bias + length_weight * usual_length
+    return coefficients
 
 
 def score_toxicity(

@@ -76,6 +76,12 @@ def test_disguised_insults_are_caught_although_only_plain_ones_were_labelled(spa
     assert Counter(tuples(scored, "doc_id", "predicted")) == {(0, 0): 40, (1, 1): len(DISGUISES)}
 
 
+def test_insults_at_the_end_of_a_long_text_are_not_diluted(spark, model):
+    rows = [(0, prose(1, 20_000)), (1, f"{prose(1, 20_000)} stupid worthless moron")]
+    scored = toxicity.score_toxicity(documents(spark, rows), model)
+    assert tuples(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
+
+
 def test_odd_rows_get_a_score_and_stay(spark, model):
     rows = documents(
         spark, [*ODD_DOCUMENTS, (1, "a1" * 20_000), (2, "a b " * 10_000)], clashing=True
