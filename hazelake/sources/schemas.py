@@ -108,18 +108,15 @@ SILVER_ENVIRONMENT = joined_table("silver_environment", ENRICHED, "silver")
 GOLD_ENVIRONMENT = joined_table("gold_environment", ENRICHED, "gold")
 
 LOCATION_DIM = TableSpec("location_dim", f"{PLACE}, location_id string", key=LOCATION + POSITION)
-DATE_DIM = replace(
-    TableSpec.per_month("date_dim", "date date, timestamp timestamp, date_id string", "gold"),
-    sort_by=("date",),
-)
+DATE_DIM = TableSpec.per_month("date_dim", "date date, timestamp timestamp, date_id string", "gold")
 FACT_ENVIRONMENT = TableSpec(
     "fact_environment",
     f"{doubles(WEATHER_COLUMNS + AIR_COLUMNS)}, danger_level string, diseases string, "
     "fact_id string",
     partition_by=("has_weather",),
     key=("fact_id", *ALL_MEASURES),
-    sort_by=("fact_id",),
     hidden=("has_weather boolean",),
+    gathered=False,
 )
 
 # The reports are split by the month of the weather, which is null for unpaired readings.
@@ -135,6 +132,6 @@ ROLLING_REPORT = TableSpec(
     "environment_report_rolling_data",
     f"capital string, {CALENDAR}, {_statistics('average_rolling_aqi')}, avg_risk_score double",
     REPORT_MONTH,
-    sort_by=("day",),
+    gathered=False,
 )
 ALERT_REPORT = TableSpec("environment_alert", ENRICHED, REPORT_MONTH)

@@ -44,6 +44,9 @@ class TableSpec:
     ``partition_by`` names the columns that split it into folders, and ``sort_by`` those that order
     each file. ``key`` identifies a row; without one, all columns do. ``hidden`` columns are stored
     for the jobs' own use. ``layer`` decides under which root of a lake the table lies.
+
+    Rows are ``gathered`` by partition before they are written. A large table with few partitions
+    does without that shuffle, as each task fills good files by itself.
     """
 
     name: str
@@ -53,6 +56,7 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     hidden: tuple[str, ...] = ()
     layer: str = "gold"
+    gathered: bool = True
 
     @classmethod
     def per_batch(cls, name: str, schema: str, layer: str = "gold") -> Self:
@@ -62,12 +66,14 @@ class TableSpec:
     @classmethod
     def per_month(cls, name: str, schema: str, layer: str) -> Self:
         """A table with a folder for each ``READING_MONTH``."""
-        return cls(name, schema, (READING_MONTH,), hidden=(f"{READING_MONTH} date",), layer=layer)
+        hidden = (f"{READING_MONTH} date",)
+        return cls(name, schema, (READING_MONTH,), hidden=hidden, layer=layer, gathered=False)
 
     @classmethod
     def replaced_whole(cls, name: str, schema: str, key: tuple[str, ...] = ()) -> Self:
         """A table for ``Table.replace_all``. It is one partition, which Spark can swap safely."""
-        return cls(name, schema, (_ONLY_PARTITION,), key, hidden=(f"{_ONLY_PARTITION} int",))
+        hidden = (f"{_ONLY_PARTITION} int",)
+        return cls(name, schema, (_ONLY_PARTITION,), key, hidden=hidden, gathered=False)
 
     @property
     def columns(self) -> list[str]:
@@ -251,9 +257,7 @@ class Table:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition into few files, yet split the large ones over many tasks."""
         rows, partitions = self._completed(rows), self.spec.partition_by
-        if partitions in ((), (_ONLY_PARTITION,)):
-            return rows
-        return rows.hint("rebalance", *partitions, *self.spec.sort_by)
+        return rows.hint("rebalance", *partitions) if partitions and self.spec.gathered else rows
 
 
 def reading_month() -> Column:

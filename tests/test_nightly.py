@@ -209,7 +209,7 @@ def test_compaction_runs_once_and_keeps_the_old_files_if_rows_differ(inputs, lak
     inputs.readings(reading("2024-01-01T05:00"), reading("2024-02-01T05:00"))
     table = lake.table(schemas.GOLD_ENVIRONMENT)
     for _ in range(3):
-        table.append(enrich(silver.paired_history(lake)))
+        table.append(enrich(silver.paired_history(lake)).coalesce(1))
     publishing.publish_reports(lake)
     files, reports, save = table.files(), report_files(lake), Table.save
 
