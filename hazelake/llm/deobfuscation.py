@@ -51,6 +51,9 @@ STRETCH_COST = 1.0
 DOUBLING_COST = 5.0
 STRAY_SIGN_COST = 6.0
 
+# Among letters that are spelt out one by one, a spacer seldom is the end of a word.
+WORD_END_COST = 5.0
+
 # The model predicts a symbol from the three before it in the same word. Symbol 0 is any non-letter,
 # 1 to 26 are a to z, and all other letters share the remaining five.
 ORDER = 4
@@ -62,7 +65,9 @@ _REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_CHARS = 1 << 25
 
 _SIGNS = re.escape("".join(LOOKALIKES))
-_DISGUISED = re.compile(rf"[{_SIGNS}]|\w[{re.escape(SPACERS)}]+\w|(\w)\1\1")
+_SPACER = f"[{re.escape(SPACERS)}]"
+_SPELT_OUT = re.compile(rf"{_SPACER}[\w{_SIGNS}]{_SPACER}")
+_DISGUISED = re.compile(rf"[{_SIGNS}]|\w{_SPACER}+\w|(\w)\1\1")
 _DOUBLED = re.compile(r"(\w)\1")
 _SPACED_OUT = re.compile(r" \W?\S(?: \S(?!\w)){2,}+")
 _LATIN_LETTER = re.compile("[a-z]")
@@ -116,7 +121,9 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (counts + variety * shorter) / (counts.sum(axis=-1, keepdims=True) + variety)
 
 
-def readings(character: str, times: int, ends_word: bool) -> Iterator[tuple[str, float]]:
+def readings(
+    character: str, times: int, ends_word: bool, is_spelt_out: bool
+) -> Iterator[tuple[str, float]]:
     """What a run of one character may have been written for, and at what cost."""
     if character.isalpha():
         yield character * min(times, 3), 0.0
@@ -124,6 +131,8 @@ def readings(character: str, times: int, ends_word: bool) -> Iterator[tuple[str,
             yield character, DOUBLING_COST if times == 2 else STRETCH_COST
         if times > 2:
             yield character * 2, STRETCH_COST
+    elif is_spelt_out and character in SPACERS and not ends_word:
+        yield character * times, WORD_END_COST
     else:
         is_stray = character in LOOKALIKES and not ends_word
         yield character * times, STRAY_SIGN_COST * is_stray
@@ -137,11 +146,11 @@ def readings(character: str, times: int, ends_word: bool) -> Iterator[tuple[str,
 
 def lattice(word: str) -> Iterator[list[tuple[str, float]]]:
     """The ``readings`` of each run of a word. Signs after its last letter may just end it."""
-    stem = _FINAL_LETTER.match(word)
+    stem, is_spelt_out = _FINAL_LETTER.match(word), bool(_SPELT_OUT.search(word))
     place = 0
     for character, run in groupby(word):
         times = len(list(run))
-        yield list(readings(character, times, not stem or place >= stem.end()))
+        yield list(readings(character, times, not stem or place >= stem.end(), is_spelt_out))
         place += times
 
 

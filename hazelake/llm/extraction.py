@@ -1,8 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is learnt for each host.
 
-All pages of a host are aligned into one wrapper, which knows for each place in the site's template
-whether its text ever changes, how long it is and how much of it is links. The article is where the
-changing plain text gathers, so even a page with a very short one is cut in the right place.
+One job aligns all pages of each host into a wrapper, and shuffles only their shapes. A second joins
+the wrappers to the pages and keeps the text of the article's slots.
 """
 
 from collections.abc import Iterable, Iterator

@@ -58,6 +58,12 @@ def test_disguises_are_undone_and_plain_text_is_left(model):
     assert restore(plain) == plain
 
 
+def test_a_spelt_out_word_is_joined_although_its_parts_are_commoner_words(spark):
+    rows = documents(spark, [(1, "worth less " * 20 + "worthless")])
+    restorer = deobfuscation.Restorer(deobfuscation.train_character_model(rows))
+    assert restorer.restore("w o r t h l e s s, worth-less") == "worthless, worth-less"
+
+
 @pytest.mark.parametrize("word", ["1d10t", "s t 1 *", "g00d-er", "thee3!"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     restorer = deobfuscation.Restorer(model.characters)
