@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.llm.corpus import read_documents, spare_name, use_small_batches
+from hazelake.llm.corpus import lookup_table, read_documents, spare_name, use_small_batches
 from hazelake.llm.text import ascii_lower, or_empty, shingle_hashes
 from hazelake.operators.components import connected_components
 from hazelake.sources.storage import materialize
@@ -172,17 +172,24 @@ def drop_near_duplicates(
     """One row of each class of ``find_near_duplicates``, with all its columns.
 
     It is the row with the least id, where null comes last. A hash of the text decides between
-    equal ids, and of rows that are equal in both, any one stays.
+    equal ids, and of rows that are equal in both, any one stays. Texts are shuffled only if too
+    many rows go for the list of them to be broadcast.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("is_null"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
     key = spare_name(documents, "identity")
     rows = materialize(simhashes(documents, identity, width))
-    leaders = _class_leaders(rows, max_distance, bucket_limit)
-    chosen = leaders.select(F.col("leader").alias(key)).distinct()
-    candidates = documents.withColumn(key, identity).dropDuplicates([key])
-    return candidates.join(chosen, key, "left_semi").drop(key)
+    exceptions = lookup_table(
+        rows.groupBy("fingerprint", "key")
+        .count()
+        .join(_class_leaders(rows, max_distance, bucket_limit), "fingerprint")
+        .where((F.col("key") != F.col("leader")) | (F.col("count") > 1))
+        .select(F.col("key").alias(key), (F.col("key") == F.col("leader")).alias("leads"))
+    )
+    keyed = documents.withColumn(key, identity)
+    repeated = keyed.join(exceptions.where("leads"), key, "left_semi").dropDuplicates([key])
+    return keyed.join(exceptions, key, "left_anti").union(repeated).drop(key)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
