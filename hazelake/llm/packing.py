@@ -50,6 +50,9 @@ def cut_into_pieces(
                 ids, bounds = encoder.encode(batch["text"][first:last])
                 ended = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][first:last], ended, np.diff(bounds) + 1, capacity)
+        # The worker lives on for other tasks, and Arrow would keep what the encoder has used.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     use_small_batches(documents.sparkSession)
     texts = documents.select("doc_id", or_empty("text").alias("text"))

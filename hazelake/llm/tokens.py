@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Bounds on a task's memory: the text that it works on at once, and the words that it remembers.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 19
 MEMORY_BYTES = 24 << 20
 
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 2048
+_ID_LISTS = pa.large_list(pa.uint32())
 
 
 @dataclass(frozen=True)
@@ -88,24 +89,27 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = vocabulary.by_words
-        self._forget()
+        self._known = pa.schema({"word": pa.large_string(), "ids": _ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each starts and the last ends."""
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            self._forget()
+        if self._known.nbytes > MEMORY_BYTES:
+            self._known = self._known.schema.empty_table()
         words, first_words = self._split(texts)
-        known = len(self._words)
-        # Values are numbered as they first appear, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._tokenize(self._words[known:])])
-        ids = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word. Only these few go into a hash table, not the many known ones."""
+        places = pc.index_in(self._known["word"], distinct)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(distinct)), seen)
+        recalled = self._known["ids"].filter(places.is_valid())
+        fresh = distinct.take(unseen)
+        ids = pa.chunked_array(self._tokenize(fresh), _ID_LISTS).combine_chunks()
+        self._known = pa.concat_tables([self._known, pa.table({"word": fresh, "ids": ids})])
+        return pa.concat_arrays([*recalled.chunks, ids]).take(np.append(seen, unseen).argsort())
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words as a view of the texts' own bytes, and the index of each text's first word."""
@@ -123,4 +127,4 @@ class Encoder:
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+            yield pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
