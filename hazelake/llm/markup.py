@@ -21,10 +21,11 @@ FURNITURE_TAGS = frozenset(
 
 # Words of a class, id or role that mark menus, notices, adverts, comments and the like.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog foot footer gdpr header masthead menu
-    modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply
-    share sharing sidebar social sponsor sponsored subscribe toolbar topbar""".split()
+    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog discussion disqus foot footer
+    gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination paywall
+    popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar""".split()
 )
 
 # Tags nested deeper than this only separate blocks of text.
