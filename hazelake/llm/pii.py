@@ -36,6 +36,10 @@ def _is_card(match: Column) -> Column:
     return F.when(F.length(_digits(match)).between(14, 19), _passes_luhn(_digits(match)))
 
 
+def _is_phone(match: Column) -> Column:
+    return F.length(_digits(match)).between(10, 15)
+
+
 def _is_iban(match: Column) -> Column:
     """ISO 7064 mod-97: with its first four characters moved to the end, the number leaves 1."""
 
@@ -71,6 +75,15 @@ class Kind:
     doubts: str = "order|invoice|serial|tracking|isbn|sku"
 
 
+_CARD_HINTS = "card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta"
+_PHONE_HINTS = "phone|tel|call|mobile|fax|telefon|téléphone|teléfono"
+
+# A card number in one piece, or in the groups in which the large issuers print it.
+_CARD_LAYOUT = (
+    r"(?:[0-9]{14,19}+|[3-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5}))(?![0-9])"
+)
+_DIALLED_DIGIT = r"(?:[ ().-]{0,3}+[0-9])"
+
 # The patterns are possessive and start only where a run of their characters does. That keeps the
 # search linear and the stack flat on runs of any length.
 # These four kinds reach ``MIN_SCORE`` in any context.
@@ -96,14 +109,14 @@ BASE_KINDS = (
         r"[0-9](?:[\x20-]?[0-9])++",
         _is_card,
         score=0.8,
-        hints="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+        hints=_CARD_HINTS,
     ),
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        lambda match: F.length(_digits(match)).between(10, 15),
+        _is_phone,
         score=0.75,
-        hints="phone|tel|call|mobile|fax|telefon|téléphone|teléfono",
+        hints=_PHONE_HINTS,
     ),
 )
 
@@ -124,6 +137,23 @@ KINDS = (
         hints="ip|ipv6|address|host|client|login",
         doubts="fingerprint|checksum",
     ),
+    # Next to another number, such as an expiry date, the base patterns take both as one invalid
+    # run. These two pick the card, or the phone number's first whole groups, out of such a run.
+    Kind(
+        "adjoining_card",
+        rf"(?=[0-9])(?<![0-9])(?:(?<=[0-9][ -]){_CARD_LAYOUT}|{_CARD_LAYOUT}(?=[ -][0-9]))",
+        _is_card,
+        score=0.65,
+        hints=_CARD_HINTS,
+    ),
+    Kind(
+        "adjoining_phone",
+        rf"\+(?=[0-9]{{1,3}}[ (.-]|[0-9]{{10}})(?={_DIALLED_DIGIT}{{16}})"
+        rf"{_DIALLED_DIGIT}{{10}}[0-9]*+",
+        _is_phone,
+        score=0.65,
+        hints=_PHONE_HINTS,
+    ),
     # These two have no checksum and look like many other numbers, so they need a hint to count.
     Kind(
         "ssn",
@@ -202,7 +232,8 @@ def _score_in_context(kind: Kind, before: Column, after: Column) -> Column:
 def masked(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """The text with a label such as ``[EMAIL]`` in place of each span; null stays null.
 
-    Spans that overlap are masked together, under the label of the first.
+    A label is the last word of the span's kind. Spans that overlap are masked together, under the
+    label of the first.
     """
 
     def rewritten(spans: Column, units: Column, covered: Column) -> Column:
@@ -213,7 +244,7 @@ def masked(text: Column | str, min_score: float = MIN_SCORE) -> Column:
 
         def lead_and_label(span: Column, index: Column) -> Column:
             free = F.coalesce(F.get(covered, index - 1), F.lit(0))
-            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            label = F.format_string("[%s]", F.upper(F.substring_index(span["kind"], "_", -1)))
             return F.when(span["start"] >= free, F.concat(between(free, span["start"]), label))
 
         tail = between(F.element_at(covered, -1), F.shiftright(F.length(units), 2))

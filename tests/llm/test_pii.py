@@ -113,6 +113,29 @@ def test_masking_keeps_all_else_and_merges_overlaps(spark):
     assert applied(spark, pii.masked, cases) == list(cases.values())
 
 
+def test_cards_and_phones_are_masked_next_to_other_numbers(spark):
+    cases = {
+        "4111 1111 1111 1111 12/31": "[CARD] 12/31",
+        "in 2024 4111-1111-1111-1111": "in 2024 [CARD]",
+        "3782 822463 10005 1234": "[CARD] 1234",
+        "4111111111111111 378282246310005 4111111111111112": "[CARD] [CARD] 4111111111111112",
+        "+1 (555) 010-0199 10.20.30.40": "[PHONE] [IP]",
+        "+44 20 7946 0958 4111111111111111": "[PHONE] [CARD]",
+        "+15550100199 20240101": "[PHONE] 20240101",
+    }
+    assert applied(spark, pii.masked, cases) == list(cases.values())
+
+
+def test_rows_of_other_numbers_are_left_alone(spark):
+    texts = [
+        " ".join(map(str, range(1900, 2100))),
+        "order 7 4111111111111111 12345",
+        "+1234 5678 9012 3456 7890",
+        "+12345678901234567890",
+    ]
+    assert applied(spark, pii.masked, texts) == texts
+
+
 def test_long_runs_neither_stall_nor_overflow(spark):
     texts = [
         "a" * 500_000 + " @",
