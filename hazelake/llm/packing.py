@@ -10,6 +10,7 @@ lengths, so splitting the work costs less than one sequence in each.
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import count, islice
 from math import ceil
 
 import numpy as np
@@ -28,6 +29,9 @@ END_ID = 0
 # A task packs the pieces of this many documents.
 POOL_DOCUMENTS = 16_384
 
+# Long documents make many pieces, so a task works through its pool in turns of this many.
+TURN_PIECES = 1 << 18
+
 
 def cut_into_pieces(
     documents: DataFrame,
@@ -147,7 +151,19 @@ def pool_count(documents: DataFrame, pool_documents: int = POOL_DOCUMENTS) -> in
     return max(1, ceil(documents.count() / pool_documents))
 
 
-def place_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def _places(lengths: Sequence[int], capacity: int, sequence_ids: Iterator[int]) -> pa.Array:
+    places = np.empty((2, len(lengths)), np.int64)
+    for items, sequence_id in zip(best_two_fit(lengths, capacity), sequence_ids):
+        offset = 0
+        for item in items:
+            places[:, item] = sequence_id, offset
+            offset += lengths[item]
+    return pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+
+
+def place_pieces(
+    pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS, turn_pieces: int = TURN_PIECES
+) -> DataFrame:
     """The pieces with the ``sequence_id`` that they go into and their ``offset`` in it.
 
     Only the lengths go to Python, while the rows wait in Spark, which can spill them. Pieces of
@@ -156,15 +172,10 @@ def place_pieces(pieces: DataFrame, pools: int, capacity: int = SEQUENCE_TOKENS)
     """
 
     def pack_pool(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lengths = [length for batch in batches for length in batch.to_pylist()]
-        places = np.empty((2, len(lengths)), np.int64)
-        first_id = TaskContext.get().partitionId() << 32
-        for sequence_id, items in enumerate(best_two_fit(lengths, capacity), first_id):
-            offset = 0
-            for item in items:
-                places[:, item] = sequence_id, offset
-                offset += lengths[item]
-        yield pa.StructArray.from_arrays(list(places), ["sequence_id", "offset"])
+        lengths = (length for batch in batches for length in batch.to_pylist())
+        sequence_ids = count(TaskContext.get().partitionId() << 32)
+        while turn := list(islice(lengths, turn_pieces)):
+            yield _places(turn, capacity, sequence_ids)
 
     # A place depends on the other rows of its pool, so Spark must not filter or reorder them first.
     place = F.arrow_udf(pack_pool, "sequence_id long, offset long").asNondeterministic()

@@ -98,6 +98,17 @@ def test_odd_rows_come_back_whole_from_the_sequences_of_several_pools(spark):
     assert read_back == Counter(plain_pieces(rows, 64))
 
 
+def test_a_pool_of_many_pieces_is_packed_whole_in_turns(spark):
+    pieces = spark.range(1000).selectExpr("id AS doc_id", "id * 7 % 20 + 1 AS length")
+    placed = packing.place_pieces(pieces, pools=1, capacity=20, turn_pieces=300)
+    assert tuples(placed, "doc_id", "length") == tuples(pieces)
+    filled = Counter()
+    for sequence_id, offset, length in tuples(placed, "sequence_id", "offset", "length"):
+        assert offset == filled[sequence_id]
+        filled[sequence_id] += length
+    assert max(filled.values()) == 20 and len(filled) <= filled.total() / 20 + 4
+
+
 def test_the_sample_documents_need_hardly_more_sequences_than_their_tokens_fill(spark, small_dir):
     plan = packing.packing_plan(spark, small_dir).toPandas().sort_values(["doc_id", "piece"])
     expected = plain_pieces(tuples(read_documents(spark, small_dir), "doc_id", "text"), 2048)
