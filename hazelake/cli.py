@@ -49,6 +49,7 @@ JOBS = (
     locations.merge_location_list,
     locations.build_location_history,
     star.build_star,
+    star.compare_weekends,
     content.quarantine_bad_times,
     intake.load_landed_responses,
     intake.deduplicate_readings,

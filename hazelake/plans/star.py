@@ -120,6 +120,14 @@ def weekend_report(facts: DataFrame, locations: DataFrame, dates: DataFrame) ->
     )
 
 
+def compare_weekends(lake: Lake) -> DataFrame:
+    """Compare weekdays with weekends from the star that ``build_star`` has stored."""
+    tables = [lake.table(spec) for spec in (STAR_FACT, STAR_LOCATION, STAR_DATE)]
+    if not all(table.exists() for table in tables):
+        raise FileNotFoundError("the lake has no star schema yet; run build_star first")
+    return weekend_report(*(table.read() for table in tables))
+
+
 def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check the star schema, and return its fact table."""
     lake = Lake.trial(spark, data_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR, ALL_MEASURES, LOCATION
 from hazelake.operators.enrichment import alerting
-from hazelake.plans import gold, maintenance, silver
+from hazelake.plans import gold, maintenance, silver, star
 from hazelake.queries import named_queries
 from hazelake.reports.environment import (
     MONTHLY_INPUT,
@@ -16,8 +16,10 @@ from hazelake.reports.environment import (
     rolling_report,
 )
 from hazelake.sources import tables
+from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import FACT_ENVIRONMENT, GOLD_ENVIRONMENT, SILVER
 from tests.building import Inputs, at, hours_from, reading, weather
+from tests.comparing import assert_same_rows
 
 COPIES = 5000
 
@@ -91,6 +93,16 @@ def test_a_small_delivery_shuffles_few_stored_facts(spark, plan, lake):
     assert max(shuffled_rows(plan(missing))) == 10
 
 
+def test_the_stored_star_answers_without_reading_bronze(spark, awkward_dir):
+    lake = Lake.trial(spark, awkward_dir)
+    with pytest.raises(FileNotFoundError, match="build_star"):
+        star.compare_weekends(lake)
+    star.build_star(lake)
+    report = star.compare_weekends(lake)
+    assert not any("bronze_" in file for file in report.inputFiles())
+    assert_same_rows(report, star.star_join_report(spark, awkward_dir))
+
+
 def test_a_backlog_is_typed_in_portions(inputs, lake, monkeypatch):
     monkeypatch.setattr(tables, "PORTION_BYTES", 1)
     inputs.readings(reading("2024-02-01T00:00")).readings(reading("2024-01-01T00:00"))
