@@ -1,10 +1,13 @@
 """Statistics that are kept up to date from the stream of readings.
 
 All of them are aggregated within each task first, so a busy location or capital sends the state
-store a row per window and not a row per reading.
+store a row per window and not a row per reading. Tables are given totals, never increments, so a
+replayed batch counts nothing twice.
 """
 
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,7 @@ from hazelake.functions.health import GEO_RISK_ZONE
 from hazelake.sources.bronze import stream_readings
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import NAMES
+from hazelake.sources.storage import cached
 from hazelake.sources.tables import TableSpec
 from hazelake.streaming.runner import (
     CATCH_UP_LATENESS,
@@ -26,11 +30,21 @@ from hazelake.streaming.runner import (
     tolerating,
 )
 
+WEEK_DAYS = 7
+
 CLOSED_DAYS = TableSpec(
     "closed_days",
     f"{NAMES}, date date, readings bigint, avg_aqi double, max_aqi double, min_aqi double, "
     "avg_pm25 double",
 )
+# The totals that the sliding weeks are added up from, with the micro-batch that last changed them.
+CAPITAL_DAYS = TableSpec(
+    "capital_days",
+    "capital string, date date, readings bigint, indexed bigint, sum_aqi double, max_aqi double, "
+    "min_aqi double, changed_in bigint, day_month date",
+    partition_by=("day_month",),
+    key=("capital", "date"),
+)
 SLIDING_WEEKS = TableSpec(
     "sliding_weeks",
     "capital string, window_start timestamp, window_end timestamp, readings bigint, "
@@ -47,12 +61,6 @@ RUNNING_MONTHS = TableSpec(
 )
 
 
-def _upsert_changes(lake: Lake, aggregated: DataFrame, spec: TableSpec) -> StreamingQuery:
-    """Store the groups that a batch changes. As they are totals, a replay counts nothing twice."""
-    table = lake.table(spec)
-    return for_each_batch(lake, aggregated, spec, lambda batch, _: table.upsert(batch))
-
-
 def close_days(lake: Lake, lateness: timedelta = LATENESS) -> StreamingQuery:
     """Append each location's statistics of a day, once the watermark has passed its end."""
     days = (
@@ -65,21 +73,62 @@ def close_days(lake: Lake, lateness: timedelta = LATENESS) -> StreamingQuery:
 
 
 def slide_weeks(lake: Lake, lateness: timedelta = CATCH_UP_LATENESS) -> StreamingQuery:
-    """Keep each capital's statistics for the seven days from every midnight."""
-    weeks = (
+    """Keep each capital's statistics for the seven days from every midnight.
+
+    A reading is added to its day alone, and the weeks around each changed day are then added up
+    from the stored days. So a late reading counts in all of its seven weeks, or in none.
+    """
+    days = (
         tolerating(stream_readings(lake), lateness)
-        .groupBy("capital", F.window("timestamp", "7 days", "1 day"))
-        .agg(*index_summary("average_rolling_aqi"))
+        .groupBy("capital", F.window("timestamp", "1 day"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count("aqi").alias("indexed"),
+            F.sum("aqi").alias("sum_aqi"),
+            F.max("aqi").alias("max_aqi"),
+            F.min("aqi").alias("min_aqi"),
+        )
+        .withColumn("date", clock.day_of("window.start"))
+        .withColumn("day_month", F.trunc("date", "month"))
+        .drop("window")
+    )
+    stored = lake.table(CAPITAL_DAYS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.withColumn("changed_in", F.lit(batch_id).cast("long"))) as changed:
+            months = changed.agg(F.collect_set("day_month")).first()[0]
+            if not months:
+                return
+            stored.upsert(changed)
+        nearby = reduce(or_, (F.add_months("day_month", step).isin(months) for step in (-1, 0, 1)))
+        lake.table(SLIDING_WEEKS).upsert(_changed_weeks(stored.read().where(nearby), batch_id))
+
+    return for_each_batch(lake, days, CAPITAL_DAYS, write)
+
+
+def _changed_weeks(days: DataFrame, batch_id: int) -> DataFrame:
+    """The rows of ``SLIDING_WEEKS`` for the weeks with a day that a micro-batch has changed."""
+    starts = F.array(*(F.date_sub("date", back) for back in range(WEEK_DAYS)))
+    return (
+        days.withColumn("start", F.explode(starts))
+        .groupBy("capital", "start")
+        .agg(
+            F.sum("readings").alias("readings"),
+            F.try_divide(F.sum("sum_aqi"), F.sum("indexed")).alias("average_rolling_aqi"),
+            F.max("max_aqi").alias("max_aqi"),
+            F.min("min_aqi").alias("min_aqi"),
+            F.bool_or(F.col("changed_in") == batch_id).alias("has_changed"),
+        )
+        .where("has_changed")
         .withColumns(
             {
-                "window_start": F.col("window.start"),
-                "window_end": F.col("window.end"),
-                "start_month": F.trunc(clock.day_of("window.start"), "month"),
+                "window_start": clock.midnight("start"),
+                "window_end": clock.midnight(F.date_add("start", WEEK_DAYS)),
+                "start_month": F.trunc("start", "month"),
             }
         )
-        .drop("window")
+        .select(SLIDING_WEEKS.columns)
     )
-    return _upsert_changes(lake, weeks, SLIDING_WEEKS)
 
 
 def run_months(lake: Lake) -> StreamingQuery:
@@ -96,7 +145,8 @@ def run_months(lake: Lake) -> StreamingQuery:
             most_frequent("zone", GEO_RISK_ZONE.labels).alias("common_geo_risk_zone"),
         )
     )
-    return _upsert_changes(lake, months, RUNNING_MONTHS)
+    table = lake.table(RUNNING_MONTHS)
+    return for_each_batch(lake, months, RUNNING_MONTHS, lambda batch, _: table.upsert(batch))
 
 
 def stream_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
