@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Self
 
@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -19,7 +20,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 SLICE_BYTES = 3 << 19
 MEMORY_BYTES = 24 << 20
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_PHRASE = 32
+_TEXTS_PER_CALL = 256
 _ID_LISTS = pa.large_list(pa.uint32())
 
 
@@ -27,7 +29,8 @@ _ID_LISTS = pa.large_list(pa.uint32())
 class Vocabulary:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy.
 
-    ``by_words`` tells whether the ids of a text are exactly those of its words, one after another.
+    ``by_words`` tells whether the ids of a text are exactly those of its words, one after another,
+    and spell out its bytes.
     """
 
     definition: str
@@ -38,7 +41,28 @@ class Vocabulary:
         """The given file, or else ``DEFAULT_TOKENIZER`` in the folder ``$TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
         definition = file.read_text(encoding="utf-8")
-        return cls(definition, _never_merges_words(json.loads(definition)))
+        settings = json.loads(definition)
+        return cls(definition, _never_merges_words(settings) and _spells_bytes(settings["model"]))
+
+
+def _spells_bytes(model: dict) -> bool:
+    """Whether each character of a token stands for one byte, and every byte has a token."""
+    return (
+        "merges" in model
+        and not model.get("continuing_subword_prefix")
+        and not model.get("end_of_word_suffix")
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
+    )
+
+
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the number of bytes that a token of a byte-level tokenizer stands for."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        sizes[number] = len(token.content.encode())
+    return sizes
 
 
 def _never_merges_words(settings: dict) -> bool:
@@ -88,14 +112,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_words = vocabulary.by_words
+        self._token_sizes = _token_sizes(self._tokenizer) if vocabulary.by_words else None
         self._known = pa.schema({"word": pa.large_string(), "ids": _ID_LISTS}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each starts and the last ends."""
+        if self._token_sizes is None:
+            ids = pa.array(list(self._tokenize(texts)), _ID_LISTS)
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         if self._known.nbytes > MEMORY_BYTES:
             self._known = self._known.schema.empty_table()
-        words, first_words = self._split(texts)
+        words, first_words = _split(texts)
         numbered = words.dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
@@ -107,24 +134,47 @@ class Encoder:
         unseen = np.delete(np.arange(len(distinct)), seen)
         recalled = self._known["ids"].filter(places.is_valid())
         fresh = distinct.take(unseen)
-        ids = pa.chunked_array(self._tokenize(fresh), _ID_LISTS).combine_chunks()
+        ids = self._tokenize_words(fresh)
         self._known = pa.concat_tables([self._known, pa.table({"word": fresh, "ids": ids})])
         return pa.concat_arrays([*recalled.chunks, ids]).take(np.append(seen, unseen).argsort())
 
-    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words as a view of the texts' own bytes, and the index of each text's first word."""
-        texts = texts.cast(pa.large_string())
-        _, offsets, content = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
-        content, bounds = content[bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_start = _word_starts(np.frombuffer(content, np.uint8)) & self._by_words
-        is_start[bounds] = True
-        starts = np.flatnonzero(is_start)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), content)
-        return words, np.searchsorted(starts, bounds)
-
-    def _tokenize(self, words: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word.
+
+        The tokenizer has a fixed cost per text, so words are strung into phrases wherever it would
+        start afresh between them. The sizes of the tokens then tell which word each belongs to.
+        """
+        content, bounds = _content(words)
+        stays_apart = _word_starts(np.frombuffer(content, np.uint8))[bounds]
+        is_cut = ~stays_apart | (np.arange(len(bounds)) % _WORDS_PER_PHRASE == 0)
+        phrases = _cut(content, bounds[is_cut])
+        ids = np.fromiter(chain.from_iterable(self._tokenize(phrases)), np.uint32)
+        firsts = np.searchsorted(np.cumsum(self._token_sizes[ids]), bounds, side="right")
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                yield encoding.ids
+
+
+def _content(texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+    """The bytes of all texts in a row, and the offsets at which each starts and the last ends."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return content[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _cut(content: pa.Buffer, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), content)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words as a view of the texts' own bytes, and the index of each text's first word."""
+    content, bounds = _content(texts)
+    is_start = _word_starts(np.frombuffer(content, np.uint8))
+    is_start[bounds] = True
+    starts = np.flatnonzero(is_start)
+    return _cut(content, starts), np.searchsorted(starts, bounds)

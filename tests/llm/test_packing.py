@@ -50,6 +50,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(monkeypatch, name, b
         assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
+def test_a_batch_without_new_words_or_without_any_gives_the_same_ids():
+    encoder = tokens.Encoder(tokens.Vocabulary.read())
+    for text in ("", "", prose(1, 200), prose(1, 200), ""):
+        ids, bounds = encoder.encode(pa.array([text]))
+        [(*_, expected)] = plain_pieces([(0, text)], 2048)
+        assert ids.astype("<u4").tobytes() == expected[:-4] and bounds.tolist() == [0, len(ids)]
+
+
 def test_two_items_replace_the_smallest_where_greedy_filling_needs_a_bin_more():
     lengths = [5, 4, 3, 3, 3, 2]
     assert [[lengths[item] for item in items] for items in packing.best_two_fit(lengths, 10)] == [
