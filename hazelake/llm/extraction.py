@@ -7,7 +7,7 @@ the wrappers to the pages and keeps the text of the article's slots.
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from hashlib import blake2b
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from hazelake.llm import wrappers
 from hazelake.llm.articles import main_text
-from hazelake.llm.corpus import BROADCAST_BYTES, lookup_table, read_pages
+from hazelake.llm.corpus import (
+    BATCH_BYTES,
+    BROADCAST_BYTES,
+    lookup_table,
+    read_pages,
+    use_small_batches,
+)
 from hazelake.llm.text import or_empty
 from hazelake.llm.urls import url_host
 from hazelake.llm.wrappers import Node
@@ -24,27 +30,25 @@ from hazelake.llm.wrappers import Node
 # A host's pages are aligned in up to this many lanes at once, and then the lanes with each other.
 LANES = 4096
 
-# A wrapper forgets its rarest parts beyond this size. A page that has them supplies them itself.
-MAX_WRAPPER_NODES = 1000
-
 _PARTIALS = pa.schema(
     {"host": pa.string(), "lane": pa.int64(), "shape": pa.int64(), "wrapper": pa.string()}
 )
 _PARTIALS_DDL = "host string, lane long, shape long, wrapper string"
-_ROWS_PER_BATCH = 1000
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with the ``wrapper`` of all its pages, as JSON.
 
     Pages of the same shape are added up where they are read. Shapes are then aligned in the order
-    of their hashes, so a wrapper does not depend on how the pages are partitioned.
+    of their hashes, so a wrapper does not depend on how the pages are partitioned. It keeps the
+    counts and the digest of every node, however large the pages and however rare the node.
     """
 
     def aligned(partials: DataFrame) -> DataFrame:
         dealt = partials.repartition("host", "lane").sortWithinPartitions("host", "lane", "shape")
         return dealt.mapInArrow(_align_lanes, _PARTIALS_DDL)
 
+    use_small_batches(pages.sparkSession)
     sites = pages.select(url_host("url").alias("host"), or_empty("html").alias("html"))
     lanes = aligned(sites.mapInArrow(_add_up_shapes, _PARTIALS_DDL))
     hosts = aligned(lanes.withColumns({"lane": F.lit(0).cast("long"), "shape": F.col("lane")}))
@@ -56,13 +60,18 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _partials(rows: Iterable[tuple[str, int, int, Node]]) -> Iterator[pa.RecordBatch]:
-    stored = ((*keys, wrappers.to_json(_bounded(wrapper))) for *keys, wrapper in rows)
-    while some := list(islice(stored, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*some))), schema=_PARTIALS)
-
+    def batch(stored: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(map(list, zip(*stored))), schema=_PARTIALS)
 
-def _bounded(wrapper: Node) -> Node:
-    return wrappers.trimmed(wrapper, MAX_WRAPPER_NODES)
+    some, size = [], 0
+    for *keys, wrapper in rows:
+        some.append((*keys, wrappers.to_json(wrapper)))
+        size += len(some[-1][-1])
+        if size >= BATCH_BYTES:
+            yield batch(some)
+            some, size = [], 0
+    if some:
+        yield batch(some)
 
 
 def _add_up_shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +91,7 @@ def _align_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             reduce(wrappers.generalise, (wrappers.from_json(row[-1]) for row in rows))
             for _, rows in groupby(lane, itemgetter(2))
         )
-        return reduce(lambda done, shape: _bounded(wrappers.generalise(done, shape)), shapes)
+        return reduce(wrappers.generalise, shapes)
 
     lanes = groupby((row for batch in batches for row in _rows(batch)), itemgetter(0, 1))
     return _partials((*key, 0, wrapper_of(lane)) for key, lane in lanes)
@@ -105,6 +114,7 @@ def extract_main_text(
             texts = [main_text(html, wrapper and parsed(wrapper)) for html, wrapper in rows]
             yield batch.select([0, 1]).append_column("text", pa.array(texts, pa.string()))
 
+    use_small_batches(pages.sparkSession)
     rows = (
         pages.select("page_id", "url", "html", url_host("url").alias("host"))
         .join(lookup_table(host_wrappers, broadcast_bytes), "host", "left")

@@ -256,22 +256,6 @@ def expression(node: Node) -> str:
     return f"({body}){mark}" if mark else body
 
 
-def trimmed(node: Node, max_nodes: int) -> Node:
-    """The wrapper without as many of its rarest parts as it takes to fit ``max_nodes``."""
-
-    def size(part: Node) -> int:
-        return 1 + sum(map(size, part.children))
-
-    def common(part: Node, pages: int) -> Node:
-        kept = (common(child, pages) for child in part.children if child.pages >= pages)
-        return part._replace(children=tuple(kept))
-
-    pages = 2
-    while size(node) > max_nodes:
-        node, pages = common(node, pages), 2 * pages
-    return node
-
-
 def to_json(node: Node) -> str:
     """The wrapper without what it knows about the page at hand."""
 

@@ -38,6 +38,10 @@ def wrapper_of(*markups):
     return wrappers.from_json(wrappers.to_json(learnt))
 
 
+def counted_chars(node):
+    return node.chars if node.tag == wrappers.TEXT else sum(map(counted_chars, node.children))
+
+
 def made_up_page(layout, seed):
     """The markup and main text of a page."""
     random = Random(seed)
@@ -91,15 +95,16 @@ def test_any_tag_soup_aligns_without_losing_a_block():
         for tag in ("div", "p", "li", "ul", "h2", "b", "td", "div class=a")
         for slash in ("", "/")
     ]
-    wrapper = wrapper_of("")
+    wrapper, chars = wrapper_of(""), 0
     for _ in range(150):
         page, texts = wrappers.of_page(
             "".join(random.choices([*parts, *"abcdefg"], k=random.randint(0, 200)))
         )
         aligned = wrappers.generalise(wrapper, page)
         assert sorted(articles.all_blocks(aligned)) == list(range(len(texts)))
-        wrapper = wrappers.from_json(wrappers.to_json(wrappers.trimmed(aligned, 300)))
-        assert wrappers.to_json(wrapper).count("[]") <= 300
+        wrapper = wrappers.from_json(wrappers.to_json(aligned))
+        chars += sum(map(len, texts))
+        assert counted_chars(wrapper) == chars
 
 
 @pytest.mark.parametrize(
@@ -157,6 +162,20 @@ def test_sites_and_odd_rows_however_they_are_partitioned(spark):
     ).collect() == []
 
 
+def test_a_host_of_large_pages_loses_its_unmarked_notice(spark):
+    def page(seed):
+        cells = [[f"{seed}.{row}.{column}" for column in range(17)] for row in range(30)]
+        table = "".join("<tr><td>" + "<td>".join(row) for row in cells)
+        title, lead = prose(seed, 4), prose(-seed, 900)
+        html = f'<h1>{title}</h1><p>{lead}<table>{table}</table><p class="k9">{prose(0, 30)}'
+        return html, " ".join([title, lead, *map(" ".join, cells)])
+
+    rows = [(seed, f"http://large.example/{seed}", *page(seed)) for seed in range(1, 7)]
+    table = pages(spark, [row[:3] for row in rows])
+    extracted = extraction.extract_main_text(table, extraction.learn_wrappers(table))
+    assert tuples(extracted, "page_id", "text") == [(row[0], row[3]) for row in rows]
+
+
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
     def article(html):
         return " ".join(
