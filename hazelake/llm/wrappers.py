@@ -7,12 +7,15 @@ so the expression is kept as a tree, and mismatches are resolved among an elemen
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import product
+from itertools import accumulate, pairwise, product
+from math import isqrt
 from typing import NamedTuple
 from zlib import crc32
 
+import numpy as np
+
 from hazelake.llm import markup
 
 TEXT = "#text"
@@ -21,8 +24,8 @@ GROUP = "#group"
 # Runs of up to this many elements are recognised as repeating.
 MAX_PERIOD = 3
 
-# More children than this are generalised to a repeated group that takes their tags in any order.
-MAX_WIDTH = 40
+# Runs of siblings with more pairs than this are scored in arrays. The alignment is the same.
+_FEW_PAIRS = 400
 
 # An element that is marked as furniture may frame the page if it has this much running text.
 _MIN_FRAME_CHARS = 200
@@ -41,7 +44,6 @@ class Node(NamedTuple):
     children: tuple["Node", ...] = ()
     optional: bool = False
     repeated: bool = False
-    any_order: bool = False
     pages: int = 1
     matches: int = 1
     chars: int = 0
@@ -89,7 +91,7 @@ def _condensed(node: Node, frame_chars: float) -> Node:
         return Node(*node.label, is_on_page=True)
     children = _folded([_condensed(child, frame_chars) for child in node.children])
     element = _element(markup.Start(node.tag, node.names, False), children) if children else node
-    return _with_children(element, children, is_on_page=True)
+    return element._replace(children=tuple(children), is_on_page=True)
 
 
 def _has_title(node: Node) -> bool:
@@ -98,19 +100,15 @@ def _has_title(node: Node) -> bool:
 
 def generalise(one: Node, other: Node, same_pages: bool = False) -> Node:
     """The wrapper that fits whatever either does. Turns of a repetition have ``same_pages``."""
-    if one.any_order or other.any_order:
-        children = _by_tag([*_by_tag(one.children), *_by_tag(other.children)], same_pages)
-    elif _labels(one.children) == _labels(other.children):
+    if _labels(one.children) == _labels(other.children):
         children = [generalise(*pair, same_pages) for pair in zip(one.children, other.children)]
     else:
         ours = _regrouped(one.children, other.children)
         children = _folded(_aligned(ours, _regrouped(other.children, ours), same_pages))
-    return _with_children(
-        one if one.pages >= other.pages else other,
-        children,
+    return (one if one.pages >= other.pages else other)._replace(
+        children=tuple(children),
         optional=one.optional or other.optional,
         repeated=one.repeated or other.repeated,
-        any_order=one.any_order or other.any_order,
         pages=max(one.pages, other.pages) if same_pages else one.pages + other.pages,
         matches=one.matches + other.matches,
         chars=one.chars + other.chars,
@@ -125,20 +123,6 @@ def _labels(nodes: Sequence[Node]) -> list[tuple]:
     return [node.label for node in nodes]
 
 
-def _with_children(node: Node, children: Sequence[Node], **changes: object) -> Node:
-    if len(children) > MAX_WIDTH:
-        children, changes = _by_tag(children), changes | {"any_order": True}
-    return node._replace(children=tuple(children), **changes)
-
-
-def _by_tag(nodes: Sequence[Node], same_pages: bool = True) -> list[Node]:
-    alike: dict[tuple, list[Node]] = {}
-    for node in nodes:
-        for member in node.children if node.tag == GROUP else [node]:
-            alike.setdefault((member.tag, member.is_furniture), []).append(member)
-    return [_in_one(turns, same_pages)._replace(optional=True) for turns in alike.values()]
-
-
 def _in_one(nodes: Sequence[Node], same_pages: bool) -> Node:
     """Generalise many nodes half by half, so that their blocks are not copied over and over."""
     half = len(nodes) // 2
@@ -163,25 +147,80 @@ def _likeness(one: Node, other: Node) -> float:
     return structure and structure + shorter / longer
 
 
-def _aligned(ours: Sequence[Node], theirs: Sequence[Node], same_pages: bool) -> list[Node]:
-    """The best alignment of two runs of siblings, in which what has no partner is optional."""
+def _likeness_to_all(others: Sequence[Node]) -> Callable[[Node], np.ndarray]:
+    """A function that gives the ``_likeness`` of a node to each of the others at once."""
+    numbers: dict[object, int] = {}
+    kinds = np.array([numbers.setdefault((n.tag, n.is_furniture), len(numbers)) for n in others])
+    names = np.array([numbers.setdefault(node.names, len(numbers)) for node in others])
+    sizes = np.array([1 + node.chars / node.matches for node in others])
+    widths = np.array([len(set(_labels(node.children))) for node in others])
+    parents: dict[tuple, list[int]] = {}
+    for place, node in enumerate(others):
+        for label in set(_labels(node.children)):
+            parents.setdefault(label, []).append(place)
+    places = {label: np.array(found) for label, found in parents.items()}
+
+    def likeness(one: Node) -> np.ndarray:
+        labels, shared = set(_labels(one.children)), np.zeros(len(others))
+        for label in filter(places.__contains__, labels):
+            shared[places[label]] += 1
+        overlap = shared / (len(labels) + widths - shared) if labels else widths == 0
+        structure = 2 * (names == numbers.get(one.names, -1)) + overlap
+        is_match = (kinds == numbers.get((one.tag, one.is_furniture), -1)) & (structure > 0)
+        size = 1 + one.chars / one.matches
+        return is_match * (structure + np.minimum(size, sizes) / np.maximum(size, sizes))
+
+    return likeness
+
+
+def _scores(ours: Sequence[Node], theirs: Sequence[Node]) -> list[list[float]]:
+    """At ``[i][j]``, the likeness of ``ours[i:]`` and ``theirs[j:]`` when best aligned."""
     best = [[0.0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
     for i, j in product(reversed(range(len(ours))), reversed(range(len(theirs)))):
         paired = best[i + 1][j + 1] + _likeness(ours[i], theirs[j])
         best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
-    result, i, j = [], 0, 0
-    while i < len(ours) and j < len(theirs):
-        likeness = _likeness(ours[i], theirs[j])
-        if likeness and best[i][j] == best[i + 1][j + 1] + likeness:
-            result.append(generalise(ours[i], theirs[j], same_pages))
-            i, j = i + 1, j + 1
-        elif best[i][j] == best[i + 1][j]:
-            result.append(ours[i]._replace(optional=True))
-            i += 1
-        else:
-            result.append(theirs[j]._replace(optional=True))
+    return best
+
+
+def _wide_scores(ours: Sequence[Node], theirs: Sequence[Node]) -> Iterator[np.ndarray]:
+    """The rows of ``_scores``. To save memory, most are computed again from the few kept."""
+    likeness, stride = _likeness_to_all(theirs), isqrt(len(ours)) + 1
+
+    def above(row: np.ndarray, node: Node) -> np.ndarray:
+        reached = np.append(np.maximum(row[1:] + likeness(node), row[:-1]), 0.0)
+        return np.maximum.accumulate(reached[::-1])[::-1]
+
+    bands = [ours[first : first + stride] for first in range(0, len(ours), stride)]
+    last = np.zeros(len(theirs) + 1)
+    kept = [last]
+    for band in reversed(bands[1:]):
+        kept.append(reduce(above, reversed(band), kept[-1]))
+    for band in bands:
+        yield from list(accumulate(reversed(band), above, initial=kept.pop()))[:0:-1]
+    yield last
+
+
+def _aligned(ours: Sequence[Node], theirs: Sequence[Node], same_pages: bool) -> list[Node]:
+    """The best alignment of two runs of siblings, in which what has no partner is optional."""
+    scores = _scores if len(ours) * len(theirs) <= _FEW_PAIRS else _wide_scores
+    result, j = [], 0
+    for node, (best, below) in zip(ours, pairwise(scores(ours, theirs))):
+        partner = None
+        while j < len(theirs):
+            likeness = _likeness(node, theirs[j])
+            if likeness and best[j] == below[j + 1] + likeness:
+                partner, j = theirs[j], j + 1
+                break
+            if best[j] == below[j]:
+                break
+            result.append(_optional(theirs[j]))
             j += 1
-    return result + [node._replace(optional=True) for node in (*ours[i:], *theirs[j:])]
+        result.append(generalise(node, partner, same_pages) if partner else _optional(node))
+    return result + list(map(_optional, theirs[j:]))
+
+
+def _optional(node: Node) -> Node:
+    return node if node.optional else node._replace(optional=True)
 
 
 def _group(nodes: Sequence[Node]) -> Node:
@@ -246,7 +285,6 @@ def _folded_by(nodes: list[Node], period: int) -> list[Node]:
 def expression(node: Node) -> str:
     """The wrapper written out, such as ``<body><nav/>(<p>#text</p>)+</body>``."""
     inner = "".join(map(expression, node.children))
-    inner = f"({inner})+" if node.any_order else inner
     opening = f"{node.tag} {node.names}".strip()
     if node.tag in (TEXT, GROUP):
         body = inner or TEXT

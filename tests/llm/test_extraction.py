@@ -176,6 +176,32 @@ def test_a_host_of_large_pages_loses_its_unmarked_notice(spark):
     assert tuples(extracted, "page_id", "text") == [(row[0], row[3]) for row in rows]
 
 
+@pytest.mark.parametrize("sections", [21, 500])
+def test_one_wide_page_leaves_the_texts_of_the_others_unchanged(sections):
+    def page(seed, body):
+        return f'<div><h1>Title {seed}</h1>{body}<p class="legal">{prose(0, 20)}</div>'
+
+    usual = {page(n, f"<p>{prose(n, 80)}"): f"Title {n} {prose(n, 80)}" for n in range(1, 9)}
+    parts = [(f"{n // 99}-{n % 99}", prose(100 + n, 30)) for n in range(sections)]
+    wide = page(9, "".join(f'<h2 id="s{name}">{name}</h2><p>{text}' for name, text in parts))
+    for wrapper in wrapper_of(*usual), wrapper_of(*usual, wide), wrapper_of(wide, *usual):
+        assert {html: articles.main_text(html, wrapper) for html in usual} == usual
+        assert articles.main_text(wide, wrapper) == " ".join(["Title 9", *map(" ".join, parts)])
+
+
+def test_wide_runs_are_scored_exactly_as_narrow_ones():
+    random = Random(4)
+    parts = ["<p>a</p>", "<p>long</p>", "<p id=b>c</p>", "<div></div>", "<nav>d</nav>", "e"]
+    parts += ["<div><h2>f</h2>g</div>", "<div id=h><h2>ij</h2></div>", "<div class=ad></div>"]
+    for _ in range(50):
+        ours, theirs = (
+            wrapper_of("".join(random.choices(parts, k=random.randint(1, 70)))).children
+            for _ in range(2)
+        )
+        rows = wrappers._wide_scores(ours, theirs)
+        assert list(map(list, rows)) == wrappers._scores(ours, theirs)
+
+
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
     def article(html):
         return " ".join(
