@@ -1,8 +1,10 @@
 """Reading a page as a well-nested stream of block tags and text blocks, however broken it is."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from operator import indexOf
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,9 +30,6 @@ FURNITURE_WORDS = frozenset(
     subscribe toolbar topbar""".split()
 )
 
-# Tags nested deeper than this only separate blocks of text.
-MAX_DEPTH = 48
-
 _BLOCK_TAGS = PROSE_TAGS | CONTAINER_TAGS | FURNITURE_TAGS
 _WITHIN_PARAGRAPHS = frozenset("audio button canvas label object select svg template video".split())
 _VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
@@ -87,6 +86,7 @@ def tokens(html: str) -> Iterator[Start | Block | None]:
     white space is collapsed. End tags that are missing are supplied, and stray ones ignored.
     """
     open_tags: list[str] = []
+    times_open: dict[str, int] = defaultdict(int)
     pieces: list[str] = []
     link_depth, link_chars = None, 0
     for text, _, slash, tag, attributes in [*_TOKEN.findall(html), ("", "", "/", "html", "")]:
@@ -97,19 +97,21 @@ def tokens(html: str) -> Iterator[Start | Block | None]:
         tag = tag.lower()
         if tag == "a":
             link_depth = len(open_tags) if "href" in attributes.lower() and not slash else None
-        start = None if slash else _start(tag, attributes, "article" in open_tags)
-        if not (start or tag in _BLOCK_TAGS or tag in _BREAKS or (slash and tag in open_tags)):
+        start = None if slash else _start(tag, attributes, times_open["article"] > 0)
+        if not (start or tag in _BLOCK_TAGS or tag in _BREAKS or (slash and times_open[tag])):
             continue
         if block := " ".join("".join(pieces).split()):
             yield Block(block, min(link_chars, len(block)))
         pieces, link_chars = [], 0
-        for _ in range(_elements_ended(open_tags, tag, bool(slash))):
-            open_tags.pop()
+        is_stray = slash and not times_open[tag]
+        for _ in range(0 if is_stray else _elements_ended(open_tags, tag, bool(slash))):
+            times_open[open_tags.pop()] -= 1
             yield None
         if link_depth is not None and link_depth > len(open_tags):
             link_depth = None
-        if start and len(open_tags) < MAX_DEPTH:
+        if start:
             open_tags.append(tag)
+            times_open[tag] += 1
             yield start
     yield from [None] * len(open_tags)
 
@@ -144,7 +146,7 @@ def _start(tag: str, attributes: str, is_in_article: bool) -> Start | None:
 
 def _elements_ended(open_tags: list[str], tag: str, is_end: bool) -> int:
     if is_end:
-        return open_tags[::-1].index(tag) + 1 if tag in open_tags else 0
+        return indexOf(reversed(open_tags), tag) + 1
     if tag not in _BLOCK_TAGS or tag in _WITHIN_PARAGRAPHS:
         return 0
     ended = 0

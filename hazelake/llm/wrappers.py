@@ -24,6 +24,9 @@ GROUP = "#group"
 # Runs of up to this many elements are recognised as repeating.
 MAX_PERIOD = 3
 
+# Elements nested deeper than this only separate blocks of text, unless they are furniture.
+MAX_DEPTH = 48
+
 # Runs of siblings with more pairs than this are scored in arrays. The alignment is the same.
 _FEW_PAIRS = 400
 
@@ -51,6 +54,7 @@ class Node(NamedTuple):
     digest: int | None = None
     is_on_page: bool = False
     blocks: tuple[int, ...] = ()
+    has_title: bool = False
 
     @property
     def label(self) -> tuple:
@@ -77,25 +81,38 @@ def of_page(html: str) -> tuple[Node, list[str]]:
 
 
 def _element(start: markup.Start, children: Sequence[Node]) -> Node:
-    chars = sum(child.chars for child in children)
-    link_chars = sum(child.link_chars for child in children)
-    return Node(*start, tuple(children), chars=chars, link_chars=link_chars)
-
+    chars, link_chars, has_title = 0, 0, start.tag in ("h1", "main")
+    for child in children:
+        chars += child.chars
+        link_chars += child.link_chars
+        has_title |= child.has_title
+    return Node(*start, tuple(children), chars=chars, link_chars=link_chars, has_title=has_title)
 
-def _condensed(node: Node, frame_chars: float) -> Node:
-    """Empty the furniture and fold runs of prose.
 
-    A form or a "sidebar-layout" that holds the headline and most of the text is no furniture.
-    """
-    if node.is_furniture and not (node.chars - node.link_chars > frame_chars and _has_title(node)):
+def _condensed(node: Node, frame_chars: float, depth: int = 0) -> Node:
+    """Empty the furniture and fold runs of prose."""
+    if _is_skipped(node, frame_chars):
         return Node(*node.label, is_on_page=True)
-    children = _folded([_condensed(child, frame_chars) for child in node.children])
+    inner = node.children if depth < MAX_DEPTH else _flattened(node, frame_chars)
+    children = _folded([_condensed(child, frame_chars, depth + 1) for child in inner])
     element = _element(markup.Start(node.tag, node.names, False), children) if children else node
     return element._replace(children=tuple(children), is_on_page=True)
 
 
-def _has_title(node: Node) -> bool:
-    return node.tag in ("h1", "main") or any(map(_has_title, node.children))
+def _is_skipped(node: Node, frame_chars: float) -> bool:
+    """A form or a "sidebar-layout" that holds the headline and most of the text is no furniture."""
+    return node.is_furniture and not (node.chars - node.link_chars > frame_chars and node.has_title)
+
+
+def _flattened(node: Node, frame_chars: float) -> Iterator[Node]:
+    """The texts and the furniture within an element, in their order and at any depth."""
+    waiting = list(reversed(node.children))
+    while waiting:
+        part = waiting.pop()
+        if part.tag == TEXT or _is_skipped(part, frame_chars):
+            yield part
+        else:
+            waiting += reversed(part.children)
 
 
 def generalise(one: Node, other: Node, same_pages: bool = False) -> Node:
@@ -298,7 +315,7 @@ def to_json(node: Node) -> str:
     """The wrapper without what it knows about the page at hand."""
 
     def plain(part: Node) -> list:
-        return [*part.label, [plain(child) for child in part.children], *part[4:-2]]
+        return [*part.label, [plain(child) for child in part.children], *part[4:-3]]
 
     return json.dumps(plain(node), separators=(",", ":"))
 

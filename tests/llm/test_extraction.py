@@ -202,6 +202,16 @@ def test_wide_runs_are_scored_exactly_as_narrow_ones():
         assert list(map(list, rows)) == wrappers._scores(ours, theirs)
 
 
+@pytest.mark.parametrize("depth", [60, 20_000])
+def test_furniture_is_skipped_at_any_depth(depth):
+    text = prose(1, 80)
+    thread = "<div>reply" * depth + "</div>" * depth
+    comments = f'<div class="comments">{thread}<p>a later comment</p></div>'
+    assert articles.main_text(f"<p>{text}</p>{comments}") == text
+    framed = f'<form><h1>Title</h1><nav>menu</nav><p>{text}</p><div class="ad">buy</div></form>'
+    assert articles.main_text("<div>" * depth + framed) == f"Title {text}"
+
+
 def test_the_sample_pages_give_their_articles(spark, medium_dir):
     def article(html):
         return " ".join(
