@@ -198,11 +198,12 @@ def _scored_matches(text: Column, kind: Kind) -> Column:
     Spark tells no match's place, so it is added up from the matches and the gaps between them.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, units: Column) -> Column:
         def span(end: Column, index: Column) -> Column:
-            score = _score_in_context(kind, gaps[index], gaps[index + 1])
+            start = end - F.length(matches[index])
+            score = bind(partial(_score_in_context, kind), _context(units, start, end))
             return F.struct(
-                (end - F.length(matches[index])).alias("start"),
+                start.alias("start"),
                 F.lit(KINDS.index(kind)).alias("rank"),
                 end.alias("end"),
                 F.lit(kind.name).alias("kind"),
@@ -213,16 +214,26 @@ def _scored_matches(text: Column, kind: Kind) -> Column:
         return F.transform(running(steps, add), span)
 
     def if_any(matches: Column) -> Column:
-        gaps = F.split(text, kind.pattern)
-        return F.when(F.size(matches) > 0, bind(partial(located, matches), gaps))
+        gaps, units = F.split(text, kind.pattern), F.encode(text, "UTF-32")
+        return F.when(F.size(matches) > 0, bind(partial(located, matches), gaps, units))
 
     return bind(if_any, F.regexp_extract_all(text, F.lit(kind.pattern), 0))
 
 
-def _score_in_context(kind: Kind, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.concat_ws(" ", F.right(before, reach), F.left(after, reach))
+def _between(units: Column, start: Column, end: Column) -> Column:
+    """The part from ``start`` to ``end`` of a text in UTF-32."""
+    # Without a byte order mark of its own, a piece would lose one that the text has there.
+    piece = F.substring(units, start * 4 + 1, (end - start) * 4)
+    return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
 
+
+def _context(units: Column, start: Column, end: Column) -> Column:
+    """The ``CONTEXT_CHARS`` on either side of a span, whatever other spans lie among them."""
+    before = _between(units, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+    return F.concat_ws(" ", before, _between(units, end, end + CONTEXT_CHARS))
+
+
+def _score_in_context(kind: Kind, context: Column) -> Column:
     def weight(words: str) -> Column:
         return F.when(context.rlike(rf"(?iU)\b(?:{words})\b"), CONTEXT_WEIGHT).otherwise(0.0)
 
@@ -237,10 +248,7 @@ def masked(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """
 
     def rewritten(spans: Column, units: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # Without a byte order mark of its own, a piece would lose one that the text has there.
-            piece = F.substring(units, start * 4 + 1, (end - start) * 4)
-            return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
+        between = partial(_between, units)
 
         def lead_and_label(span: Column, index: Column) -> Column:
             free = F.coalesce(F.get(covered, index - 1), F.lit(0))

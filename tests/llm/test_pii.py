@@ -103,6 +103,18 @@ def test_context_moves_a_score_but_keeps_a_base_span(spark):
     ]
 
 
+def test_one_hint_counts_for_every_number_within_its_reach(spark):
+    # These numbers are made up for the test.
+    cases = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "call 555-010-0199 or 555-010-0188": "call [PHONE] or [PHONE]",
+        "555-010-0199 or 555-010-0188 by fax": "[PHONE] or [PHONE] by fax",
+        f"é SSN 123-45-6789 {'é' * 23} 234-56-7890": f"é SSN [SSN] {'é' * 23} [SSN]",
+        f"SSN 123-45-6789 {'é' * 24} 234-56-7890": f"SSN [SSN] {'é' * 24} 234-56-7890",
+    }
+    assert applied(spark, pii.masked, cases) == list(cases.values())
+
+
 def test_masking_keeps_all_else_and_merges_overlaps(spark):
     cases = {
         "\ufeff\U0001f600 a@b.example\ufeff é 10.0.0.1": "\ufeff\U0001f600 [EMAIL]\ufeff é [IP]",
