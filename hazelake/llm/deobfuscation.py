@@ -54,6 +54,13 @@ STRAY_SIGN_COST = 6.0
 # Among letters that are spelt out one by one, a spacer seldom is the end of a word.
 WORD_END_COST = 5.0
 
+# The model does not price signs, so a token without letters pays for each sign that it keeps.
+# A digit is one of ten.
+DIGIT_COST = 2.3
+
+# Between fragments of a few letters, a space seldom lies within a word.
+JOIN_COST = 6.0
+
 # The model predicts a symbol from the three before it in the same word. Symbol 0 is any non-letter,
 # 1 to 26 are a to z, and all other letters share the remaining five.
 ORDER = 4
@@ -70,7 +77,9 @@ _SPELT_OUT = re.compile(rf"{_SPACER}[\w{_SIGNS}]{_SPACER}")
 _DISGUISED = re.compile(rf"[{_SIGNS}]|\w{_SPACER}+\w|(\w)\1\1")
 _DOUBLED = re.compile(r"(\w)\1")
 _SPACED_OUT = re.compile(r" \W?\S(?: \S(?!\w)){2,}+")
-_LATIN_LETTER = re.compile("[a-z]")
+_FRAGMENT = rf"[a-z{_SIGNS}]{{1,3}}+(?![\w'’])"
+_FRAGMENTED = re.compile(rf" [^\w\s]?{_FRAGMENT}(?: {_FRAGMENT})++")
+_READABLE = re.compile(rf"[a-z]|\A[\W_{_SIGNS}]++\Z")
 _FINAL_LETTER = re.compile(r"(?s).*[^\W_]")
 
 
@@ -138,19 +147,34 @@ def readings(
         yield character * times, STRAY_SIGN_COST * is_stray
     if character in SPACERS and not ends_word:
         yield "", SPACER_COST
+    is_doubled_letter = times == 2 and character.isalpha()
     for letter in LOOKALIKES.get(character, ""):
-        yield letter, LOOKALIKE_COST * min(times, 3)
+        yield letter, LOOKALIKE_COST * min(times, 3) + DOUBLING_COST * is_doubled_letter
         if times > 1:
             yield letter * 2, LOOKALIKE_COST * min(times, 3)
 
 
+def _sign_readings(sign: str, times: int, cost: float) -> Iterator[tuple[str, float]]:
+    """What a run of a look-alike in a token without letters may be, if each kept has a cost."""
+    yield sign * times, cost * times
+    for letter in LOOKALIKES[sign]:
+        for reading, repeat_cost in readings(letter, times, False, False):
+            yield reading, LOOKALIKE_COST * times + repeat_cost
+
+
 def lattice(word: str) -> Iterator[list[tuple[str, float]]]:
     """The ``readings`` of each run of a word. Signs after its last letter may just end it."""
     stem, is_spelt_out = _FINAL_LETTER.match(word), bool(_SPELT_OUT.search(word))
+    is_all_signs = not any(map(str.isalpha, word)) and len(LOOKALIKES.keys() & word) > 1
     place = 0
     for character, run in groupby(word):
         times = len(list(run))
-        yield list(readings(character, times, not stem or place >= stem.end(), is_spelt_out))
+        ends_word = place >= stem.end() if stem else not is_all_signs or place + times == len(word)
+        if is_all_signs and character in LOOKALIKES and not (ends_word and character == "!"):
+            cost = DIGIT_COST if character.isdigit() else STRAY_SIGN_COST
+            yield list(_sign_readings(character, times, cost))
+        else:
+            yield list(readings(character, times, ends_word, is_spelt_out))
         place += times
 
 
@@ -160,6 +184,8 @@ class Restorer:
     def __init__(self, model: np.ndarray) -> None:
         self._costs = memoryview(model)
         self._word = lru_cache(_REMEMBERED_WORDS)(self._restore_word)
+        self._run = lru_cache(_REMEMBERED_WORDS)(self._join_fragments)
+        self._is_odd = lru_cache(_REMEMBERED_WORDS)(self._is_unlikely_word)
         self._chars_seen = 0
 
     def restore(self, text: str) -> str:
@@ -168,12 +194,29 @@ class Restorer:
         if self._chars_seen > _REMEMBERED_CHARS:
             self._chars_seen = 0
             self._word.cache_clear()
+            self._run.cache_clear()
         joined = " ".join(["", *map(self._word, fold(text).split())])
-        return _SPACED_OUT.sub(lambda run: f" {self._word(run[0][1:])}", joined)[1:]
+        joined = _SPACED_OUT.sub(lambda run: f" {self._word(run[0][1:])}", joined)
+        return _FRAGMENTED.sub(lambda run: self._run(run[0]), joined)[1:]
 
     def _restore_word(self, word: str) -> str:
         is_suspect = _DISGUISED.search(word) or (_DOUBLED.search(word) and self._surprises(word))
-        return self.decode(word) if is_suspect and _LATIN_LETTER.search(word) else word
+        return self.decode(word) if is_suspect and _READABLE.search(word) else word
+
+    def _join_fragments(self, run: str) -> str:
+        """Short fragments, each after a space, without the spaces that likely split a word."""
+        fragments = run.split()
+        if not any(map(self._is_odd, fragments)):
+            return run
+        steps: list[list[tuple[str, float]]] = []
+        for fragment in fragments:
+            steps.append([(" ", 0.0), ("", JOIN_COST)])
+            steps += [[(fragment, 0.0)]] if fragment.isalpha() else lattice(fragment)
+        joined = self._cheapest(steps)[1]
+        return joined if joined.count(" ") < len(fragments) else run
+
+    def _is_unlikely_word(self, fragment: str) -> bool:
+        return self.advance(0, f"{fragment} ")[1] > JOIN_COST
 
     def _surprises(self, word: str) -> bool:
         """Doubled letters are ordinary spelling, unless the model stumbles at or just after one."""
@@ -194,9 +237,20 @@ class Restorer:
         return context, cost
 
     def decode(self, word: str) -> str:
-        """The cheapest path through a word's lattice; of equally cheap ones, the first found."""
+        """The cheapest path through a word's lattice; of equally cheap ones, the first found.
+
+        A token without letters is read as a word throughout, or else stays as it is.
+        """
+        steps = list(lattice(word))
+        if any(map(str.isalpha, word)):
+            return self._cheapest(steps)[1]
+        spelt = [choices[1:] if choices[0][1] else choices for choices in steps]
+        cost, reading = self._cheapest(spelt)
+        return reading if cost < sum(choices[0][1] for choices in steps) else word
+
+    def _cheapest(self, steps: list[list[tuple[str, float]]]) -> tuple[float, str]:
         paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
-        for choices in [*lattice(word), [(" ", 0.0)]]:
+        for choices in [*steps, [(" ", 0.0)]]:
             extended: dict[int, tuple[float, tuple]] = {}
             for context, (cost, path) in paths.items():
                 for reading, channel_cost in choices:
@@ -205,8 +259,8 @@ class Restorer:
                     if after not in extended or total < extended[after][0]:
                         extended[after] = total, (path, reading)
             paths = extended
-        chosen, (path, _) = [], paths[0][1]
+        chosen, (cost, (path, _)) = [], paths[0]
         while path:
             path, reading = path
             chosen.append(reading)
-        return "".join(reversed(chosen))
+        return cost, "".join(reversed(chosen))

@@ -64,6 +64,22 @@ def test_a_spelt_out_word_is_joined_although_its_parts_are_commoner_words(spark)
     assert restorer.restore("w o r t h l e s s, worth-less") == "worthless, worth-less"
 
 
+def test_tokens_made_wholly_of_look_alikes_are_decoded(spark):
+    rows = documents(spark, [(1, f"{prose(1, 2000)} " + "as a to ass " * 5)])
+    restore = deobfuscation.Restorer(deobfuscation.train_character_model(rows)).restore
+    # These disguises are made up for the test; the last is in Cyrillic letters.
+    assert restore("@$$ 4$$ @$$! @.$.$ \u0430\u0455\u0455") == "ass ass ass! ass ass"
+    plain = "2024 $5 455 70 3.14 10.0.0.1 +49 (555) 010-0199 !!! *** $$ 5$ @ привет"
+    assert restore(plain) == plain
+
+
+def test_short_fragments_are_joined_and_short_words_are_not(model):
+    restore = deobfuscation.Restorer(model.characters).restore
+    # These disguises are made up for the test.
+    cases = {"st up id": "stupid", "id iot!": "idiot!", "m0 r0n": "moron", "an on re": "an on re"}
+    assert {text: restore(f"the {text} the")[4:-4] for text in cases} == cases
+
+
 @pytest.mark.parametrize("word", ["1d10t", "s t 1 *", "g00d-er", "thee3!"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     restorer = deobfuscation.Restorer(model.characters)
