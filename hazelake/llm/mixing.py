@@ -64,13 +64,21 @@ def _looking_ahead(now: np.ndarray, before: np.ndarray, done: int) -> np.ndarray
     return now + max(done - 1, 0) / (done + 2) * (now - before)
 
 
-def domain_totals(memberships: DataFrame, rates: Rates, n_domains: int) -> np.ndarray:
-    """The expected tokens of each domain, over all rows of ``tokens`` and ``posterior``."""
+def domain_totals(
+    memberships: DataFrame, rates: Rates, n_domains: int, likeliest_only: bool = False
+) -> np.ndarray:
+    """The expected tokens of each domain, over all rows of ``tokens`` and ``posterior``.
+
+    With ``likeliest_only``, a row adds only to its likeliest domain.
+    """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             posteriors = to_matrix(batch["posterior"], n_domains)
-            expected = (rates.of(posteriors) * batch["tokens"].to_numpy()) @ posteriors
+            tokens = rates.of(posteriors) * batch["tokens"].to_numpy()
+            if likeliest_only:
+                posteriors = posteriors * (posteriors == posteriors.max(axis=1, keepdims=True))
+            expected = tokens @ posteriors
             yield pa.record_batch({"domain": np.arange(n_domains), "tokens": expected})
 
     parts = memberships.select("tokens", "posterior").mapInArrow(sums, "domain long, tokens double")
@@ -88,19 +96,76 @@ def fit_rates(
 ) -> Rates:
     """Rates from 0 to ``max_rate`` that give each domain its weight, in ``size`` times the tokens.
 
-    Each squared miss counts relative to the tokens that its domain has, so that small domains
-    converge as fast as large ones and a step of 1 is safe. Targets that the rates cannot reach are
-    approached as closely as possible, and a warning says so. Without tokens or positive weights,
-    all rates stay equal.
+    If ``max_rate`` leaves a domain short, the weights come before the size: the mixture shrinks to
+    what each domain's own documents, those for which it is the likeliest, can supply. Targets that
+    a smaller mixture would miss as well, such as that of a domain without documents, are approached
+    as closely as possible. A warning tells of either. Without tokens or positive weights, all rates
+    stay equal.
     """
-    rates = Rates(min(size, max_rate), max_rate)
     natural = domain_totals(memberships, Rates(1.0, max_rate), len(weights))
     if not natural.sum() or not weights.sum():
         log.warning("no tokens in a domain with a positive weight: all documents get the same rate")
-        return rates
-    wanted = size * natural.sum() * weights / weights.sum()
-    targets = np.minimum(wanted, max_rate * natural)
-    slack = tolerance * np.maximum(targets, tolerance * wanted.sum())
+        return Rates(min(size, max_rate), max_rate)
+    per_size = natural.sum() * weights / weights.sum()
+
+    def fitted(size: float) -> _Fit:
+        equal = Rates(min(size, max_rate), max_rate)
+        return _descend(memberships, equal, natural, size * per_size, tolerance, max_steps)
+
+    fit = fitted(size)
+    if not fit.holds(tolerance):
+        supply = domain_totals(
+            memberships, Rates(max_rate, max_rate), len(weights), likeliest_only=True
+        )
+        is_served = (weights > 0) & (supply > 0)
+        smaller = (supply[is_served] / per_size[is_served]).min(initial=size)
+        if smaller < size:
+            shrunk, counted = fitted(smaller), is_served | (weights == 0)
+            if shrunk.miss(counted) < fit.miss(counted) / 2:
+                log.warning("the mixture shrinks from size %g to %g for its weights", size, smaller)
+                fit = shrunk
+    if not fit.holds(tolerance):
+        totals, wanted = fit.totals.round(), fit.wanted.round()
+        log.warning("the domains get %s tokens instead of %s", totals, wanted)
+    return fit.rates
+
+
+@dataclass(frozen=True)
+class _Fit:
+    """Rates with the tokens that they give each domain, and those that it should have."""
+
+    rates: Rates
+    totals: np.ndarray
+    wanted: np.ndarray
+
+    def holds(self, tolerance: float) -> bool:
+        return (abs(self.totals - self.wanted) <= _slack(self.wanted, self.wanted, tolerance)).all()
+
+    def miss(self, counted: np.ndarray) -> float:
+        """The worst miss of some domains, relative to its target, or to the size if that is 0."""
+        scale = np.where(self.wanted > 0, self.wanted, self.wanted.sum())
+        return (abs(self.totals - self.wanted) / scale)[counted].max()
+
+
+def _slack(targets: np.ndarray, wanted: np.ndarray, tolerance: float) -> np.ndarray:
+    return tolerance * np.maximum(targets, tolerance * wanted.sum())
+
+
+def _descend(
+    memberships: DataFrame,
+    rates: Rates,
+    natural: np.ndarray,
+    wanted: np.ndarray,
+    tolerance: float,
+    max_steps: int,
+) -> _Fit:
+    """Step from equal rates towards the ``wanted`` tokens.
+
+    Each squared miss counts relative to the ``natural`` tokens of its domain, so that small domains
+    converge as fast as large ones and a step of 1 is safe.
+    """
+    targets = np.minimum(wanted, rates.ceiling * natural)
+    slack = _slack(targets, wanted, tolerance)
     totals = before = rates.start * natural
     for done in range(max_steps):
         has_stalled = done > 1 and (abs(totals - before) <= slack / 100).all()
@@ -108,10 +173,8 @@ def fit_rates(
             break
         gradient = (_looking_ahead(totals, before, done) - targets) / np.maximum(natural, 1e-12)
         rates = replace(rates, gradients=(*rates.gradients, gradient))
-        totals, before = domain_totals(memberships, rates, len(weights)), totals
-    if (abs(totals - wanted) > slack).any():
-        log.warning("the domains get %s tokens instead of %s", totals.round(), wanted.round())
-    return rates
+        totals, before = domain_totals(memberships, rates, len(wanted)), totals
+    return _Fit(rates, totals, wanted)
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,30 @@ def test_an_unreachable_target_is_approached_with_a_warning(spark, caplog):
     assert "instead of" in caplog.text
 
 
+def fitted_totals(spark, tokens, posteriors, weights):
+    rows = list(zip(tokens, posteriors.tolist()))
+    memberships = spark.createDataFrame(rows, "tokens long, posterior array<double>")
+    rates = mixing.fit_rates(memberships.coalesce(1).cache(), np.array(weights)).of(posteriors)
+    assert rates.max() <= mixing.MAX_RATE
+    return (rates * tokens) @ posteriors
+
+
+@pytest.mark.parametrize("doubt", [0.0, 0.003])
+def test_a_scarce_domain_shrinks_the_mixture_and_keeps_its_share(spark, caplog, doubt):
+    posteriors = np.eye(3) * (1 - 3 * doubt) + doubt
+    totals = fitted_totals(spark, [7000, 2800, 200], posteriors, [0.5, 0.35, 0.15])
+    assert totals / totals.sum() == pytest.approx([0.5, 0.35, 0.15], rel=2 * mixing.TOLERANCE)
+    assert totals.sum() == pytest.approx(mixing.MAX_RATE * 200 / 0.15, rel=0.01)
+    assert "shrinks" in caplog.text and "instead of" not in caplog.text
+
+
+def test_a_domain_without_documents_does_not_empty_the_mixture(spark, caplog):
+    posteriors = np.array([[1 - 1e-6, 0, 1e-6], [0, 1 - 1e-6, 1e-6]])
+    totals = fitted_totals(spark, [7000, 3000], posteriors, [0.5, 0.48, 0.02])
+    assert totals[:2] == pytest.approx([5000, 4800], rel=mixing.TOLERANCE)
+    assert "instead of" in caplog.text
+
+
 def test_the_mixed_corpus_has_the_planned_copies_and_the_target_shares(corpus, classifier):
     mixture = mixing.fit_mixture(corpus, classifier, {"de": 1, "en": 1, "unknown": 5})
     mixed = tuples(mixture.apply(corpus), "doc_id", "lang", "text")
