@@ -1,21 +1,24 @@
 """The join of the two streams over many runs, against a replay of its rules in plain Python."""
 
+import json
 from collections import Counter
 from datetime import datetime, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR, LOCATION, WEATHER
 from hazelake.operators.skew import LANES_PER_SHARE, heavy_groups, salted
 from hazelake.operators.weather_join import pair_with_weather
 from hazelake.plans.replay import PAIRED_READINGS
-from hazelake.plans.silver import type_feed
+from hazelake.plans.silver import paired_history, type_feed
 from hazelake.sources.bronze import read_readings, read_weather
 from hazelake.streaming.join import JoinOptions, append_paired
 from hazelake.streaming.runner import LATENESS
-from tests.building import AWAY, HOME, at, reading, weather
+from tests.building import AWAY, HOME, at, hours_from, reading, weather
 from tests.comparing import assert_same_rows, tuples
 
 DAY = timedelta(days=1)
@@ -91,6 +94,30 @@ def test_both_feeds_pass_whole_through_the_join(inputs, lake, first):
     assert lake.table(PAIRED_READINGS).read().count() == 199
 
 
+def test_a_backlog_takes_two_rows_of_state_a_day_even_when_retried(inputs, lake):
+    hours = enumerate(hours_from("2024-01-01T00:00", 10 * 24 + 1))
+    inputs.readings(*(reading(time, aqi=float(hour) if hour % 5 else None) for hour, time in hours))
+    inputs.weather(*map(weather, ["2024-01-02", "2024-01-02", "2024-01-03", "2024-01-11"]))
+    for feed in (AIR, WEATHER):
+        type_feed(lake, feed)
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        append_paired(lake, PAIRED_READINGS, JoinOptions(lanes=1), finish=lambda _: 1 / 0)
+    batches = append_paired(lake, PAIRED_READINGS).recentProgress
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in batches) == 10 * 2 + 1 + 4 * 2
+    assert_same_rows(lake.table(PAIRED_READINGS).read(), paired_history(lake))
+
+
+def test_a_join_that_began_without_bundles_keeps_its_waiting_rows(inputs, lake):
+    later = [(HOME, NEW_YEAR + 2 * DAY)]
+    run_join(inputs, lake, later, [(HOME, NEW_YEAR)], bundled=False)
+    file = Path(inputs.folder, "progress", PAIRED_READINGS.name, "options.json")
+    saved = json.loads(file.read_text())
+    del saved["bundled"]
+    file.write_text(json.dumps(saved))
+    run_join(inputs, lake, [], later)
+    assert tuples(lake.table(PAIRED_READINGS).read(), "day", "aqi") == [(3, 10)]
+
+
 def test_a_history_that_is_left_to_a_backfill_does_not_pass_through_the_state(inputs, lake):
     days = [(HOME, NEW_YEAR + number * DAY) for number in range(100)]
     query = run_join(inputs, lake, days, days, lanes=1, since=days[-1][1].date())
