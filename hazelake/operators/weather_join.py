@@ -43,6 +43,8 @@ def pair_with_weather(
     if not weather.isStreaming and (crowded := heavy_groups(weather, LOCATION, min_heavy_rows)):
         left, right, is_wanted = _in_weather_lanes(left, right, crowded)
         keys.append("weather_lane")
+    elif not (readings.isStreaming or weather.isStreaming):
+        right = _hashed(right)
     if lanes > 1:
         # The seed is fixed, so a task that is run again deals its rows to the same lanes.
         left = left.withColumn("reading_lane", (F.rand(0) * lanes).cast("int"))
@@ -66,6 +68,11 @@ def pair_with_weather(
     )
 
 
+def _hashed(weather: DataFrame) -> DataFrame:
+    """Have each task look its readings up in its share of the weather, without sorting them."""
+    return weather.hint("shuffle_hash")
+
+
 def _in_weather_lanes(
     readings: DataFrame, weather: DataFrame, crowded: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame, Column]:
@@ -94,7 +101,7 @@ def with_weather_of_day(rows: DataFrame, weather: DataFrame) -> DataFrame:
     daily = latest_versions(WEATHER, weather).select(
         *LOCATION, "date", *WEATHER.measures, F.lit(True).alias("has_weather")
     )
-    return rows.join(daily, [*LOCATION, "date"], "left").fillna({"has_weather": False})
+    return rows.join(_hashed(daily), [*LOCATION, "date"], "left").fillna({"has_weather": False})
 
 
 def hourly_environment(readings: DataFrame, weather: DataFrame) -> DataFrame:

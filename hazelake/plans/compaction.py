@@ -60,19 +60,22 @@ def _compact_month(table: Table, month: date, layout: Layout, target_bytes: int)
     def rows_in(source: Table) -> DataFrame:
         return source.stored().where(F.col(READING_MONTH) == F.lit(str(month)).cast("date"))
 
-    def write(source: Table, size: int, destination: Table) -> None:
-        dealt = rows_in(source).repartition(ceil(size / target_bytes))
+    def write(source: Table, stored: Layout, destination: Table) -> None:
+        rows, files = rows_in(source), ceil(stored.size / target_bytes)
+        # Only splitting files takes a shuffle. Rows that keep their order also compress better.
+        can_merge = files <= min(stored.files, rows.rdd.getNumPartitions())
+        dealt = rows.coalesce(files) if can_merge else rows.repartition(files)
         destination.save(dealt, "overwrite", maxRecordsPerFile="0")
 
     def digest(source: Table) -> str:
         return rows_in(source).agg(content_digest(table.spec.stored_columns)).first()[0]
 
     copy = Table(table.spark, table.spec, storage.scratch_folder(table.spark), table.file_format)
-    write(table, layout.size, copy)
+    write(table, layout, copy)
     if digest(copy) != digest(table):
         raise RuntimeError(f"the merged copy of {month:%Y-%m} differs; its old files are kept")
     if merged := layouts(copy).get(month):
-        write(copy, merged.size, table)
+        write(copy, merged, table)
 
 
 def gold_compaction(
@@ -83,8 +86,8 @@ def gold_compaction(
     table = lake.table(GOLD_ENVIRONMENT)
     runs = lake.input(BRONZE[AIR]).read().agg(F.collect_set("run_id")).first()[0]
     task = F.array_position(F.from_json(F.lit(str(runs)), "array<long>"), F.col("run_id")) - 1
-    rows = enrich(paired_history(lake, ["run_id"]))
-    table.save(rows.repartitionById(max(len(runs), 1), task.cast("int")), "append")
+    pairs = paired_history(lake, ["run_id"]).repartitionById(max(len(runs), 1), task.cast("int"))
+    table.save(enrich(pairs), "append")
 
     before = layouts(table)
     compact_gold(lake, target_bytes)

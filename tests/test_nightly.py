@@ -224,3 +224,21 @@ def test_compaction_runs_once_and_keeps_the_old_files_if_rows_differ(inputs, lak
     compaction.compact_gold(lake)
     publishing.publish_reports(lake)
     assert (table.files(), report_files(lake)) == (files, reports)
+
+
+def test_compaction_shuffles_no_merged_files_or_class_texts(spark, inputs, monkeypatch, capsys):
+    times = ["2024-01-01T05:00", "2024-02-01T05:00"]
+    inputs.readings(*(reading(time, run_id=run) for time in times for run in (1, 2, 3)))
+    plans, save = [], Table.save
+
+    def explained(table, rows, mode, **options):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        save(table, rows, mode, **options)
+
+    monkeypatch.setattr(Table, "save", explained)
+    compaction.gold_compaction(spark, inputs.folder)
+    appended, *merged = plans
+    assert "Mild cough" not in appended.partition("Exchange")[2]
+    assert "ShuffledHashJoin" in appended and "Sort" not in appended
+    assert ["Exchange" in plan for plan in merged] == [False, False]
