@@ -26,6 +26,20 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and a reading takes some fifteen times as much in memory as
+# in a file. At Spark's default sizes, a task that sorts or aggregates readings spills all of them.
+TASK_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A task keeps a file open for each of this many partitions, instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+}
+
+# A shuffle starts with a partition for this much stored input. Spark merges those that stay small.
+INPUT_BYTES_PER_PARTITION = 4 << 20
+MAX_INITIAL_PARTITIONS = 10_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # On one machine: collect garbage for throughput, make the processes that Hadoop starts for every
 # local file cheap, and list folders directly instead of through a job.
 LOCAL_JAVA_OPTIONS = (
@@ -63,6 +77,23 @@ def task_slots(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def bound_tasks(spark: SparkSession) -> None:
+    """Apply those ``TASK_SETTINGS`` that the user left open.
+
+    They stay set, as Spark reads them only when a result is computed.
+    """
+    for key, value in TASK_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let batch shuffles start with enough partitions for an input; never with fewer than now."""
+    wanted = min(input_bytes // INPUT_BYTES_PER_PARTITION, MAX_INITIAL_PARTITIONS)
+    if wanted > int(spark.conf.get(_INITIAL_PARTITIONS, None) or task_slots(spark)):
+        spark.conf.set(_INITIAL_PARTITIONS, wanted)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent jobs at once, so that the tail of one does not leave executors idle.
 

@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazelake.session import bound_tasks, widen_shuffles
 from hazelake.sources import storage
 from hazelake.sources.tables import Table, TableSpec
 
@@ -36,6 +37,7 @@ class Lake:
         folders = dict.fromkeys(LAYERS, root) | dict(layer_roots or {})
         if len(folders) != len(LAYERS):
             raise ValueError(f"the layers are {', '.join(LAYERS)}")
+        bound_tasks(spark)
         self.spark = spark
         self.root = storage.qualified(spark, root)
         self.roots = {layer: storage.qualified(spark, path) for layer, path in folders.items()}
@@ -61,6 +63,7 @@ class Lake:
         table = self._table_in(self.source, spec, self._source_format)
         if not table.exists():
             raise FileNotFoundError(f"input table {spec.name} not found at {table.path}")
+        widen_shuffles(self.spark, storage.size_in_bytes(self.spark, table.path))
         return table
 
     def table(self, spec: TableSpec) -> Table:

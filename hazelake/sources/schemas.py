@@ -90,7 +90,8 @@ SILVER = {
 def joined_table(name: str, schema: str, layer: str) -> TableSpec:
     """A table of paired readings, which streams append to and repairs rewrite by month.
 
-    Unpaired rows come first in each file, so a scan for them skips nearly all of its pages.
+    The stream join releases unpaired rows together, and a repair puts them first in each file. So
+    a scan for them skips nearly all pages.
     """
     spec = TableSpec.per_month(name, schema, layer)
     return replace(spec, sort_by=("date",), hidden=(f"{BATCH_ID} bigint", *spec.hidden))
