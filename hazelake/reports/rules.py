@@ -1,6 +1,6 @@
 """Classification by threshold rules that users keep in a table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelake.feeds import AIR
@@ -9,33 +9,50 @@ from hazelake.sources.lake import read_input
 from hazelake.sources.schemas import BAND_RULES
 
 
-def rule_ladders(rules: DataFrame) -> DataFrame:
-    """Per scheme and measure, the ``ladder`` of its rules in the order in which they are tried."""
-    rule = F.struct("rule_id", "upper_bound", "inclusive", "label")
-    return rules.groupBy("scheme", "measure").agg(
-        F.sort_array(F.collect_list(rule)).alias("ladder")
+def rule_bands(rules: DataFrame) -> DataFrame:
+    """Each rule's ``label``, its ``reach``, and how far the rules before it have ``covered``.
+
+    A rule wins the values between these two, so no bands overlap. Each scheme and measure ends
+    with a band without a label, which ``is_rest``.
+    """
+    ladder = ["scheme", "measure"]
+    rest = rules.select(*ladder, F.lit(True).alias("is_rest")).distinct()
+    tried = Window.partitionBy(*ladder).orderBy(
+        "is_rest", "rule_id", "upper_bound", "inclusive", "label"
+    )
+    reach = F.struct(
+        F.isnull("upper_bound").alias("is_open"),
+        "upper_bound",
+        F.coalesce("inclusive", F.lit(False)).alias("inclusive"),
+    )
+    return (
+        rules.withColumn("is_rest", F.lit(False))
+        .unionByName(rest, allowMissingColumns=True)
+        .withColumn("reach", reach)
+        .withColumn("covered", F.max(reach).over(tried.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(*ladder, "label", "reach", "covered", "is_rest")
     )
 
 
 def count_by_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Count the readings per capital, scheme, measure and label of the first matching rule.
 
-    A null value, or one that no rule matches, has no label. Each value meets one ladder for each
-    scheme of its measure, however many rules there are.
+    A null value, or one that no rule matches, has no label. Each value joins one band for each
+    scheme of its measure. Spark compiles that condition, unlike a search in an array of rules.
     """
     value = F.col("value")
 
-    def matches(rule: Column) -> Column:
-        bound = rule["upper_bound"]
-        return value.isNotNull() & (
-            bound.isNull() | (value < bound) | ((value == bound) & rule["inclusive"])
-        )
+    def is_within(limit: Column) -> Column:
+        bound = limit["upper_bound"]
+        fits = limit["is_open"] | (value < bound) | ((value == bound) & limit["inclusive"])
+        return limit.isNotNull() & fits
 
-    label = F.get(F.filter("ladder", matches), 0)["label"].alias("label")
+    is_in_band = is_within(F.col("reach")) & ~is_within(F.col("covered"))
     return (
         readings.unpivot("capital", list(AIR.measures), "measure", "value")
-        .join(rule_ladders(rules), "measure")
-        .groupBy("capital", "scheme", "measure", label)
+        .join(rule_bands(rules), "measure")
+        .where(F.when(value.isNull(), F.col("is_rest")).otherwise(is_in_band))
+        .groupBy("capital", "scheme", "measure", "label")
         .agg(F.count("*").alias("readings"))
     )
 

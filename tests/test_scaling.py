@@ -17,9 +17,9 @@ from hazelake.reports.environment import (
 )
 from hazelake.sources import tables
 from hazelake.sources.lake import Lake
-from hazelake.sources.schemas import FACT_ENVIRONMENT, GOLD_ENVIRONMENT, SILVER
+from hazelake.sources.schemas import BAND_RULES, FACT_ENVIRONMENT, GOLD_ENVIRONMENT, SILVER
 from tests.building import Inputs, at, hours_from, reading, weather
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, tuples
 
 COPIES = 5000
 
@@ -76,6 +76,17 @@ def test_a_time_text_is_parsed_once_and_only_needed_columns_are_read(spark, plan
     assert columns_read(text) == {"state", "capital", "timestamp", "aqi"}
 
 
+def test_overlapping_rules_are_matched_without_an_interpreted_search(spark, plan, inputs):
+    ladder = [(20.0, False, "low"), (10.0, True, "none"), (20.0, True, "on"), (30.0, True, "high")]
+    rules = ((number, "made up", "aqi", *rule) for number, rule in enumerate(ladder))
+    inputs.add(BAND_RULES, (dict(zip(BAND_RULES.columns, rule)) for rule in rules))
+    values = [5.0, 10.0, 20.0, 30.0, 31.0, float("nan"), None]
+    inputs.readings(*(reading(None, aqi=value) for value in values))
+    counts = named_queries()["classify_by_rules"](spark, inputs.folder)
+    assert dict(tuples(counts, "label", "readings")) == {"low": 2, "on": 1, "high": 1, None: 3}
+    assert "lambdafunction" not in plan(counts)
+
+
 def test_a_small_delivery_shuffles_few_stored_facts(spark, plan, lake):
     def facts(first, last):
         measures = (F.col("id").cast("double").alias(name) for name in ALL_MEASURES)
