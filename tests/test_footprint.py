@@ -67,6 +67,12 @@ def new_shuffle_files(spark):
     return remaining
 
 
+def test_a_finished_stream_leaves_no_shuffle_files(inputs, lake, new_shuffle_files):
+    inputs.readings(reading("2024-01-01T05:00"), reading("2024-01-02T05:00"))
+    query = alerts.raise_silence_alarms(lake)
+    assert not new_shuffle_files() and query.recentProgress
+
+
 @pytest.fixture
 def shuffles(capsys):
     def counted(rows):
