@@ -73,6 +73,13 @@ def test_a_finished_stream_leaves_no_shuffle_files(inputs, lake, new_shuffle_fil
     assert not new_shuffle_files() and query.recentProgress
 
 
+def test_a_finished_write_leaves_no_shuffle_files(spark, lake, new_shuffle_files):
+    table, settings = lake.table(TableSpec("numbers", "id bigint")), spark.conf.getAll
+    table.append(spark.range(100).repartition(3))
+    assert not new_shuffle_files()
+    assert table.read().count() == 100 and spark.conf.getAll == settings
+
+
 @pytest.fixture
 def shuffles(capsys):
     def counted(rows):
