@@ -100,6 +100,14 @@ def most_rows_shuffled(capsys):
     return counted
 
 
+def test_facts_with_the_same_weather_are_shuffled_as_one_row(spark, most_rows_shuffled):
+    day, hour = (F.col("id") / 48).cast("int").cast("double"), (F.col("id") % 24).cast("double")
+    columns = dict.fromkeys(LOCATION, F.lit("Same")) | dict.fromkeys(ALL_MEASURES, day)
+    rows = spark.range(10 * 48, numPartitions=1).withColumns(columns | {"aqi": hour})
+    assert most_rows_shuffled(gold.FACTS.of(rows)) == 10
+    assert gold.FACTS.of(rows.repartition(3)).count() == 10 * 24
+
+
 @pytest.fixture
 def shuffles_of_writes(shuffles, monkeypatch):
     written, save = [], Table.save
