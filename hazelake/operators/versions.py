@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.feeds import LOCATION, Feed
+from hazelake.feeds import AIR, LOCATION, Feed
+from hazelake.functions import clock
+from hazelake.operators.bundles import gathered
+
+LOCATION_DAY = (*LOCATION, "date")
+
+# A range of these keys spans few days.
+DAY_LOCATION = ("date", *LOCATION)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
@@ -26,3 +33,22 @@ def latest_versions(feed: Feed, rows: DataFrame, loaded_at: str = "ingested_at")
     its nulls stay, even where an older row has a value.
     """
     return greatest_per_key(rows, [*LOCATION, feed.time_column], [loaded_at, *feed.measures])
+
+
+def by_location_day(rows: DataFrame, values: Sequence[str], in_ranges: bool = False) -> DataFrame:
+    """The ``timestamp`` and some ``values`` of a typed feed, ``gathered`` by ``LOCATION_DAY``."""
+    day = clock.day_of("timestamp").alias("date")
+    keys = DAY_LOCATION if in_ranges else LOCATION_DAY
+    return gathered(rows.select(*LOCATION, day, "timestamp", *values), keys, in_ranges)
+
+
+def latest_readings(
+    readings: DataFrame, loaded_at: str = "ingested_at", in_ranges: bool = False
+) -> DataFrame:
+    """The ``latest_versions`` of readings with their ``date``; a location's day is in one task.
+
+    ``in_ranges``, a task holds few days, and so writes few files to a table that is split by day.
+    """
+    precedence = [loaded_at, *AIR.measures]
+    days = by_location_day(readings, precedence, in_ranges)
+    return greatest_per_key(days, [*LOCATION_DAY, "timestamp"], precedence)

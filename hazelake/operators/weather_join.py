@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.feeds import AIR, AIR_COLUMNS, LOCATION, POSITION, WEATHER, WEATHER_COLUMNS
+from hazelake.feeds import AIR_COLUMNS, LOCATION, POSITION, WEATHER, WEATHER_COLUMNS
 from hazelake.functions import clock
 from hazelake.operators.skew import MIN_HEAVY_ROWS, group_hash, heavy_groups, salted
-from hazelake.operators.versions import latest_versions
+from hazelake.operators.versions import latest_readings, latest_versions
 
 
 def pair_with_weather(
@@ -113,5 +113,4 @@ def with_weather_of_day(rows: DataFrame, weather: DataFrame) -> DataFrame:
 
 def hourly_environment(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per location and time: the latest reading, with the latest weather of its own day."""
-    hours = latest_versions(AIR, readings).withColumn("date", clock.day_of("timestamp"))
-    return with_weather_of_day(hours, weather)
+    return with_weather_of_day(latest_readings(readings), weather)

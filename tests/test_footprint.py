@@ -118,3 +118,8 @@ def shuffles_of_writes(shuffles, monkeypatch):
 
     monkeypatch.setattr(Table, "save", recording)
     return lambda wanted: [shuffles(rows) for spec, rows in written if spec == wanted]
+
+
+def test_the_facts_of_the_star_take_one_shuffle_of_each_feed(lake, shuffles_of_writes):
+    star.build_star(lake)
+    assert shuffles_of_writes(star.STAR_FACT) == [2]
