@@ -100,6 +100,17 @@ def most_rows_shuffled(capsys):
     return counted
 
 
+def test_revisions_are_found_without_a_scan_that_holds_every_hour(
+    spark, inputs, most_rows_shuffled
+):
+    hours = hours_from("2024-01-01T00:00", 10 * 24)
+    inputs.readings(*map(reading, hours + hours[:3]), reading(hours[0], aqi=14.0))
+    revisions = named_queries()["value_revisions"](spark, inputs.folder)
+    assert most_rows_shuffled(revisions) == 10
+    index = revisions.where(F.col("measure") == "aqi")
+    assert tuples(index, "refetched", "revised", "max_spread") == [(3, 1, 4.0)]
+
+
 def test_facts_with_the_same_weather_are_shuffled_as_one_row(spark, most_rows_shuffled):
     day, hour = (F.col("id") / 48).cast("int").cast("double"), (F.col("id") % 24).cast("double")
     columns = dict.fromkeys(LOCATION, F.lit("Same")) | dict.fromkeys(ALL_MEASURES, day)
