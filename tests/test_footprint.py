@@ -134,3 +134,12 @@ def shuffles_of_writes(shuffles, monkeypatch):
 def test_the_facts_of_the_star_take_one_shuffle_of_each_feed(lake, shuffles_of_writes):
     star.build_star(lake)
     assert shuffles_of_writes(star.STAR_FACT) == [2]
+
+
+def test_merged_readings_are_written_without_another_shuffle(inputs, lake, shuffles_of_writes):
+    hours = hours_from("2024-01-01T22:00", 3)
+    inputs.readings(*map(reading, hours[:2])).responses(AIR, response(1, body(AIR, hours[1:])))
+    maintenance.upsert_responses(lake)
+    assert shuffles_of_writes(maintenance.CURRENT_READINGS) == [1, 2]
+    merged = tuples(lake.table(maintenance.CURRENT_READINGS).read(), "action", "aqi")
+    assert merged == [("inserted", 2.0), ("unchanged", 10.0), ("updated", 1.0)]
