@@ -7,9 +7,10 @@ from hazelake.feeds import AIR, ALL_MEASURES, LOCATION, POSITION
 from hazelake.functions import clock
 from hazelake.functions.aggregates import named
 from hazelake.functions.health import ZONE_OR_UNKNOWN
+from hazelake.operators.bundles import COPIES
 from hazelake.operators.nearest import nearest_sites
 from hazelake.operators.series import along, index_series
-from hazelake.operators.versions import greatest_per_key
+from hazelake.operators.versions import LOCATION_DAY, by_location_day, greatest_per_key
 from hazelake.operators.weather_join import hourly_environment
 from hazelake.sources.bronze import read_indexed, read_readings, read_weather
 from hazelake.sources.storage import materialize
@@ -20,18 +21,19 @@ DONOR_RADIUS_M = 50_000
 
 def current_readings(readings: DataFrame) -> DataFrame:
     """The latest version of each reading, and how many ``copies`` and ``versions`` it has."""
-    key = [*LOCATION, "timestamp"]
-    winning = [f"latest.{name}" for name in (*AIR.measures, "ingested_at")]
+    key, values = [*LOCATION_DAY, "timestamp"], [*AIR.measures, "ingested_at"]
+    winning = [f"latest.{name}" for name in values]
     return (
-        readings.groupBy(*key, *AIR.measures)
-        .agg(F.max("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
+        by_location_day(readings, values)
+        .groupBy(*key, *AIR.measures)
+        .agg(F.max("ingested_at").alias("ingested_at"), F.sum(COPIES).alias("copies"))
         .groupBy(*key)
         .agg(
             F.max(F.struct("ingested_at", *AIR.measures)).alias("latest"),
             F.sum("copies").alias("copies"),
             F.count("*").alias("versions"),
         )
-        .select(*key, *winning, "copies", "versions")
+        .select(*LOCATION, "timestamp", *winning, "copies", "versions")
     )
 
 

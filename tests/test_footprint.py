@@ -89,6 +89,14 @@ def shuffles(capsys):
     return counted
 
 
+def test_copies_and_versions_are_counted_across_files_in_one_shuffle(spark, inputs, shuffles):
+    for values in ([1.0, 1.0, None], [1.0, 2.0, None]):
+        inputs.readings(*(reading("2024-01-01T05:00", aqi=value) for value in values))
+    latest = named_queries()["air_latest_readings"](spark, inputs.folder)
+    assert shuffles(latest) == 1
+    assert tuples(latest, "aqi", "copies", "versions") == [(2.0, 6, 3)]
+
+
 @pytest.fixture
 def most_rows_shuffled(capsys):
     def counted(rows):
