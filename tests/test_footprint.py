@@ -93,6 +93,10 @@ def test_latest_readings_meet_their_weather_in_one_shuffle_of_each(spark, inputs
     assert shuffles(named_queries()["environment_same_day"](spark, inputs.folder)) == 2
 
 
+def test_the_corrected_report_shuffles_each_feed_once_and_then_its_months(spark, inputs, shuffles):
+    assert shuffles(named_queries()["corrected_monthly_report"](spark, inputs.folder)) == 3
+
+
 def test_copies_and_versions_are_counted_across_files_in_one_shuffle(spark, inputs, shuffles):
     for values in ([1.0, 1.0, None], [1.0, 2.0, None]):
         inputs.readings(*(reading("2024-01-01T05:00", aqi=value) for value in values))
