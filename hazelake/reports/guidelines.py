@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelake.feeds import LOCATION, POLLUTANTS
 from hazelake.functions import clock
 from hazelake.functions.aggregates import named
-from hazelake.operators.series import along, hourly
+from hazelake.operators.bundles import COPIES, count_values, gathered
 from hazelake.sources.bronze import read_readings
 
 # The short-term levels of the WHO global air quality guidelines (2021), in μg/m³. That of ozone is
@@ -17,6 +17,9 @@ GUIDELINE_LEVELS = {"pm25": 15, "pm10": 45, "co": 4000, "no2": 25, "so2": 40, "o
 
 OZONE_HOURS = 8
 
+# A location's readings are dealt to tasks in spans of this many hours, which are whole days.
+_SPAN_HOURS = 3 * clock.HOURS_PER_DAY
+
 # A mean stands for a period only if this share of its hours has a value.
 MIN_CAPTURE = 0.75
 
@@ -28,20 +31,31 @@ def daily_exposure(readings: DataFrame) -> DataFrame:
     """Per location and ``date``, each pollutant as guidelines measure it, given enough hours.
 
     An hour counts once, with the mean of its readings. An 8-hour mean ends with an hour that has
-    a reading and belongs to that hour's day.
+    a reading and belongs to that hour's day. The last hours of a span are lent to the next span,
+    whose first means reach back to them, so that one shuffle serves hours, means and days.
     """
-    recent = along("hour").rangeBetween(1 - OZONE_HOURS, 0)
+    keys, hour = [*LOCATION, "span"], F.col("hour")
+    own_span, last_span = (F.floor((hour + ahead) / _SPAN_HOURS) for ahead in (0, OZONE_HOURS - 1))
+    timed = readings.select(*LOCATION, clock.hour_number("timestamp").alias("hour"), *POLLUTANTS)
+    spans = gathered(timed.withColumn("span", F.explode(F.sequence(own_span, last_span))), keys)
+    recent = Window.partitionBy(*keys).orderBy(hour).rangeBetween(1 - OZONE_HOURS, 0)
     is_covered = F.count("o3").over(recent) >= OZONE_HOURS * MIN_CAPTURE
 
+    def of_hour(pollutant: str) -> Column:
+        return F.try_divide(F.sum(F.col(pollutant) * F.col(COPIES)), count_values(pollutant))
+
     def of_day(pollutant: str) -> Column:
         statistic = F.max if pollutant == "o3" else F.avg
         return F.when(F.count(pollutant) >= 24 * MIN_CAPTURE, statistic(pollutant))
 
     return (
-        hourly(readings, *(F.avg(name).alias(name) for name in POLLUTANTS))
+        spans.groupBy(*keys, hour)
+        .agg(*named({name: of_hour(name) for name in POLLUTANTS}))
         .withColumn("o3", F.when(is_covered, F.avg("o3").over(recent)))
-        .groupBy(*LOCATION, clock.day_of(clock.hour_start("hour")).alias("date"))
+        .where(F.col("span") == own_span)
+        .groupBy(*keys, clock.day_of(clock.hour_start(hour)).alias("date"))
         .agg(*named({name: of_day(name) for name in POLLUTANTS}))
+        .drop("span")
     )
 
 

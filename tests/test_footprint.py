@@ -135,6 +135,15 @@ def test_facts_with_the_same_weather_are_shuffled_as_one_row(spark, most_rows_sh
     assert gold.FACTS.of(rows.repartition(3)).count() == 10 * 24
 
 
+def test_ozone_means_reach_into_the_day_before_in_one_shuffle(spark, inputs, shuffles):
+    hours = hours_from("1969-12-28T00:00", 8 * 24)
+    inputs.readings(*(reading(hour, o3=80.0 if "T17" in hour else 0.0) for hour in hours))
+    inputs.readings(*(reading(hour, o3=24.0) for hour in hours[24::24] * 2))
+    days = daily_exposure(read_readings(spark, inputs.folder))
+    assert shuffles(days) == 1
+    assert [ozone for _, ozone in tuples(days, "date", "o3")] == [10.0] + [12.0] * 7
+
+
 @pytest.fixture
 def shuffles_of_writes(shuffles, monkeypatch):
     written, save = [], Table.save
