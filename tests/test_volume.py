@@ -1,17 +1,22 @@
 """How much the large jobs move and hold at once. All rows are made up for the tests."""
 
+import json
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazelake.operators.bundles import bundled, narrow_name, unbundled
 from hazelake.operators.enrichment import enrich
 from hazelake.plans import publishing, silver
+from hazelake.plans.replay import PAIRED_READINGS
 from hazelake.reports.environment import rolling_report
 from hazelake.sources import schemas, tables
 from hazelake.sources.tables import Table, TableSpec
 from tests.building import hours_from, reading, weather
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, tuples
+from tests.test_footprint import join_feeds
 
 
 @pytest.fixture
@@ -63,3 +68,28 @@ def test_a_large_rolling_report_is_replaced_a_month_at_a_time(inputs, lake, monk
     publishing.publish_reports(lake, [schemas.ROLLING_REPORT])
     assert replaced == [1, 1, 1, 1]
     assert_same_rows(lake.published(schemas.ROLLING_REPORT), rolling_report(environment.read()))
+
+
+def test_narrow_bundles_keep_every_value_to_the_bit(spark):
+    usual = [0.0, 0.3, -12.7, 3276.7, None]
+    unusual = [-0.0, 0.1 + 0.2, 0.25, 3276.8, -1e308, 5e-324, float("inf"), float("nan")]
+    groups = [usual, [None], *([1.5, value, None] for value in unusual)]
+    given = [(key, value) for key, values in enumerate(groups) for value in values]
+    rows = spark.createDataFrame(given, "key int, aqi double").coalesce(1)
+    bundles = bundled(rows, ["aqi"], F.lit(True), narrow=True)
+    arrays = {row.key: (row.aqi, row[narrow_name("aqi")]) for row in bundles.collect()}
+    assert arrays[0] == ([], [0, 3, -127, 32767, None])
+    restored = map(tuple, unbundled(bundles, ["aqi"]).collect())
+    assert sorted(map(repr, restored)) == sorted(map(repr, given))
+
+
+def test_a_join_that_began_with_wide_bundles_keeps_its_waiting_rows(inputs, lake):
+    inputs.readings(reading("2024-01-03T05:00")).weather(weather("2024-01-01"))
+    join_feeds(lake, narrow=False)
+    file = Path(inputs.folder, "progress", PAIRED_READINGS.name, "options.json")
+    saved = json.loads(file.read_text())
+    del saved["narrow"]
+    file.write_text(json.dumps(saved))
+    inputs.weather(weather("2024-01-03"))
+    join_feeds(lake)
+    assert tuples(lake.table(PAIRED_READINGS).read(), "day", "aqi") == [(3, 10)]
