@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from hazelake.operators.bundles import bundled, narrow_name, unbundled
 from hazelake.operators.enrichment import enrich
-from hazelake.plans import publishing, silver
+from hazelake.operators.weather_join import pair_in_bundles, pair_with_weather
+from hazelake.plans import gold, medallion, publishing, repair, silver
 from hazelake.plans.replay import PAIRED_READINGS
 from hazelake.reports.environment import rolling_report
-from hazelake.sources import schemas, tables
+from hazelake.sources import schemas, storage, tables
+from hazelake.sources.bronze import read_readings, read_weather
 from hazelake.sources.tables import Table, TableSpec
-from tests.building import hours_from, reading, weather
+from tests.building import AWAY, hours_from, reading, weather
 from tests.comparing import assert_same_rows, tuples
 from tests.test_footprint import join_feeds
 
@@ -93,3 +95,42 @@ def test_a_join_that_began_with_wide_bundles_keeps_its_waiting_rows(inputs, lake
     inputs.weather(weather("2024-01-03"))
     join_feeds(lake)
     assert tuples(lake.table(PAIRED_READINGS).read(), "day", "aqi") == [(3, 10)]
+
+
+@pytest.mark.parametrize("closed", [True, False])
+def test_readings_in_bundles_meet_the_same_weather(spark, inputs, closed):
+    times = [*hours_from("1969-12-30T00:00", 4 * 24), "1970-01-01T00:01", "1969-12-31T23:59", None]
+    inputs.readings(*(reading(time, aqi=number / 2, o3=None) for number, time in enumerate(times)))
+    inputs.readings(*(reading(time, AWAY, co=1 / 3) for time in times[:30] * 2))
+    inputs.weather(*map(weather, ["1969-12-31", "1969-12-31", "1970-01-01"]))
+    feeds = read_readings(spark, inputs.folder), read_weather(spark, inputs.folder)
+    assert_same_rows(
+        pair_in_bundles(*feeds, closed, ["run_id"]),
+        pair_with_weather(*feeds, closed, carry=["run_id"]),
+    )
+
+
+def test_a_repair_looks_up_only_the_facts_of_lacking_days_and_leaves_no_copy(
+    spark, inputs, lake, monkeypatch
+):
+    hours = enumerate(hours_from("2024-01-01T01:00", 20))
+    inputs.readings(*(reading(hour, aqi=float(number)) for number, hour in hours))
+    inputs.readings(reading("2024-01-05T05:00"))
+    inputs.weather(weather("2024-01-01"), weather("2024-01-01", AWAY), weather("2024-01-05"))
+    medallion.process(lake)
+    inputs.readings(reading("2024-01-01T05:00", AWAY))
+    offered, insert = [], Table.insert_missing
+
+    def recording(table, rows):
+        if table.spec == schemas.FACT_ENVIRONMENT:
+            offered.append(rows.count())
+        insert(table, rows)
+
+    monkeypatch.setattr(Table, "insert_missing", recording)
+    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
+    before = set(shared.glob("hazelake-*"))
+    repair.backfill_environment(lake)
+    assert sum(offered) == 1 and set(shared.glob("hazelake-*")) == before
+    facts = lake.table(schemas.FACT_ENVIRONMENT).read()
+    expected = gold.FACTS.of(lake.table(schemas.GOLD_ENVIRONMENT).read())
+    assert_same_rows(facts, expected.select(facts.columns))
