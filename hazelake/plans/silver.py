@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazelake.feeds import AIR, FEEDS, WEATHER, Feed
 from hazelake.operators.enrichment import enrich
 from hazelake.operators.parsing import typed, valid
-from hazelake.operators.weather_join import pair_with_weather
+from hazelake.operators.weather_join import pair_in_bundles
 from hazelake.session import run_together
 from hazelake.sources.lake import Lake
 from hazelake.sources.schemas import BRONZE, NAMES, SILVER, SILVER_ENVIRONMENT
@@ -55,7 +55,7 @@ def build_silver(lake: Lake, options: JoinOptions = JoinOptions(), strict: bool
 def paired_history(lake: Lake, carry: Sequence[str] = ()) -> DataFrame:
     """All of bronze paired in one batch, with the rows that the stream drops or still holds."""
     readings, weather = (valid(feed, lake.input(BRONZE[feed]).read()) for feed in (AIR, WEATHER))
-    return pair_with_weather(readings, weather, carry=carry)
+    return pair_in_bundles(readings, weather, carry=carry)
 
 
 def _typed_table(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -12,11 +12,12 @@ from hazelake.operators.enrichment import enrich
 from hazelake.operators.weather_join import pair_in_bundles, pair_with_weather
 from hazelake.plans import gold, medallion, publishing, repair, silver
 from hazelake.plans.replay import PAIRED_READINGS
+from hazelake.queries import named_queries
 from hazelake.reports.environment import rolling_report
 from hazelake.sources import schemas, storage, tables
 from hazelake.sources.bronze import read_readings, read_weather
 from hazelake.sources.tables import Table, TableSpec
-from tests.building import AWAY, hours_from, reading, weather
+from tests.building import AWAY, at, hours_from, reading, weather
 from tests.comparing import assert_same_rows, tuples
 from tests.test_footprint import join_feeds
 
@@ -134,3 +135,34 @@ def test_a_repair_looks_up_only_the_facts_of_lacking_days_and_leaves_no_copy(
     facts = lake.table(schemas.FACT_ENVIRONMENT).read()
     expected = gold.FACTS.of(lake.table(schemas.GOLD_ENVIRONMENT).read())
     assert_same_rows(facts, expected.select(facts.columns))
+
+
+@pytest.fixture
+def ten_days(inputs):
+    """A folder with ten whole days of one location, half of them loaded before February."""
+    hours = hours_from("2024-01-27T00:00", 10 * 24)
+    taken = enumerate(hours)
+    inputs.readings(*(reading(hour, aqi=2.0 * n, ingested_at=at(hour[:10])) for n, hour in taken))
+    return inputs.weather(*(weather(hour[:10]) for hour in hours[::24])).folder
+
+
+@pytest.fixture
+def rows_shuffled_for(spark, ten_days, largest_shuffle, monkeypatch):
+    """Runs a query, and gives its result and the rows shuffled for each write to one table."""
+    written, save = [], Table.save
+
+    def recording(table, rows, mode):
+        written.append((table.spec, rows))
+        save(table, rows, mode)
+
+    def counted(query, wanted):
+        result = named_queries()[query](spark, ten_days)
+        return result, [largest_shuffle(rows)[1] for spec, rows in written if spec == wanted]
+
+    monkeypatch.setattr(Table, "save", recording)
+    return counted
+
+
+def test_the_promoted_history_is_joined_as_two_rows_a_day(rows_shuffled_for):
+    promoted, shuffled = rows_shuffled_for("gold_environment_promote", schemas.SILVER_ENVIRONMENT)
+    assert shuffled == [20] and promoted.count() == 240 + 9
