@@ -166,3 +166,8 @@ def rows_shuffled_for(spark, ten_days, largest_shuffle, monkeypatch):
 def test_the_promoted_history_is_joined_as_two_rows_a_day(rows_shuffled_for):
     promoted, shuffled = rows_shuffled_for("gold_environment_promote", schemas.SILVER_ENVIRONMENT)
     assert shuffled == [20] and promoted.count() == 240 + 9
+
+
+def test_the_history_behind_the_alerts_is_joined_as_two_rows_a_day(rows_shuffled_for):
+    alerting, shuffled = rows_shuffled_for("gold_alerts", schemas.GOLD_ENVIRONMENT)
+    assert shuffled == [20] and alerting.count() == 89 + 3
