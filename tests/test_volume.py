@@ -171,3 +171,9 @@ def test_the_promoted_history_is_joined_as_two_rows_a_day(rows_shuffled_for):
 def test_the_history_behind_the_alerts_is_joined_as_two_rows_a_day(rows_shuffled_for):
     alerting, shuffled = rows_shuffled_for("gold_alerts", schemas.GOLD_ENVIRONMENT)
     assert shuffled == [20] and alerting.count() == 89 + 3
+
+
+def test_the_history_behind_the_monthly_report_is_joined_as_two_rows_a_day(rows_shuffled_for):
+    report, shuffled = rows_shuffled_for("gold_monthly_report", schemas.GOLD_ENVIRONMENT)
+    assert shuffled == [20]
+    assert tuples(report, "month", "min_aqi", "max_aqi") == [(1, 0, 240), (2, 240, 478)]
