@@ -177,3 +177,9 @@ def test_the_history_behind_the_monthly_report_is_joined_as_two_rows_a_day(rows_
     report, shuffled = rows_shuffled_for("gold_monthly_report", schemas.GOLD_ENVIRONMENT)
     assert shuffled == [20]
     assert tuples(report, "month", "min_aqi", "max_aqi") == [(1, 0, 240), (2, 240, 478)]
+
+
+def test_a_delivery_to_gold_shuffles_only_its_own_days(rows_shuffled_for):
+    report, shuffled = rows_shuffled_for("gold_report_increment", schemas.GOLD_ENVIRONMENT)
+    assert shuffled == [10, 10]
+    assert tuples(report, "month", "rolling_rows") == [(1, 125), (2, 124)]
