@@ -183,3 +183,12 @@ def test_a_delivery_to_gold_shuffles_only_its_own_days(rows_shuffled_for):
     report, shuffled = rows_shuffled_for("gold_report_increment", schemas.GOLD_ENVIRONMENT)
     assert shuffled == [10, 10]
     assert tuples(report, "month", "rolling_rows") == [(1, 125), (2, 124)]
+
+
+def test_the_rolling_report_shuffles_a_day_as_one_row(spark, ten_days, largest_shuffle):
+    pairs = pair_with_weather(read_readings(spark, ten_days), read_weather(spark, ten_days))
+    report = rolling_report(storage.materialize(enrich(pairs).coalesce(1)))
+    assert largest_shuffle(report)[1] == 10
+    ordered = sorted([*range(0, 480, 2), *range(48, 480, 48)])
+    frames = [(ordered[max(place - 6, 0)], value) for place, value in enumerate(ordered)]
+    assert sorted(tuples(report, "min_aqi", "max_aqi")) == frames
