@@ -192,3 +192,11 @@ def test_the_rolling_report_shuffles_a_day_as_one_row(spark, ten_days, largest_s
     ordered = sorted([*range(0, 480, 2), *range(48, 480, 48)])
     frames = [(ordered[max(place - 6, 0)], value) for place, value in enumerate(ordered)]
     assert sorted(tuples(report, "min_aqi", "max_aqi")) == frames
+
+
+def test_each_archived_rolling_report_is_shuffled_in_days(rows_shuffled_for):
+    archive = publishing.ARCHIVES[schemas.ROLLING_REPORT]
+    report, shuffled = rows_shuffled_for("report_history_append", archive)
+    assert len(shuffled) == 2 and max(shuffled) <= 20
+    runs = tuples(report, "run_number", "month", "rolling_rows")
+    assert runs == [(1, 1, 124), (2, 1, 125), (2, 2, 124)]
