@@ -22,6 +22,7 @@ from hazelake.feeds import LOCATION, POSITION
 from hazelake.functions import clock
 from hazelake.functions.health import ALERT_AQI, ALERT_RISK_SCORE, GEO_RISK_ZONE
 from hazelake.functions.vectors import scan
+from hazelake.operators.bundles import bundled
 from hazelake.operators.enrichment import alerting, scored
 from hazelake.operators.series import along, index_series
 from hazelake.operators.versions import greatest_per_key
@@ -86,18 +87,48 @@ def raise_silence_alarms(
     lake: Lake, silence: timedelta = SILENCE, lateness: timedelta = LATENESS
 ) -> StreamingQuery:
     """Append a location's spell of readings once the watermark shows that silence followed it."""
+    reach = F.make_interval(secs=F.col("seconds") + silence.total_seconds())
     spells = (
-        tolerating(stream_readings(lake), lateness)
-        .groupBy(*LOCATION, F.session_window("timestamp", f"{silence.total_seconds()} seconds"))
+        tolerating(_spell_ends(stream_readings(lake), silence), lateness)
+        .groupBy(*LOCATION, F.session_window("timestamp", reach))
         .agg(
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            F.count("*").alias("readings"),
+            F.sum("readings").alias("readings"),
         )
     )
     return append_stream(lake, spells, SILENCE_ALARMS)
 
 
+def _spell_ends(readings: DataFrame, silence: timedelta) -> DataFrame:
+    """The first and last time of each spell among nearby readings, so that no task sorts them all.
+
+    The first has the spell's length in ``seconds`` and its number of ``readings``, the last zeros.
+    """
+    times, cuts, zero = F.col("times"), F.col("cuts"), F.lit(0).cast("long")
+
+    def is_cut(index: Column) -> Column:
+        pause = F.get(times, index) - F.get(times, index - 1)
+        return pause.isNull() | (pause > silence.total_seconds())
+
+    def ends(stop: Column, number: Column) -> Column:
+        start = cuts[number]
+        first, last = times[start], times[stop - 1]
+        return F.array(end(first, last - first, (stop - start).cast("long")), end(last, zero, zero))
+
+    def end(time: Column, seconds: Column, count: Column) -> Column:
+        timestamp = F.timestamp_seconds(time).alias("timestamp")
+        return F.struct(timestamp, seconds.alias("seconds"), count.alias("readings"))
+
+    taken = readings.select(*LOCATION, F.unix_seconds("timestamp").alias("times"))
+    return (
+        bundled(taken, ["times"], F.lit(True))
+        .withColumn("times", F.sort_array(times))
+        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size(times)), is_cut))
+        .select(*LOCATION, F.inline(F.flatten(F.transform(F.slice(cuts, 2, F.size(cuts)), ends))))
+    )
+
+
 def _peaks(readings: DataFrame) -> DataFrame:
     """The greatest index per location and time, which bounds a location's rows by the calendar."""
     series = index_series(readings, "max", clock.minute_of_hour("timestamp").alias("minute"))

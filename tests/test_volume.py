@@ -17,6 +17,7 @@ from hazelake.reports.environment import rolling_report
 from hazelake.sources import schemas, storage, tables
 from hazelake.sources.bronze import read_readings, read_weather
 from hazelake.sources.tables import Table, TableSpec
+from hazelake.streaming import alerts
 from tests.building import AWAY, at, hours_from, reading, weather
 from tests.comparing import assert_same_rows, tuples
 from tests.test_footprint import join_feeds
@@ -200,3 +201,18 @@ def test_each_archived_rolling_report_is_shuffled_in_days(rows_shuffled_for):
     assert len(shuffled) == 2 and max(shuffled) <= 20
     runs = tuples(report, "run_number", "month", "rolling_rows")
     assert runs == [(1, 1, 124), (2, 1, 125), (2, 2, 124)]
+
+
+def test_only_the_ends_of_spells_are_sorted_and_spells_still_meet_across_files(spark, inputs, lake):
+    hours = hours_from("2024-01-01T00:00", 300)
+    inputs.readings(*map(reading, [*hours[102:200], *hours[:100], *hours[203:250], hours[299]]))
+    ends = alerts._spell_ends(read_readings(spark, inputs.folder), alerts.SILENCE)
+    assert ends.count() == 3 * 2
+    inputs.readings(*map(reading, [hours[50], hours[50], hours[252], "2024-01-11T15:01"]))
+    alerts.raise_silence_alarms(lake)
+    spells = lake.table(alerts.SILENCE_ALARMS).read()
+    assert sorted(tuples(spells, "first_seen", "last_seen", "readings")) == [
+        (at(hours[0]), at(hours[199]), 200),
+        (at(hours[203]), at(hours[252]), 48),
+        (at("2024-01-11T15:01"), at("2024-01-11T15:01"), 1),
+    ]
