@@ -2,11 +2,13 @@
 
 import json
 import re
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hazelake.feeds import AIR, LOCATION
 from hazelake.operators.bundles import bundled, narrow_name, unbundled
 from hazelake.operators.enrichment import enrich
 from hazelake.operators.weather_join import pair_in_bundles, pair_with_weather
@@ -15,9 +17,10 @@ from hazelake.plans.replay import PAIRED_READINGS
 from hazelake.queries import named_queries
 from hazelake.reports.environment import rolling_report
 from hazelake.sources import schemas, storage, tables
-from hazelake.sources.bronze import read_readings, read_weather
+from hazelake.sources.bronze import read_readings, read_weather, stream_readings
 from hazelake.sources.tables import Table, TableSpec
-from hazelake.streaming import alerts
+from hazelake.streaming import alerts, intake
+from hazelake.streaming.runner import for_each_batch
 from tests.building import AWAY, at, hours_from, reading, weather
 from tests.comparing import assert_same_rows, tuples
 from tests.test_footprint import join_feeds
@@ -216,3 +219,23 @@ def test_only_the_ends_of_spells_are_sorted_and_spells_still_meet_across_files(s
         (at(hours[203]), at(hours[252]), 48),
         (at("2024-01-11T15:01"), at("2024-01-11T15:01"), 1),
     ]
+
+
+def test_repeats_are_dropped_without_an_aggregation_that_holds_the_backlog(inputs, lake):
+    for values in ([0.0, float("nan"), None, None], [-0.0, -float("nan"), None, 1.0]):
+        inputs.readings(*(reading("2024-01-01T05:00", aqi=value) for value in values))
+        batches = intake.deduplicate_readings(lake).recentProgress
+        assert {batch.stateOperators[0].operatorName for batch in batches} == {"dedupe"}
+    kept = lake.table(intake.DISTINCT_READINGS).read().collect()
+    assert sorted(repr(row.aqi) for row in kept) == ["0.0", "1.0", "None", "nan"]
+
+
+def test_a_stream_that_began_with_an_aggregation_still_knows_its_readings(inputs, lake):
+    table = lake.table(intake.DISTINCT_READINGS)
+    inputs.readings(reading("2024-01-01T05:00"))
+    columns = [*LOCATION, "timestamp", *AIR.measures]
+    firsts = intake.first_occurrences(stream_readings(lake), columns, timedelta(15), True)
+    for_each_batch(lake, firsts, table.spec, table.put_batch)
+    inputs.readings(reading("2024-01-01T05:00"), reading("2024-01-01T05:00", aqi=11.0))
+    intake.deduplicate_readings(lake)
+    assert tuples(table.read(), "aqi") == [(10,), (11,)]
