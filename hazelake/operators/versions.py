@@ -35,11 +35,13 @@ def latest_versions(feed: Feed, rows: DataFrame, loaded_at: str = "ingested_at")
     return greatest_per_key(rows, [*LOCATION, feed.time_column], [loaded_at, *feed.measures])
 
 
-def by_location_day(rows: DataFrame, values: Sequence[str], in_ranges: bool = False) -> DataFrame:
+def by_location_day(
+    rows: DataFrame, values: Sequence[str], in_ranges: bool = False, narrow: bool = False
+) -> DataFrame:
     """The ``timestamp`` and some ``values`` of a typed feed, ``gathered`` by ``LOCATION_DAY``."""
     day = clock.day_of("timestamp").alias("date")
     keys = DAY_LOCATION if in_ranges else LOCATION_DAY
-    return gathered(rows.select(*LOCATION, day, "timestamp", *values), keys, in_ranges)
+    return gathered(rows.select(*LOCATION, day, "timestamp", *values), keys, in_ranges, narrow)
 
 
 def latest_readings(
@@ -50,5 +52,5 @@ def latest_readings(
     ``in_ranges``, a task holds few days, and so writes few files to a table that is split by day.
     """
     precedence = [loaded_at, *AIR.measures]
-    days = by_location_day(readings, precedence, in_ranges)
+    days = by_location_day(readings, precedence, in_ranges, narrow=True)
     return greatest_per_key(days, [*LOCATION_DAY, "timestamp"], precedence)

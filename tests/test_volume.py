@@ -239,3 +239,9 @@ def test_a_stream_that_began_with_an_aggregation_still_knows_its_readings(inputs
     inputs.readings(reading("2024-01-01T05:00"), reading("2024-01-01T05:00", aqi=11.0))
     intake.deduplicate_readings(lake)
     assert tuples(table.read(), "aqi") == [(10,), (11,)]
+
+
+def test_latest_readings_are_shuffled_in_less_than_their_doubles(spark, ten_days, largest_shuffle):
+    hours = named_queries()["environment_same_day"](spark, ten_days)
+    assert largest_shuffle(hours)[0] < 240 * len(AIR.measures) * 8
+    assert sorted(row.aqi for row in hours.collect()) == list(range(0, 480, 2))
