@@ -116,7 +116,7 @@ def test_readings_in_bundles_meet_the_same_weather(spark, inputs, closed):
 
 
 def test_a_repair_looks_up_only_the_facts_of_lacking_days_and_leaves_no_copy(
-    spark, inputs, lake, monkeypatch
+    inputs, lake, monkeypatch, tmp_path
 ):
     hours = enumerate(hours_from("2024-01-01T01:00", 20))
     inputs.readings(*(reading(hour, aqi=float(number)) for number, hour in hours))
@@ -132,10 +132,10 @@ def test_a_repair_looks_up_only_the_facts_of_lacking_days_and_leaves_no_copy(
         insert(table, rows)
 
     monkeypatch.setattr(Table, "insert_missing", recording)
-    shared = Path(storage.shared_folder(spark).removeprefix("file:"))
-    before = set(shared.glob("hazelake-*"))
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(shared))
     repair.backfill_environment(lake)
-    assert sum(offered) == 1 and set(shared.glob("hazelake-*")) == before
+    assert sum(offered) == 1 and not list(shared.iterdir())
     facts = lake.table(schemas.FACT_ENVIRONMENT).read()
     expected = gold.FACTS.of(lake.table(schemas.GOLD_ENVIRONMENT).read())
     assert_same_rows(facts, expected.select(facts.columns))
