@@ -245,3 +245,9 @@ def test_latest_readings_are_shuffled_in_less_than_their_doubles(spark, ten_days
     hours = named_queries()["environment_same_day"](spark, ten_days)
     assert largest_shuffle(hours)[0] < 240 * len(AIR.measures) * 8
     assert sorted(row.aqi for row in hours.collect()) == list(range(0, 480, 2))
+
+
+def test_the_corrected_report_shuffles_less_than_its_doubles(spark, ten_days, largest_shuffle):
+    report = named_queries()["corrected_monthly_report"](spark, ten_days)
+    assert largest_shuffle(report)[0] < 240 * len(AIR.measures) * 8
+    assert tuples(report, "month", "average_aqi") == [(1, 119), (2, 359)]
