@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, ShortType, StructField, StructType
 
 from hazelake.feeds import USUAL_DECIMALS
+from hazelake.operators.planes import MEMBERS, PACKED_COLUMNS, PLANES, packer, unpacked, usual_scale
 
 COPIES = "copies"
 
@@ -21,6 +22,7 @@ def bundled(
     may_share: Column,
     counted: bool = False,
     narrow: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Merge nearby rows that differ only in ``values`` into one, with an array for each of these.
 
@@ -30,10 +32,14 @@ def bundled(
 
     If ``narrow``, a measure takes two bytes instead of eight wherever that changes no bit of any of
     a bundle's values. It is then in the array of its ``narrow_name``, and its own array is empty.
+    If ``packed``, the measures share the ``PACKED_COLUMNS`` instead, which shuffle in less still.
     """
     keys = [name for name in rows.columns if name not in values]
     doubles = {name for name, kind in rows.dtypes if kind == "double"}
-    narrowed = [name for name in values if narrow and name in doubles & USUAL_DECIMALS.keys()]
+    measures = doubles & USUAL_DECIMALS.keys()
+    in_planes = [name for name in values if packed and name in measures]
+    values = [name for name in values if name not in in_planes]
+    narrowed = [name for name in values if narrow and name in measures]
     schema = StructType(
         [StructField(name, rows.schema[name].dataType) for name in keys]
         + [StructField(name, ArrayType(rows.schema[name].dataType)) for name in values]
@@ -42,7 +48,11 @@ def bundled(
     listed = schema.names[len(keys) :]
     for name in narrowed:
         schema.add(narrow_name(name), ArrayType(ShortType()))
-    scales = {name: (narrow_name(name), _scale(name)) for name in narrowed}
+    if in_planes:
+        for name, kind in PACKED_COLUMNS.items():
+            schema.add(name, kind, nullable=False)
+    scales = {name: (narrow_name(name), usual_scale(name)) for name in narrowed}
+    pack = packer(in_planes)
 
     def split(lists: pa.ListArray, scale: float) -> tuple[pa.ListArray, pa.ListArray]:
         doubles, offsets = lists.values.fill_null(0.0).to_numpy(), lists.offsets.to_numpy()
@@ -77,6 +87,8 @@ def bundled(
                 merged[name] = pa.ListArray.from_arrays(offsets, batch[name].take(order))
             for name, (other, scale) in scales.items():
                 merged[name], merged[other] = split(merged[name], scale)
+            if in_planes:
+                merged |= pack(batch.select(in_planes).take(order), offsets.to_numpy())
             yield pa.record_batch([merged[name] for name in schema.names], schema.names)
 
     return rows.withColumn("_shares", F.coalesce(may_share, F.lit(False))).mapInArrow(merge, schema)
@@ -87,26 +99,39 @@ def narrow_name(measure: str) -> str:
     return f"{measure}_narrow"
 
 
-def _scale(measure: str) -> float:
-    return 10.0 ** USUAL_DECIMALS[measure]
-
-
 def unbundled(bundles: DataFrame, values: Sequence[str]) -> DataFrame:
     """The single rows of ``bundled`` ones, each with all other columns of its bundle."""
+    if PLANES in bundles.columns:
+        return _from_planes(bundles, values)
     narrow = {name: narrow_name(name) for name in values if narrow_name(name) in bundles.columns}
     columns = [name for name in bundles.columns if name not in narrow.values()]
     others = [name for name in columns if name not in values]
     # Zipping fills an empty array up with nulls.
     rows = bundles.select(*others, F.inline(F.arrays_zip(*values, *narrow.values())))
-    wide = {name: F.coalesce(name, F.col(other) / _scale(name)) for name, other in narrow.items()}
+    wide = {name: F.coalesce(name, F.col(narrow[name]) / usual_scale(name)) for name in narrow}
     return rows.withColumns(wide).select(columns)
 
 
-def bundled_at(rows: DataFrame, time: Column, values: Sequence[str]) -> DataFrame:
+def _from_planes(bundles: DataFrame, values: Sequence[str]) -> DataFrame:
+    """The rows of packed bundles, with their measures in the place of the planes."""
+    measures = [name for name in values if name not in bundles.columns]
+    listed = {name: F.get(name, F.col("_member")) for name in values if name not in measures}
+    place = bundles.columns.index(PLANES)
+    return (
+        bundles.withColumn("_member", F.explode(F.sequence(F.lit(0), F.col(MEMBERS) - 1)))
+        .withColumns(listed | unpacked(measures, "_member"))
+        .select(*bundles.columns[:place], *measures, *bundles.columns[place:])
+        .drop(*PACKED_COLUMNS)
+    )
+
+
+def bundled_at(
+    rows: DataFrame, time: Column, values: Sequence[str], packed: bool = False
+) -> DataFrame:
     """Narrow bundles of the rows that share a ``time``, which stands in for their ``timestamp``."""
     later = F.unix_micros("timestamp") - F.unix_micros(time)
     rows = rows.withColumns({"timestamp": time, _LATER: later})
-    return bundled(rows, [_LATER, *values], F.lit(True), narrow=True)
+    return bundled(rows, [_LATER, *values], F.lit(True), narrow=True, packed=packed)
 
 
 def unbundled_at(bundles: DataFrame, values: Sequence[str]) -> DataFrame:

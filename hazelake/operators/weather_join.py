@@ -20,12 +20,14 @@ def pair_with_weather(
     carry: Sequence[str] = (),
     min_heavy_rows: int = MIN_HEAVY_ROWS,
     weather_first: bool = False,
+    measures: Sequence[str] = AIR_COLUMNS,
 ) -> DataFrame:
     """Pair each reading with every weather row of its location that began up to a day before it.
 
     With ``closed`` the end of that day counts too, so a reading at midnight also pairs with the day
     before. Repeats on either side multiply. An unpaired reading appears once, with null weather and
-    calendar columns. Rows without a time are ignored. ``carry`` names more columns of the reading.
+    calendar columns. Rows without a time are ignored. ``carry`` names more columns of the reading,
+    and ``measures`` those that hold its values.
 
     Both sides are typed feeds. If both are streams, each needs a watermark on ``timestamp``.
     Each weather row is offered under the days it can serve, which makes the day part of the join
@@ -70,7 +72,7 @@ def pair_with_weather(
         "reading.capital",
         "reading.state",
         *(f"weather.{name}" for name in ("date", "year", "month", "day")),
-        *(f"reading.{name}" for name in ("timestamp", *POSITION, *AIR_COLUMNS)),
+        *(f"reading.{name}" for name in ("timestamp", *POSITION, *measures)),
         *(f"weather.{name}" for name in WEATHER_COLUMNS),
         *(f"reading.{name}" for name in carry),
     )
@@ -86,10 +88,11 @@ def pair_in_bundles(
     """
     first_second = F.unix_seconds(clock.midnight(clock.day_of("timestamp"))) + 1
     shared = F.least("timestamp", F.timestamp_seconds(first_second))
-    columns = [*LOCATION, "timestamp", *POSITION, *AIR_COLUMNS]
-    bundles = bundled_at(readings.select(*columns, *carry), shared, AIR_COLUMNS)
-    extras = [name for name in bundles.columns if name not in columns]
-    return unbundled_at(pair_with_weather(bundles, weather, closed, carry=extras), AIR_COLUMNS)
+    keys = [*LOCATION, "timestamp", *POSITION, *carry]
+    bundles = bundled_at(readings.select(*keys, *AIR_COLUMNS), shared, AIR_COLUMNS, packed=True)
+    contents = [name for name in bundles.columns if name not in keys]
+    pairs = pair_with_weather(bundles, weather, closed, carry=carry, measures=contents)
+    return unbundled_at(pairs, AIR_COLUMNS)
 
 
 def _hashed(weather: DataFrame) -> DataFrame:
