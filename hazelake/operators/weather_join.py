@@ -21,6 +21,7 @@ def pair_with_weather(
     min_heavy_rows: int = MIN_HEAVY_ROWS,
     weather_first: bool = False,
     measures: Sequence[str] = AIR_COLUMNS,
+    by_month: bool = False,
 ) -> DataFrame:
     """Pair each reading with every weather row of its location that began up to a day before it.
 
@@ -39,15 +40,23 @@ def pair_with_weather(
 
     A join of streams stores its first side, and stores each of those rows again once it has found
     a partner. With ``weather_first``, the readings find theirs at once and are stored only once.
+
+    ``by_month``, the first day of a month stands for all its days in the key, unless the weather is
+    crowded. A location's month then comes out of one task and is stored together, so a monthly
+    report on it shuffles one partial result instead of one for each day.
     """
+    crowded = {} if weather.isStreaming else heavy_groups(weather, LOCATION, min_heavy_rows)
     day = clock.day_of("timestamp")
     days_served = F.array(day, F.date_add(day, 1)) if closed else F.array(day)
+    if by_month and not crowded:
+        day = F.trunc(day, "month")
+        days_served = F.array_distinct(F.transform(days_served, lambda one: F.trunc(one, "month")))
     timed = F.isnotnull("timestamp")
     left = readings.where(timed).withColumn("join_day", day)
     right = weather.where(timed).withColumn("join_day", F.explode(days_served))
 
     keys, is_wanted = [*LOCATION, "join_day"], F.lit(True)
-    if not weather.isStreaming and (crowded := heavy_groups(weather, LOCATION, min_heavy_rows)):
+    if crowded:
         left, right, is_wanted = _in_weather_lanes(left, right, crowded)
         keys.append("weather_lane")
     elif not (readings.isStreaming or weather.isStreaming):
@@ -64,6 +73,8 @@ def pair_with_weather(
         # A streaming join derives from this range when it can forget a row.
         taken.between(began, began + clock.SECONDS_PER_DAY),
     ]
+    if by_month and not closed:
+        conditions.append(taken < began + clock.SECONDS_PER_DAY)
     if weather_first:
         pairs = right.alias("weather").join(left.alias("reading"), conditions, "right")
     else:
@@ -91,7 +102,9 @@ def pair_in_bundles(
     keys = [*LOCATION, "timestamp", *POSITION, *carry]
     bundles = bundled_at(readings.select(*keys, *AIR_COLUMNS), shared, AIR_COLUMNS, packed=True)
     contents = [name for name in bundles.columns if name not in keys]
-    pairs = pair_with_weather(bundles, weather, closed, carry=carry, measures=contents)
+    pairs = pair_with_weather(
+        bundles, weather, closed, carry=carry, measures=contents, by_month=True
+    )
     return unbundled_at(pairs, AIR_COLUMNS)
 
 
