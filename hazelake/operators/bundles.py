@@ -125,13 +125,11 @@ def _from_planes(bundles: DataFrame, values: Sequence[str]) -> DataFrame:
     )
 
 
-def bundled_at(
-    rows: DataFrame, time: Column, values: Sequence[str], packed: bool = False
-) -> DataFrame:
-    """Narrow bundles of the rows that share a ``time``, which stands in for their ``timestamp``."""
+def bundled_at(rows: DataFrame, time: Column, values: Sequence[str]) -> DataFrame:
+    """Packed bundles of the rows that share a ``time``, which stands in for their ``timestamp``."""
     later = F.unix_micros("timestamp") - F.unix_micros(time)
     rows = rows.withColumns({"timestamp": time, _LATER: later})
-    return bundled(rows, [_LATER, *values], F.lit(True), narrow=True, packed=packed)
+    return bundled(rows, [_LATER, *values], F.lit(True), packed=True)
 
 
 def unbundled_at(bundles: DataFrame, values: Sequence[str]) -> DataFrame:

@@ -100,7 +100,7 @@ def pair_in_bundles(
     first_second = F.unix_seconds(clock.midnight(clock.day_of("timestamp"))) + 1
     shared = F.least("timestamp", F.timestamp_seconds(first_second))
     keys = [*LOCATION, "timestamp", *POSITION, *carry]
-    bundles = bundled_at(readings.select(*keys, *AIR_COLUMNS), shared, AIR_COLUMNS, packed=True)
+    bundles = bundled_at(readings.select(*keys, *AIR_COLUMNS), shared, AIR_COLUMNS)
     contents = [name for name in bundles.columns if name not in keys]
     pairs = pair_with_weather(
         bundles, weather, closed, carry=carry, measures=contents, by_month=True
