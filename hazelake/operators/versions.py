@@ -11,6 +11,9 @@ from hazelake.operators.bundles import gathered
 
 LOCATION_DAY = (*LOCATION, "date")
 
+MONTH_START = "month_start"
+LOCATION_MONTH = (*LOCATION, MONTH_START)
+
 # A range of these keys spans few days.
 DAY_LOCATION = ("date", *LOCATION)
 
@@ -26,13 +29,21 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], precedence: Sequence[
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
-def latest_versions(feed: Feed, rows: DataFrame, loaded_at: str = "ingested_at") -> DataFrame:
+def latest_versions(
+    feed: Feed, rows: DataFrame, loaded_at: str = "ingested_at", by_month: bool = False
+) -> DataFrame:
     """The row loaded last for each location and time of a typed feed.
 
     Among rows loaded together the one with the greatest measures wins. The winner is taken whole:
     its nulls stay, even where an older row has a value.
+    ``by_month``, the rows get a ``MONTH_START`` and are ``gathered`` by ``LOCATION_MONTH``.
     """
-    return greatest_per_key(rows, [*LOCATION, feed.time_column], [loaded_at, *feed.measures])
+    keys, precedence = [*LOCATION, feed.time_column], [loaded_at, *feed.measures]
+    if by_month:
+        month = F.trunc(clock.day_of("timestamp"), "month").alias(MONTH_START)
+        rows = gathered(rows.select(*keys, month, *precedence), LOCATION_MONTH, narrow=True)
+        keys.append(MONTH_START)
+    return greatest_per_key(rows, keys, precedence)
 
 
 def by_location_day(
@@ -45,12 +56,19 @@ def by_location_day(
 
 
 def latest_readings(
-    readings: DataFrame, loaded_at: str = "ingested_at", in_ranges: bool = False
+    readings: DataFrame,
+    loaded_at: str = "ingested_at",
+    in_ranges: bool = False,
+    by_month: bool = False,
 ) -> DataFrame:
     """The ``latest_versions`` of readings with their ``date``; a location's day is in one task.
 
     ``in_ranges``, a task holds few days, and so writes few files to a table that is split by day.
+    ``by_month``, it holds a location's whole month instead, which ``MONTH_START`` names.
     """
+    if by_month:
+        latest = latest_versions(AIR, readings, loaded_at, by_month)
+        return latest.withColumn("date", clock.day_of("timestamp"))
     precedence = [loaded_at, *AIR.measures]
     days = by_location_day(readings, precedence, in_ranges, narrow=True)
     return greatest_per_key(days, [*LOCATION_DAY, "timestamp"], precedence)
